@@ -29,3 +29,24 @@ def feed_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def message_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid message rows dated up to the report day."""
     return filter_history(valid_messages(spark, source_dir), settings(spark).report_as_of)
+
+
+# Reference SQL (DuckDB dialect) for the valid rows of each log, with their UTC date ``d``.
+# The job modules build their checking queries from these.
+VALID_FEED_SQL = """
+SELECT user_id, post_id, action, time, gender, age, os, source,
+       CAST(timezone('UTC', time) AS DATE) AS d
+FROM feed_actions
+WHERE user_id IS NOT NULL AND post_id IS NOT NULL AND action IS NOT NULL AND time IS NOT NULL
+  AND gender IS NOT NULL AND age IS NOT NULL AND os IS NOT NULL AND source IS NOT NULL
+"""
+
+VALID_MESSAGES_SQL = """
+SELECT user_id, reciever_id AS receiver_id, time, gender, age, os, source,
+       CAST(timezone('UTC', time) AS DATE) AS d
+FROM message_actions
+WHERE user_id IS NOT NULL AND reciever_id IS NOT NULL AND time IS NOT NULL
+  AND gender IS NOT NULL AND age IS NOT NULL AND os IS NOT NULL AND source IS NOT NULL
+"""
+
+REPORT_DAY_SQL = "DATE '2026-11-06'"

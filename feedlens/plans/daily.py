@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import daily
+from feedlens.plans.common import REPORT_DAY_SQL as _D
+from feedlens.plans.common import VALID_FEED_SQL as _F
+from feedlens.plans.common import VALID_MESSAGES_SQL as _M
 from feedlens.plans.common import feed_history, message_history
 from feedlens.sources.logs import read_feed, read_messages
 
@@ -58,3 +61,75 @@ def run_daily_new_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_daily_event_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.daily_event_totals(feed_history(spark, source_dir), message_history(spark, source_dir))
+
+
+# Reference SQL (DuckDB dialect) of the daily metric jobs, for tests.
+
+SCAN_FEED_ACTIONS_SQL = "SELECT user_id, post_id, action, time, gender, age, os, source FROM feed_actions"
+
+SCAN_MESSAGE_ACTIONS_SQL = ("SELECT user_id, reciever_id AS receiver_id, time, gender, age, os, source "
+                            "FROM message_actions")
+
+
+def _feed_metrics_sql(by: str) -> str:
+    keys = "d" + (f", {by}" if by else "")
+    sel = "d AS event_date" + (f", {by}" if by else "")
+    return f"""
+WITH f AS ({_F})
+SELECT {sel}, COUNT(DISTINCT user_id) AS feed_users,
+       CAST(COUNT_IF(action = 'view') AS BIGINT) AS views,
+       CAST(COUNT_IF(action = 'like') AS BIGINT) AS likes,
+       CAST(COUNT_IF(action = 'view') + COUNT_IF(action = 'like') AS BIGINT) AS events_feed,
+       CAST(COUNT_IF(action = 'like') AS DOUBLE) / NULLIF(COUNT_IF(action = 'view'), 0) AS ctr,
+       CAST(COUNT_IF(action = 'like') AS DOUBLE) / NULLIF(COUNT(DISTINCT user_id), 0) AS lpu,
+       COUNT(DISTINCT post_id) AS posts
+FROM f WHERE d <= {_D} GROUP BY {keys}"""
+
+
+def _message_metrics_sql(by: str) -> str:
+    keys = "d" + (f", {by}" if by else "")
+    sel = "d AS event_date" + (f", {by}" if by else "")
+    return f"""
+WITH m AS ({_M})
+SELECT {sel}, COUNT(DISTINCT user_id) AS senders, COUNT(*) AS messages,
+       CAST(COUNT(*) AS DOUBLE) / NULLIF(COUNT(DISTINCT user_id), 0) AS mpu
+FROM m WHERE d <= {_D} GROUP BY {keys}"""
+
+
+def _active_users_sql(by: str) -> str:
+    keys = "d" + (f", {by}" if by else "")
+    sel = "d AS event_date" + (f", {by}" if by else "")
+    extra = f", {by}" if by else ""
+    return f"""
+WITH a AS (SELECT d, user_id, os{extra} FROM ({_F}) UNION ALL SELECT d, user_id, os{extra} FROM ({_M}))
+SELECT {sel}, COUNT(DISTINCT user_id) AS dau,
+       COUNT(DISTINCT CASE WHEN os = 'iOS' THEN user_id END) AS dau_ios,
+       COUNT(DISTINCT CASE WHEN os = 'Android' THEN user_id END) AS dau_android
+FROM a WHERE d <= {_D} GROUP BY {keys}"""
+
+
+DAILY_FEED_METRICS_SQL = _feed_metrics_sql("")
+DAILY_FEED_METRICS_BY_OS_SQL = _feed_metrics_sql("os")
+DAILY_MESSAGE_METRICS_SQL = _message_metrics_sql("")
+DAILY_MESSAGE_METRICS_BY_SOURCE_SQL = _message_metrics_sql("source")
+DAILY_ACTIVE_USERS_SQL = _active_users_sql("")
+DAILY_ACTIVE_USERS_BY_GENDER_SQL = _active_users_sql("gender")
+
+FIRST_SEEN_SQL = f"""
+SELECT user_id, source, MIN(d) AS first_date
+FROM (SELECT user_id, source, d FROM ({_F}) UNION ALL SELECT user_id, source, d FROM ({_M}))
+WHERE d <= {_D} GROUP BY user_id, source"""
+
+DAILY_NEW_USERS_SQL = f"""
+WITH fs AS ({FIRST_SEEN_SQL})
+SELECT first_date AS event_date, COUNT(DISTINCT user_id) AS new_users,
+       COUNT(DISTINCT CASE WHEN source = 'ads' THEN user_id END) AS new_users_ads,
+       COUNT(DISTINCT CASE WHEN source = 'organic' THEN user_id END) AS new_users_organic
+FROM fs GROUP BY first_date"""
+
+DAILY_EVENT_TOTALS_SQL = f"""
+WITH fd AS (SELECT d, CAST(COUNT_IF(action IN ('view', 'like')) AS BIGINT) AS events_feed
+            FROM ({_F}) WHERE d <= {_D} GROUP BY d),
+     md AS (SELECT d, COUNT(*) AS messages FROM ({_M}) WHERE d <= {_D} GROUP BY d)
+SELECT fd.d AS event_date, events_feed, messages, events_feed + messages AS events_app
+FROM fd JOIN md ON fd.d = md.d"""

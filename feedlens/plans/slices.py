@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from feedlens import schemas
 from feedlens.operators import activity, slices
 from feedlens.operators.filters import filter_days
+from feedlens.plans.common import REPORT_DAY_SQL as _D
+from feedlens.plans.common import VALID_FEED_SQL as _F
+from feedlens.plans.common import VALID_MESSAGES_SQL as _M
 from feedlens.plans.common import settings, valid_feed, valid_messages
 from feedlens.session import fresh_dir
 from feedlens.settings import report_day
@@ -165,3 +168,96 @@ def run_slice_table_load(spark: SparkSession, source_dir: str) -> DataFrame:
     run = settings(spark)
     table = fresh_dir(spark, "slice_table_load") + "/slices"
     return load_slice_days(spark, source_dir, table, run.log_start.date(), run.report_day)
+
+
+# Reference SQL (DuckDB dialect) of the activity and slice jobs, for tests. Written as joins
+# of separate aggregates, a different form from the jobs' edge and union plans.
+USER_FEED_ACTIVITY_SQL = f"""
+SELECT d AS event_date, user_id, gender, age, os,
+       CAST(COUNT_IF(action = 'view') AS BIGINT) AS views, CAST(COUNT_IF(action = 'like') AS BIGINT) AS likes
+FROM ({_F}) GROUP BY d, user_id, gender, age, os"""
+
+CONTACT_EDGES_SQL = f"""
+SELECT d AS event_date, user_id, receiver_id, COUNT(*) AS messages FROM ({_M}) GROUP BY d, user_id, receiver_id"""
+
+_ENDPOINTS_SQL = f"""
+WITH m AS ({_M}),
+     r AS (SELECT d, receiver_id AS user_id, COUNT(*) AS n, COUNT(DISTINCT user_id) AS k FROM m GROUP BY 1, 2),
+     s AS (SELECT d, user_id, COUNT(*) AS n, COUNT(DISTINCT receiver_id) AS k FROM m GROUP BY 1, 2)
+SELECT COALESCE(r.d, s.d) AS event_date, COALESCE(r.user_id, s.user_id) AS user_id,
+       COALESCE(r.n, 0) AS messages_received, COALESCE(s.n, 0) AS messages_sent,
+       COALESCE(r.k, 0) AS users_received, COALESCE(s.k, 0) AS users_sent
+FROM r FULL JOIN s ON r.d = s.d AND r.user_id = s.user_id"""
+
+MESSAGE_COUNTS_SQL = f"SELECT event_date, user_id, messages_received, messages_sent FROM ({_ENDPOINTS_SQL})"
+
+CONTACT_DEGREES_SQL = f"SELECT event_date, user_id, users_received, users_sent FROM ({_ENDPOINTS_SQL})"
+
+
+def _user_message_activity_sql(profile: str) -> str:
+    return f"""
+WITH p AS (SELECT DISTINCT d, user_id, {profile} FROM ({_M})), e AS ({_ENDPOINTS_SQL})
+SELECT p.d AS event_date, p.user_id, {', '.join('p.' + c.strip() for c in profile.split(','))},
+       COALESCE(e.messages_received, 0) AS messages_received, COALESCE(e.messages_sent, 0) AS messages_sent,
+       COALESCE(e.users_received, 0) AS users_received, COALESCE(e.users_sent, 0) AS users_sent
+FROM p LEFT JOIN e ON p.d = e.event_date AND p.user_id = e.user_id"""
+
+
+USER_MESSAGE_ACTIVITY_SQL = _user_message_activity_sql("gender, age, os")
+
+
+def _merged_sql(profile: str, where: str = "") -> str:
+    cols = [c.strip() for c in profile.split(",")]
+    on = " AND ".join(f"f.{c} = u.{c}" for c in ["event_date", "user_id", *cols])
+    keys = ", ".join(f"COALESCE(f.{c}, u.{c}) AS {c}" for c in ["event_date", "user_id", *cols])
+    return f"""
+WITH f AS (SELECT d AS event_date, user_id, {profile},
+                  CAST(COUNT_IF(action = 'view') AS BIGINT) AS views, CAST(COUNT_IF(action = 'like') AS BIGINT) AS likes
+           FROM ({_F}) {where} GROUP BY ALL),
+     u AS (SELECT * FROM ({_user_message_activity_sql(profile)}) {where.replace('d ', 'event_date ')})
+SELECT {keys}, COALESCE(f.views, 0) AS views, COALESCE(f.likes, 0) AS likes,
+       COALESCE(u.messages_received, 0) AS messages_received, COALESCE(u.messages_sent, 0) AS messages_sent,
+       COALESCE(u.users_received, 0) AS users_received, COALESCE(u.users_sent, 0) AS users_sent
+FROM f FULL JOIN u ON {on}"""
+
+
+MERGED_USER_ACTIVITY_SQL = _merged_sql("gender, age, os")
+
+MULTI_PROFILE_USERS_SQL = f"""
+WITH p AS (SELECT d, user_id, gender, age, os FROM ({_F}) UNION SELECT d, user_id, gender, age, os FROM ({_M}))
+SELECT d AS event_date, user_id, COUNT(*) AS profiles, COUNT(DISTINCT os) AS os_values
+FROM p GROUP BY d, user_id HAVING COUNT(*) >= 2"""
+
+DROPPED_RECEIVER_MESSAGES_SQL = f"""
+WITH m AS ({_M}), s AS (SELECT DISTINCT d, user_id FROM m)
+SELECT m.d AS event_date, COUNT(*) AS messages, COUNT(DISTINCT m.receiver_id) AS receivers
+FROM m WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.d = m.d AND s.user_id = m.receiver_id)
+GROUP BY m.d"""
+
+_SUMS = ", ".join(f"CAST(SUM({c}) AS BIGINT) AS {c}" for c in schemas.SLICE_MEASURES)
+
+
+def _slices_sql(merged: str, dims: list[str]) -> str:
+    parts = [f"SELECT event_date, '{d}' AS dimension, CAST({d} AS VARCHAR) AS dimension_value, {_SUMS} "
+             f"FROM ({merged}) GROUP BY event_date, {d}" for d in dims]
+    return " UNION ALL ".join(parts)
+
+
+SLICES_BY_SOURCE_SQL = _slices_sql(_merged_sql("source"), ["source"])
+
+DAILY_SLICE_REPORT_SQL = _slices_sql(_merged_sql("gender, age, os", f"WHERE d = {_D}"), ["gender", "age", "os"])
+
+SLICE_BACKFILL_SQL = _slices_sql(
+    _merged_sql("gender, age, os", f"WHERE d BETWEEN DATE '2026-08-24' AND {_D}"), ["gender", "age", "os"])
+
+SLICE_TABLE_LOAD_SQL = f"""
+SELECT event_date, dimension, dimension_value, CAST(views AS BIGINT) AS views, CAST(likes AS BIGINT) AS likes,
+       CAST(messages_received AS BIGINT) AS messages_received, CAST(messages_sent AS BIGINT) AS messages_sent,
+       CAST(users_received AS BIGINT) AS users_received, CAST(users_sent AS BIGINT) AS users_sent
+FROM slice_archive WHERE event_date NOT BETWEEN DATE '2026-08-24' AND {_D}
+UNION ALL {SLICE_BACKFILL_SQL}"""
+
+SLICE_ARCHIVE_REPEATS_SQL = """
+SELECT event_date, dimension, dimension_value, COUNT(*) AS rows,
+       COUNT(DISTINCT (views, likes, messages_received, messages_sent, users_received, users_sent)) AS versions
+FROM slice_archive GROUP BY event_date, dimension, dimension_value HAVING COUNT(*) > 1"""
