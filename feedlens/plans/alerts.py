@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import anomaly, intraday, text
 from feedlens.operators.filters import filter_closed_buckets
+from feedlens.plans.common import VALID_FEED_SQL as _F
+from feedlens.plans.common import VALID_MESSAGES_SQL as _M
 from feedlens.plans.common import settings, valid_feed, valid_messages
 from feedlens.session import fresh_dir
 from feedlens.sources import tables
@@ -115,3 +117,127 @@ def publish_alerts(spark: SparkSession, source_dir: str, outbox: str, as_of: dat
 def run_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     outbox = fresh_dir(spark, "anomaly_alerts") + "/outbox"
     return publish_alerts(spark, source_dir, outbox, settings(spark).alert_as_of)
+
+
+# Reference SQL (DuckDB dialect) of the intraday and alert jobs, for tests. Buckets come from
+# epoch seconds, and bands from DuckDB's own window quantiles.
+def _bucket_sql(seconds: int) -> str:
+    return f"to_timestamp(floor(epoch(time) / {seconds}) * {seconds})"
+
+
+def _labels_sql() -> str:
+    return ("CAST(timezone('UTC', bucket) AS DATE) AS event_date, "
+            "strftime(timezone('UTC', bucket), '%H:%M') AS hm")
+
+
+def _rounded_sql(num: str, den: str, digits: int) -> str:
+    scale = float(10 ** digits)
+    return f"round_even(CAST({num} AS DOUBLE) / NULLIF({den}, 0) * {scale}, 0) / {scale}"
+
+
+def _feed_buckets_sql(seconds: int, where: str = "", by: str = "") -> str:
+    extra = f", {by}" if by else ""
+    return f"""
+WITH c AS (SELECT {_bucket_sql(seconds)} AS bucket{extra}, COUNT(DISTINCT user_id) AS feed_users,
+                  CAST(COUNT_IF(action = 'view') AS BIGINT) AS views, CAST(COUNT_IF(action = 'like') AS BIGINT) AS likes
+           FROM ({_F}) {where} GROUP BY ALL)
+SELECT bucket{extra}, {_labels_sql()}, feed_users, views, likes, {_rounded_sql('likes', 'views', 4)} AS ctr,
+       {_rounded_sql('likes', 'feed_users', 2)} AS lpu, {_rounded_sql('views', 'feed_users', 2)} AS vpu FROM c"""
+
+
+def _message_buckets_sql(seconds: int, where: str = "", by: str = "") -> str:
+    extra = f", {by}" if by else ""
+    return f"""
+WITH c AS (SELECT {_bucket_sql(seconds)} AS bucket{extra}, COUNT(DISTINCT user_id) AS senders, COUNT(*) AS messages
+           FROM ({_M}) {where} GROUP BY ALL)
+SELECT bucket{extra}, {_labels_sql()}, senders, messages, {_rounded_sql('messages', 'senders', 2)} AS mpu FROM c"""
+
+
+FEED_METRICS_15M_SQL = _feed_buckets_sql(900)
+MESSAGE_METRICS_15M_SQL = _message_buckets_sql(900)
+FEED_METRICS_HOURLY_SQL = _feed_buckets_sql(3600)
+
+LOG_TIME_EXTENT_SQL = f"""
+SELECT 'feed' AS log, MIN(time) AS first_time, MAX(time) AS last_time, COUNT(*) AS rows FROM ({_F})
+UNION ALL
+SELECT 'mssg' AS log, MIN(time) AS first_time, MAX(time) AS last_time, COUNT(*) AS rows FROM ({_M})"""
+
+
+def _alert_range_sql(start: str) -> str:
+    return f"WHERE time >= TIMESTAMPTZ '{start} 00:00:00+00' AND time < TIMESTAMPTZ '2026-11-07 10:30:00+00'"
+
+
+def _series_sql(start: str, by: str = "") -> str:
+    extra = f", {by}" if by else ""
+    where = _alert_range_sql(start)
+    feed = _feed_buckets_sql(900, where, by)
+    msg = _message_buckets_sql(900, where, by)
+    parts = []
+    for metric, (log, col) in anomaly.METRIC_COLUMNS.items():
+        src = feed if log == "feed" else msg
+        parts.append(f"SELECT '{metric}' AS metric{extra}, bucket, CAST({col} AS DOUBLE) AS value FROM ({src})")
+    return (f"SELECT s.metric{', s.' + by if by else ''}, r.log, r.display_name, s.bucket, s.value "
+            f"FROM ({' UNION ALL '.join(parts)}) s JOIN metric_registry r ON r.metric = s.metric")
+
+
+def _bands_sql(start: str, causal: bool, by: str = "") -> str:
+    part = "metric" + (f", {by}" if by else "")
+    frame = "ROWS BETWEEN 4 PRECEDING AND CURRENT ROW" if causal else "ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING"
+    return f"""
+WITH s AS ({_series_sql(start, by)}),
+q AS (SELECT {part}, bucket, value, LAG(value) OVER w AS prev,
+             CASE WHEN COUNT(value) OVER w5 = 5 THEN quantile_cont(value, 0.25) OVER w5 END AS q25,
+             CASE WHEN COUNT(value) OVER w5 = 5 THEN quantile_cont(value, 0.75) OVER w5 END AS q75
+      FROM s WINDOW w AS (PARTITION BY {part} ORDER BY bucket),
+                    w5 AS (PARTITION BY {part} ORDER BY bucket ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)),
+r AS (SELECT *, q25 - 5.0 * (q75 - q25) AS raw_lower, q75 + 5.0 * (q75 - q25) AS raw_upper FROM q),
+b AS (SELECT *, round_even(AVG(raw_lower) OVER c * 1000000.0, 0) / 1000000.0 AS lower,
+                round_even(AVG(raw_upper) OVER c * 1000000.0, 0) / 1000000.0 AS upper
+      FROM r WINDOW c AS (PARTITION BY {part} ORDER BY bucket {frame}))
+SELECT {part}, bucket, value, q25, q75, lower, upper,
+       COALESCE(value < lower OR value > upper, false) AS is_anomaly,
+       abs(1.0 - value / NULLIF(prev, 0)) AS deviation
+FROM b"""
+
+
+METRIC_SERIES_15M_SQL = _series_sql("2026-11-06")
+
+ROLLING_IQR_FENCES_SQL = f"""
+WITH q AS (SELECT metric, bucket, value,
+                  CASE WHEN COUNT(value) OVER w5 = 5 THEN quantile_cont(value, 0.25) OVER w5 END AS q25,
+                  CASE WHEN COUNT(value) OVER w5 = 5 THEN quantile_cont(value, 0.75) OVER w5 END AS q75
+           FROM ({_series_sql("2026-11-06")})
+           WINDOW w5 AS (PARTITION BY metric ORDER BY bucket ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING))
+SELECT metric, bucket, value, q25, q75, q75 - q25 AS iqr, q25 - 5.0 * (q75 - q25) AS raw_lower,
+       q75 + 5.0 * (q75 - q25) AS raw_upper FROM q"""
+
+BUCKET_DEVIATION_SQL = f"""
+SELECT metric, bucket, value, LAG(value) OVER w AS previous_value,
+       abs(1.0 - value / NULLIF(LAG(value) OVER w, 0)) AS deviation
+FROM ({_series_sql("2026-11-06")}) WINDOW w AS (PARTITION BY metric ORDER BY bucket)"""
+
+LATEST_BUCKET_VALUES_SQL = f"""
+WITH s AS (SELECT metric, bucket, value, LAG(bucket) OVER w AS previous_bucket, LAG(value) OVER w AS previous_value,
+                  ROW_NUMBER() OVER (PARTITION BY metric ORDER BY bucket DESC) AS rn
+           FROM ({_series_sql("2026-11-06")}) WINDOW w AS (PARTITION BY metric ORDER BY bucket))
+SELECT metric, bucket, value, previous_bucket, previous_value FROM s WHERE rn = 1"""
+
+ANOMALY_BANDS_SQL = _bands_sql("2026-11-06", causal=False)
+ANOMALY_BACKFILL_SQL = _bands_sql("2026-10-31", causal=True)
+SEGMENT_ANOMALY_BANDS_SQL = _bands_sql("2026-11-06", causal=False, by="os")
+
+
+def _alert_rows_sql() -> str:
+    pct = ("CASE WHEN deviation IS NULL THEN 'n/a' ELSE "
+           "printf('%,.2f%%', round_even(deviation * 100.0 * 100.0, 0) / 100.0) END")
+    value = "CASE WHEN value IS NULL THEN 'n/a' ELSE printf('%.4f', value) END"
+    return f"""
+WITH b AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY metric ORDER BY bucket DESC) AS rn FROM ({ANOMALY_BANDS_SQL}))
+SELECT b.metric, r.display_name, b.bucket, b.value, b.lower, b.upper, b.deviation,
+       'Anomaly in ' || r.display_name || ' (' || b.metric || ') at '
+       || strftime(timezone('UTC', b.bucket), '%Y-%m-%d %H:%M') || ': value ' || {value}
+       || ', deviation from previous bucket ' || {pct} AS alert_text
+FROM b JOIN metric_registry r ON r.metric = b.metric WHERE b.rn = 1 AND b.is_anomaly"""
+
+
+ANOMALY_ALERTS_SQL = _alert_rows_sql()

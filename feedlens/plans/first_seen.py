@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from feedlens import schemas
 from feedlens.operators import daily
 from feedlens.operators.filters import filter_days
+from feedlens.plans.common import REPORT_DAY_SQL as _D
+from feedlens.plans.common import VALID_FEED_SQL as _F
+from feedlens.plans.common import VALID_MESSAGES_SQL as _M
 from feedlens.plans.common import settings, valid_feed, valid_messages
 from feedlens.session import fresh_dir
 from feedlens.sources import tables
@@ -171,3 +174,32 @@ def run_first_seen_incremental(spark: SparkSession, source_dir: str) -> DataFram
     feed, messages = _history(spark, source_dir)
     root = fresh_dir(spark, "first_seen_incremental")
     return incremental_first_seen(spark, root, _seed(spark, source_dir), feed, messages)
+
+
+# Reference SQL (DuckDB dialect) of the first-seen store jobs, for tests. The incremental
+# load is stated without a loop: a pair is inserted or lowered only on its first log date.
+_LOG_PAIRS_SQL = (f"SELECT user_id, source, d FROM ({_F}) WHERE d <= {_D} "
+                  f"UNION ALL SELECT user_id, source, d FROM ({_M}) WHERE d <= {_D}")
+
+FIRST_SEEN_MERGE_SQL = f"""
+SELECT user_id, source, MIN(first_date) AS first_date
+FROM (SELECT user_id, source, first_date FROM user_first_seen WHERE source IS NOT NULL
+      UNION ALL SELECT user_id, source, d AS first_date FROM ({_LOG_PAIRS_SQL}))
+GROUP BY user_id, source"""
+
+NEW_USERS_FROM_STORE_SQL = f"""
+SELECT first_date AS event_date, COUNT(DISTINCT user_id) AS new_users,
+       COUNT(DISTINCT CASE WHEN source = 'ads' THEN user_id END) AS new_users_ads,
+       COUNT(DISTINCT CASE WHEN source = 'organic' THEN user_id END) AS new_users_organic
+FROM ({FIRST_SEEN_MERGE_SQL}) GROUP BY first_date"""
+
+FIRST_SEEN_INCREMENTAL_SQL = f"""
+WITH st AS (SELECT user_id, source, MIN(first_date) AS sf FROM user_first_seen WHERE source IS NOT NULL GROUP BY 1, 2),
+     lg AS (SELECT user_id, source, MIN(d) AS lf FROM ({_LOG_PAIRS_SQL}) GROUP BY 1, 2),
+     p AS (SELECT lg.lf, st.sf FROM lg LEFT JOIN st ON st.user_id = lg.user_id AND st.source = lg.source),
+     days AS (SELECT DISTINCT d FROM ({_LOG_PAIRS_SQL})),
+     ins AS (SELECT lf AS d, COUNT(*) AS n FROM p WHERE sf IS NULL GROUP BY lf),
+     low AS (SELECT lf AS d, COUNT(*) AS n FROM p WHERE sf > lf GROUP BY lf)
+SELECT days.d AS event_date, COALESCE(ins.n, 0) AS inserted, COALESCE(low.n, 0) AS lowered,
+       CAST((SELECT COUNT(*) FROM st) + SUM(COALESCE(ins.n, 0)) OVER (ORDER BY days.d) AS BIGINT) AS pairs
+FROM days LEFT JOIN ins ON ins.d = days.d LEFT JOIN low ON low.d = days.d"""

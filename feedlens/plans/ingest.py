@@ -67,3 +67,27 @@ def quarantine_summary(feed: DataFrame, messages: DataFrame, run: RunSettings) -
 
 def run_quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantine_summary(read_feed(spark, source_dir), read_messages(spark, source_dir), settings(spark))
+
+
+# Reference SQL (DuckDB dialect) of the ingest jobs, for tests.
+def _reason_sql(columns: list[str]) -> str:
+    nulls = " OR ".join(f"{c} IS NULL" for c in columns)
+    return (f"CASE WHEN {nulls} THEN 'null_column' "
+            "WHEN time < TIMESTAMPTZ '2026-08-24 00:00:00+00' OR time > TIMESTAMPTZ '2026-11-07 10:40:00+00' "
+            "THEN 'bad_time' END")
+
+
+_FEED_COLS = ["user_id", "post_id", "action", "time", "gender", "age", "os", "source"]
+_MSG_COLS = ["user_id", "reciever_id", "time", "gender", "age", "os", "source"]
+
+INGEST_FEED_ACTIONS_SQL = f"SELECT {', '.join(_FEED_COLS)}, {_reason_sql(_FEED_COLS)} AS reason FROM feed_actions"
+
+INGEST_MESSAGE_ACTIONS_SQL = (
+    "SELECT user_id, reciever_id AS receiver_id, time, gender, age, os, source, "
+    f"{_reason_sql(_MSG_COLS)} AS reason FROM message_actions")
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH q AS (SELECT 'feed' AS log, reason, time FROM ({INGEST_FEED_ACTIONS_SQL})
+           UNION ALL SELECT 'mssg' AS log, reason, time FROM ({INGEST_MESSAGE_ACTIONS_SQL}))
+SELECT log, reason, CAST(timezone('UTC', time) AS DATE) AS event_date, COUNT(*) AS rows
+FROM q WHERE reason IS NOT NULL GROUP BY ALL"""

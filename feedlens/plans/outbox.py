@@ -51,3 +51,14 @@ def run_report_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
     morning_run(spark, source_dir, outbox)
     morning_run(spark, source_dir, outbox)
     return tables.read_outbox(spark, outbox)
+
+
+# Reference SQL (DuckDB dialect) of the outbox after the morning run, for tests.
+REPORT_OUTBOX_SQL = f"""
+SELECT 'feed' AS kind, CAST(event_date AS TIMESTAMP) AT TIME ZONE 'UTC' AS period, CAST(NULL AS VARCHAR) AS metric,
+       report_text AS text FROM ({reports.FEED_DAILY_REPORT_SQL})
+UNION ALL
+SELECT 'app' AS kind, CAST(event_date AS TIMESTAMP) AT TIME ZONE 'UTC' AS period, CAST(NULL AS VARCHAR) AS metric,
+       report_text AS text FROM ({reports.APP_REPORT_TEXT_SQL})
+UNION ALL
+SELECT 'alert' AS kind, bucket AS period, metric, alert_text AS text FROM ({alerts.ANOMALY_ALERTS_SQL})"""

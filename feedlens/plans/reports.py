@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from feedlens.functions import event_date
 from feedlens.operators import compare, daily, text
 from feedlens.operators.filters import filter_days, filter_trailing_days
+from feedlens.plans import daily as _daily_sql
+from feedlens.plans.common import REPORT_DAY_SQL as _D
+from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import feed_history, message_history, settings, valid_feed, valid_messages
 
 DAU_METRICS = ["dau", "dau_ios", "dau_android"]
@@ -131,3 +134,89 @@ def run_app_trend_series(spark: SparkSession, source_dir: str) -> DataFrame:
         return spark.createDataFrame([], "event_date date, metric string, value double")
     report = app_report(spark, source_dir, day, days=8, how="inner")
     return trend_series(report, text.APP_METRICS + ["events_app"])
+
+
+# Reference SQL (DuckDB dialect) of the report jobs, for tests. Changes are written as left
+# self-joins on the date k days earlier, a different form from the jobs' range windows.
+def _changes_sql(table_sql: str, metrics: list[str], first: str, last: str) -> str:
+    joins, cols = [], []
+    for k in compare.OFFSETS:
+        joins.append(f"LEFT JOIN t p{k} ON p{k}.event_date = t.event_date - {k}")
+    for m in metrics:
+        for k in compare.OFFSETS:
+            cols.append(f"(CAST(t.{m} AS DOUBLE) - p{k}.{m}) / NULLIF(p{k}.{m}, 0) AS {m}_change_{k}d")
+    return (f"WITH t AS ({table_sql}) SELECT t.*, {', '.join(cols)} FROM t {' '.join(joins)} "
+            f"WHERE t.event_date BETWEEN {first} AND {last}")
+
+
+_D30 = f"{_D} - 30"
+DAU_CHANGES_SQL = _changes_sql(_daily_sql.DAILY_ACTIVE_USERS_SQL, DAU_METRICS, _D30, _D)
+NEW_USER_CHANGES_SQL = _changes_sql(_daily_sql.DAILY_NEW_USERS_SQL, NEW_USER_METRICS, _D30, _D)
+FEED_CHANGES_SQL = _changes_sql(_daily_sql.DAILY_FEED_METRICS_SQL, FEED_METRICS, _D30, _D)
+MESSAGE_CHANGES_SQL = _changes_sql(_daily_sql.DAILY_MESSAGE_METRICS_SQL, MESSAGE_METRICS, _D30, _D)
+
+
+def _count_sql(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL THEN 'n/a' ELSE printf('%,d', {x}) END"
+
+
+def _percent_sql(x: str, signed: bool = False) -> str:
+    fmt = "%+,.2f%%" if signed else "%,.2f%%"
+    return f"CASE WHEN {x} IS NULL THEN 'n/a' ELSE printf('{fmt}', round_even({x} * 100.0 * 100.0, 0) / 100.0) END"
+
+
+def _decimal_sql(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL THEN 'n/a' ELSE printf('%.2f', round_even({x} * 100.0, 0) / 100.0) END"
+
+
+def _feed_text_sql(where: str) -> str:
+    return f"""
+SELECT event_date, feed_users, views, likes, ctr,
+       'Feed report for ' || strftime(event_date, '%Y-%m-%d') || ': active users ' || {_count_sql('feed_users')}
+       || ', views ' || {_count_sql('views')} || ', likes ' || {_count_sql('likes')}
+       || ', CTR ' || {_percent_sql('ctr')} AS report_text
+FROM ({_daily_sql.DAILY_FEED_METRICS_SQL}) {where}"""
+
+
+FEED_DAILY_REPORT_SQL = _feed_text_sql(f"WHERE event_date = {_D}")
+FEED_REPORT_TEXT_SQL = _feed_text_sql("")
+
+FEED_WEEKLY_TREND_SQL = " UNION ALL ".join(
+    f"SELECT event_date, '{m}' AS metric, CAST({m} AS DOUBLE) AS value "
+    f"FROM ({_daily_sql.DAILY_FEED_METRICS_SQL}) WHERE event_date BETWEEN {_D} - 6 AND {_D}"
+    for m in ["feed_users", "views", "likes", "ctr"])
+
+_LATEST_FEED_DAY_SQL = f"(SELECT MAX(d) FROM ({_F}) WHERE d <= {_D})"
+
+
+def _app_table_sql(first: str, last: str, how: str) -> str:
+    f = _changes_sql(_daily_sql.DAILY_FEED_METRICS_SQL, FEED_METRICS, first, last)
+    a = _changes_sql(_daily_sql.DAILY_ACTIVE_USERS_SQL, DAU_METRICS, first, last)
+    n = _changes_sql(_daily_sql.DAILY_NEW_USERS_SQL, NEW_USER_METRICS, first, last)
+    m = _changes_sql(_daily_sql.DAILY_MESSAGE_METRICS_SQL, MESSAGE_METRICS, first, last)
+    return (f"SELECT *, f.events_feed + m.messages AS events_app FROM ({f}) f "
+            f"{how} JOIN ({a}) a USING (event_date) {how} JOIN ({n}) n USING (event_date) "
+            f"{how} JOIN ({m}) m USING (event_date)")
+
+
+def _app_text_sql() -> str:
+    parts = ["'App report for ' || strftime(event_date, '%Y-%m-%d')"]
+    for section, items in text.APP_SECTIONS:
+        parts.append(f"'{section}:'")
+        for col, label, kind in items:
+            value = {text.COUNT: _count_sql, text.PERCENT: _percent_sql, text.DECIMAL: _decimal_sql}[kind](col)
+            change = " || ".join([
+                "' (day '", _percent_sql(f"{col}_change_1d", True), "', week '",
+                _percent_sql(f"{col}_change_7d", True), "', month '", _percent_sql(f"{col}_change_30d", True), "')'"])
+            parts.append(f"'  {label}: ' || {value} || {change}")
+    body = " || chr(10) || ".join(f"({p})" for p in parts)
+    table = _app_table_sql(_LATEST_FEED_DAY_SQL, _LATEST_FEED_DAY_SQL, "LEFT")
+    return f"SELECT event_date, {body} AS report_text FROM ({table})"
+
+
+APP_REPORT_TEXT_SQL = _app_text_sql()
+
+APP_TREND_SERIES_SQL = " UNION ALL ".join(
+    f"SELECT event_date, '{m}' AS metric, CAST({m} AS DOUBLE) AS value "
+    f"FROM ({_app_table_sql(_LATEST_FEED_DAY_SQL + ' - 7', _LATEST_FEED_DAY_SQL, 'INNER')})"
+    for m in text.APP_METRICS + ["events_app"])
