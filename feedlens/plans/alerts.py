@@ -121,7 +121,7 @@ def run_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) of the intraday and alert jobs, for tests. Buckets come from
 # epoch seconds, and bands from DuckDB's own window quantiles.
-def _bucket_sql(seconds: int) -> str:
+def bucket_sql(seconds: int) -> str:
     return f"to_timestamp(floor(epoch(time) / {seconds}) * {seconds})"
 
 
@@ -135,27 +135,27 @@ def _rounded_sql(num: str, den: str, digits: int) -> str:
     return f"round_even(CAST({num} AS DOUBLE) / NULLIF({den}, 0) * {scale}, 0) / {scale}"
 
 
-def _feed_buckets_sql(seconds: int, where: str = "", by: str = "") -> str:
+def feed_buckets_sql(seconds: int, where: str = "", by: str = "") -> str:
     extra = f", {by}" if by else ""
     return f"""
-WITH c AS (SELECT {_bucket_sql(seconds)} AS bucket{extra}, COUNT(DISTINCT user_id) AS feed_users,
+WITH c AS (SELECT {bucket_sql(seconds)} AS bucket{extra}, COUNT(DISTINCT user_id) AS feed_users,
                   CAST(COUNT_IF(action = 'view') AS BIGINT) AS views, CAST(COUNT_IF(action = 'like') AS BIGINT) AS likes
            FROM ({_F}) {where} GROUP BY ALL)
 SELECT bucket{extra}, {_labels_sql()}, feed_users, views, likes, {_rounded_sql('likes', 'views', 4)} AS ctr,
        {_rounded_sql('likes', 'feed_users', 2)} AS lpu, {_rounded_sql('views', 'feed_users', 2)} AS vpu FROM c"""
 
 
-def _message_buckets_sql(seconds: int, where: str = "", by: str = "") -> str:
+def message_buckets_sql(seconds: int, where: str = "", by: str = "") -> str:
     extra = f", {by}" if by else ""
     return f"""
-WITH c AS (SELECT {_bucket_sql(seconds)} AS bucket{extra}, COUNT(DISTINCT user_id) AS senders, COUNT(*) AS messages
+WITH c AS (SELECT {bucket_sql(seconds)} AS bucket{extra}, COUNT(DISTINCT user_id) AS senders, COUNT(*) AS messages
            FROM ({_M}) {where} GROUP BY ALL)
 SELECT bucket{extra}, {_labels_sql()}, senders, messages, {_rounded_sql('messages', 'senders', 2)} AS mpu FROM c"""
 
 
-FEED_METRICS_15M_SQL = _feed_buckets_sql(900)
-MESSAGE_METRICS_15M_SQL = _message_buckets_sql(900)
-FEED_METRICS_HOURLY_SQL = _feed_buckets_sql(3600)
+FEED_METRICS_15M_SQL = feed_buckets_sql(900)
+MESSAGE_METRICS_15M_SQL = message_buckets_sql(900)
+FEED_METRICS_HOURLY_SQL = feed_buckets_sql(3600)
 
 LOG_TIME_EXTENT_SQL = f"""
 SELECT 'feed' AS log, MIN(time) AS first_time, MAX(time) AS last_time, COUNT(*) AS rows FROM ({_F})
@@ -167,11 +167,11 @@ def _alert_range_sql(start: str) -> str:
     return f"WHERE time >= TIMESTAMPTZ '{start} 00:00:00+00' AND time < TIMESTAMPTZ '2026-11-07 10:30:00+00'"
 
 
-def _series_sql(start: str, by: str = "") -> str:
+def _series_sql(start: str, by: str = "", where: str | None = None) -> str:
     extra = f", {by}" if by else ""
-    where = _alert_range_sql(start)
-    feed = _feed_buckets_sql(900, where, by)
-    msg = _message_buckets_sql(900, where, by)
+    where = where or _alert_range_sql(start)
+    feed = feed_buckets_sql(900, where, by)
+    msg = message_buckets_sql(900, where, by)
     parts = []
     for metric, (log, col) in anomaly.METRIC_COLUMNS.items():
         src = feed if log == "feed" else msg
@@ -180,11 +180,11 @@ def _series_sql(start: str, by: str = "") -> str:
             f"FROM ({' UNION ALL '.join(parts)}) s JOIN metric_registry r ON r.metric = s.metric")
 
 
-def _bands_sql(start: str, causal: bool, by: str = "") -> str:
+def bands_sql(start: str, causal: bool, by: str = "", where: str | None = None) -> str:
     part = "metric" + (f", {by}" if by else "")
     frame = "ROWS BETWEEN 4 PRECEDING AND CURRENT ROW" if causal else "ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING"
     return f"""
-WITH s AS ({_series_sql(start, by)}),
+WITH s AS ({_series_sql(start, by, where)}),
 q AS (SELECT {part}, bucket, value, LAG(value) OVER w AS prev,
              CASE WHEN COUNT(value) OVER w5 = 5 THEN quantile_cont(value, 0.25) OVER w5 END AS q25,
              CASE WHEN COUNT(value) OVER w5 = 5 THEN quantile_cont(value, 0.75) OVER w5 END AS q75
@@ -222,9 +222,9 @@ WITH s AS (SELECT metric, bucket, value, LAG(bucket) OVER w AS previous_bucket,
            FROM ({_series_sql("2026-11-06")}) WINDOW w AS (PARTITION BY metric ORDER BY bucket))
 SELECT metric, bucket, value, previous_bucket, previous_value FROM s WHERE rn = 1"""
 
-ANOMALY_BANDS_SQL = _bands_sql("2026-11-06", causal=False)
-ANOMALY_BACKFILL_SQL = _bands_sql("2026-10-31", causal=True)
-SEGMENT_ANOMALY_BANDS_SQL = _bands_sql("2026-11-06", causal=False, by="os")
+ANOMALY_BANDS_SQL = bands_sql("2026-11-06", causal=False)
+ANOMALY_BACKFILL_SQL = bands_sql("2026-10-31", causal=True)
+SEGMENT_ANOMALY_BANDS_SQL = bands_sql("2026-11-06", causal=False, by="os")
 
 
 def _alert_rows_sql() -> str:
