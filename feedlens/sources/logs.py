@@ -30,14 +30,18 @@ def table_path(source_dir: str, name: str) -> str:
 def conform(df: DataFrame, schema: StructType, renames: dict[str, str] | None = None) -> DataFrame:
     """Select the declared columns in declared order, cast to declared types.
 
+    Names match exactly, else ignoring case (as Spark resolves them by default).
     ``renames`` maps a declared name to the stored name it may have. Casting happens in
     ANSI mode, so a value that does not fit fails the job rather than becoming NULL.
     """
     renames = renames or {}
     present = {f.name: f for f in df.schema.fields}
+    folded = {name.lower(): name for name in present}
     columns = []
     for field in schema.fields:
         stored = field.name if field.name in present else renames.get(field.name)
+        if stored not in present:
+            stored = folded.get(field.name.lower()) or folded.get((renames.get(field.name) or "").lower())
         if stored not in present:
             raise SchemaMismatch(f"column {field.name!r} is missing; found {sorted(present)}")
         source_type = present[stored].dataType
