@@ -68,13 +68,14 @@ OUTBOX_KEY = "period_utc"
 def write_outbox(df: DataFrame, path: str) -> None:
     """Publish report and alert text rows ``(kind, period, metric, text)``.
 
-    The outbox is partitioned by kind and by the period's UTC label, and a write replaces
-    only the (kind, period) partitions it holds: a rerun of a report or an alert run
-    rewrites its own rows, and nothing is written when ``df`` is empty.
+    The outbox is partitioned by kind, the period's UTC label and metric, and a write
+    replaces only the partitions it holds: a rerun of a report or an alert run rewrites its
+    own rows, writers of different metrics never replace each other's rows, and nothing is
+    written when ``df`` is empty.
     """
     rows = df.select(*schemas.OUTBOX.fieldNames()).withColumn(
         OUTBOX_KEY, F.regexp_replace(utc_minute_label("period"), "[: ]", "-"))
-    overwrite_partitions(rows, path, ["kind", OUTBOX_KEY], ["metric"])
+    overwrite_partitions(rows, path, ["kind", OUTBOX_KEY, "metric"])
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:

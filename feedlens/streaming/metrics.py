@@ -78,6 +78,7 @@ def metrics_sink(table: str, log: str) -> Callable[[DataFrame, int], None]:
 
 
 def stream_metrics_15m(spark: SparkSession, path: str, log: str, table: str, checkpoint: str,
-                       run: RunSettings, available_now: bool = True) -> StreamingQuery:
+                       run: RunSettings, available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
     """Append each closed bucket's metrics row of one log to ``table``, once."""
-    return start_metrics_stream(spark, path, log, checkpoint, run, metrics_sink(table, log), available_now)
+    return start_metrics_stream(spark, path, log, checkpoint, run, metrics_sink(table, log), available_now,
+                                max_files_per_trigger)
