@@ -120,6 +120,11 @@ def app_report(spark: SparkSession, source_dir: str, day: date, days: int = REPO
     return joined.withColumn("events_app", F.col("events_feed") + F.col("messages"))
 
 
+def run_app_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The app report table for the 31 days ending on the report day, dates present in all four tables."""
+    return app_report(spark, source_dir, settings(spark).report_day, how="inner")
+
+
 def run_app_report_text(spark: SparkSession, source_dir: str) -> DataFrame:
     day = latest_feed_day(spark, source_dir, settings(spark).report_day)
     if day is None:
@@ -216,6 +221,8 @@ def _app_text_sql() -> str:
 
 APP_REPORT_TEXT_SQL = _app_text_sql()
 
+APP_DAILY_REPORT_SQL = _app_table_sql(_D30, _D, "INNER")
+
 APP_TREND_SERIES_SQL = " UNION ALL ".join(
     f"SELECT event_date, '{m}' AS metric, CAST({m} AS DOUBLE) AS value "
     f"FROM ({_app_table_sql(_LATEST_FEED_DAY_SQL + ' - 7', _LATEST_FEED_DAY_SQL, 'INNER')})"

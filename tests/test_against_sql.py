@@ -40,6 +40,7 @@ CASES = {
     "feed_weekly_trend": (reports.run_feed_weekly_trend, reports.FEED_WEEKLY_TREND_SQL),
     "app_report_text": (reports.run_app_report_text, reports.APP_REPORT_TEXT_SQL),
     "app_trend_series": (reports.run_app_trend_series, reports.APP_TREND_SERIES_SQL),
+    "app_daily_report": (reports.run_app_daily_report, reports.APP_DAILY_REPORT_SQL),
     "ingest_feed_actions": (ingest.run_ingest_feed_actions, ingest.INGEST_FEED_ACTIONS_SQL),
     "ingest_message_actions": (ingest.run_ingest_message_actions, ingest.INGEST_MESSAGE_ACTIONS_SQL),
     "quarantine_summary": (ingest.run_quarantine_summary, ingest.QUARANTINE_SUMMARY_SQL),
