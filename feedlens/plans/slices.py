@@ -83,11 +83,11 @@ def publish_daily_slices(spark: SparkSession, source_dir: str, table: str, quara
     tables.ensure_slice_table(spark, table)
     tables.write_slices(slice_report(feed, messages, d, d), table)
     run = settings(spark)
-    for log, df in (("feed", feed), ("mssg", messages)):
-        bad = (tag_rows(filter_days(df, d, d), run).where(F.col("reason") == "null_column")
-               .withColumn("event_date", F.lit(d)).withColumn("log", F.lit(log)))
-        tables.overwrite_partitions(bad.select(F.to_json(F.struct(*df.columns)).alias("row"), "reason",
-                                               "log", "event_date"), quarantine, ["log", "event_date"])
+    bad = [tag_rows(filter_days(df, d, d), run).where(F.col("reason") == "null_column")
+           .select(F.to_json(F.struct(*df.columns)).alias("row"), "reason", F.lit(log).alias("log"),
+                   F.lit(d).alias("event_date"))
+           for log, df in (("feed", feed), ("mssg", messages))]
+    tables.overwrite_partitions(bad[0].unionByName(bad[1]), quarantine, ["log", "event_date"])
     return tables.read_slices(spark, table).where(F.col("event_date") == F.lit(d))
 
 
@@ -112,23 +112,54 @@ def existing_days(spark: SparkSession, table: str) -> set[date]:
     return days
 
 
+def input_bytes(spark: SparkSession, *dfs: DataFrame) -> int:
+    """Total size of the files the DataFrames read (file-system metadata only, no scan)."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    total = 0
+    for df in dfs:
+        for f in df.inputFiles():
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+JOB_BYTES = 4 << 40
+
+
+def days_per_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, days: int,
+                 job_bytes: int = JOB_BYTES) -> int:
+    """How many days one backfill job covers so that it reads about ``job_bytes`` of input.
+
+    The input is assumed spread over the requested days; inputs spanning more days make the
+    estimate per day too high, which only makes jobs smaller.
+    """
+    per_day = max(1, input_bytes(spark, feed, messages) // max(1, days))
+    return max(1, min(days, job_bytes // per_day))
+
+
 def backfill_slices(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str,
-                    first: date, last: date, chunk_days: int = 7, redo: bool = True) -> list[date]:
-    """Write the slices of ``first..last`` into ``table``, one chunk of days per job.
+                    first: date, last: date, chunk_days: int | None = None, redo: bool = True) -> list[date]:
+    """Write the slices of ``first..last`` into ``table``, one run of consecutive days per job.
 
-    Each chunk replaces exactly its days' partitions, so a stopped backfill is finished by
+    Each job replaces exactly its days' partitions, so a stopped backfill is finished by
     running it again: with ``redo=False`` days already present are skipped, and with the
-    default every requested day is rewritten, which gives the same table. Returns the days
-    that were computed.
+    default every requested day is rewritten, which gives the same table. A job covers
+    ``chunk_days`` days, by default as many as make about ``JOB_BYTES`` of input, so a small
+    store is one job and a large one is split into jobs whose shuffles stay bounded.
+    Returns the days that were computed.
     """
     tables.ensure_slice_table(spark, table)
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
     if not redo:
         done = existing_days(spark, table)
         days = [d for d in days if d not in done]
+    if not days:
+        return days
+    span = chunk_days or days_per_job(spark, feed, messages, len(days))
     runs: list[list[date]] = []
     for d in days:
-        if runs and (d - runs[-1][0]).days < chunk_days and (d - runs[-1][-1]).days == 1:
+        if runs and (d - runs[-1][0]).days < span and (d - runs[-1][-1]).days == 1:
             runs[-1].append(d)
         else:
             runs.append([d])
