@@ -29,14 +29,15 @@ def period_over_period(daily: DataFrame, metrics: Sequence[str], offsets: Sequen
     """Add ``<metric>_change_<k>d = (x - p) / p`` for each metric and offset.
 
     ``p`` is the value ``k`` calendar days earlier; the change is NULL when that date has
-    no row or ``p`` is 0. Windows run on the daily table, one row per date and segment.
+    no row or ``p`` is 0. Windows run on the daily table, one row per date and segment;
+    each past value is one window expression, reused by its change.
     """
-    changes = []
-    for m in metrics:
-        for k in offsets:
-            past = value_days_before(m, k, by)
-            changes.append(safe_ratio(F.col(m) - past, past).alias(f"{m}_change_{k}d"))
-    return daily.select(*daily.columns, *changes)
+    past = {(m, k): f"_past_{m}_{k}" for m in metrics for k in offsets}
+    with_past = daily.select(*daily.columns, *[value_days_before(m, k, by).alias(name)
+                                               for (m, k), name in past.items()])
+    changes = [safe_ratio(F.col(m) - F.col(name), F.col(name)).alias(f"{m}_change_{k}d")
+               for (m, k), name in past.items()]
+    return with_past.select(*daily.columns, *changes)
 
 
 def cut_to_days(df: DataFrame, last: date, n: int) -> DataFrame:

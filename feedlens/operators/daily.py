@@ -136,3 +136,58 @@ def daily_event_totals(feed: DataFrame, messages: DataFrame) -> DataFrame:
     joined = feed_days.join(msg_days, "event_date", "inner")
     return joined.select("event_date", "events_feed", "messages",
                          (F.col("events_feed") + F.col("messages")).alias("events_app"))
+
+
+def daily_app_metrics(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Feed, messenger and whole-app daily metrics from one pass over each log.
+
+    Rows are first reduced to one row per (day, user) and per (day, post), which is where
+    every distinct count lives, and then summed per day: two shuffles for all three daily
+    tables instead of separate scans and aggregations for each. Feed metrics are NULL on a
+    day without feed rows and messenger metrics on a day without messages, exactly as if
+    the separate tables were left-joined by date.
+    """
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    f, m = with_event_date(feed), with_event_date(messages)
+    is_ios = (F.col("os") == IOS).cast("long")
+    is_android = (F.col("os") == ANDROID).cast("long")
+    cols = ["event_date", "kind", "id", "feed", "sent", "ios", "android", "views", "likes", "messages", "feed_rows"]
+    users_f = f.select("event_date", F.lit("u").alias("kind"), F.col("user_id").alias("id"), one, zero, is_ios,
+                       is_android, (F.col("action") == VIEW).cast("long"), (F.col("action") == LIKE).cast("long"),
+                       zero, one).toDF(*cols)
+    posts = f.select("event_date", F.lit("p").alias("kind"), F.col("post_id").alias("id"),
+                     zero, zero, zero, zero, zero, zero, zero, zero).toDF(*cols)
+    users_m = m.select("event_date", F.lit("u").alias("kind"), F.col("user_id").alias("id"), zero, one, is_ios,
+                       is_android, zero, zero, one, zero).toDF(*cols)
+    grain = (users_f.unionByName(posts).unionByName(users_m)
+             .groupBy("event_date", "kind", "id")
+             .agg(*[F.max(c).alias(c) for c in ["feed", "sent", "ios", "android"]],
+                  *[F.sum(c).alias(c) for c in ["views", "likes", "messages", "feed_rows"]]))
+    user = F.col("kind") == "u"
+    day = grain.groupBy("event_date").agg(
+        F.sum(F.when(user, F.col("feed"))).alias("feed_users"),
+        F.sum("views").alias("views"), F.sum("likes").alias("likes"),
+        F.count_if(F.col("kind") == "p").alias("posts"),
+        F.count_if(user).alias("dau"),
+        F.sum(F.when(user, F.col("ios"))).alias("dau_ios"),
+        F.sum(F.when(user, F.col("android"))).alias("dau_android"),
+        F.sum(F.when(user, F.col("sent"))).alias("senders"),
+        F.sum("messages").alias("messages"),
+        F.sum("feed_rows").alias("feed_rows"))
+    has_feed, has_msgs = F.col("feed_rows") > 0, F.col("messages") > 0
+
+    def feed_only(c, name):
+        return F.when(has_feed, c).alias(name)
+
+    def msgs_only(c, name):
+        return F.when(has_msgs, c).alias(name)
+
+    return day.select(
+        "event_date",
+        feed_only(F.col("feed_users"), "feed_users"), feed_only(F.col("views"), "views"),
+        feed_only(F.col("likes"), "likes"), feed_only(F.col("views") + F.col("likes"), "events_feed"),
+        feed_only(safe_ratio("likes", "views"), "ctr"), feed_only(safe_ratio("likes", "feed_users"), "lpu"),
+        feed_only(F.col("posts"), "posts"),
+        "dau", "dau_ios", "dau_android",
+        msgs_only(F.col("senders"), "senders"), msgs_only(F.col("messages"), "messages"),
+        msgs_only(safe_ratio("messages", "senders"), "mpu"))

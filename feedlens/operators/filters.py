@@ -60,3 +60,23 @@ def filter_closed_buckets(df: DataFrame, as_of: datetime, days: int = 1, minutes
     """Rows of the closed buckets of an alert run; the bucket still open at ``as_of`` is left out."""
     start, end = closed_bucket_range(as_of, days, minutes)
     return filter_time_range(df, start, end)
+
+
+def day_runs(days) -> list[tuple[date, date]]:
+    """Consecutive days grouped into (first, last) runs."""
+    runs: list[list[date]] = []
+    for d in sorted(set(days)):
+        if runs and (d - runs[-1][1]).days == 1:
+            runs[-1][1] = d
+        else:
+            runs.append([d, d])
+    return [(a, b) for a, b in runs]
+
+
+def filter_day_set(df: DataFrame, days, col: str = "time") -> DataFrame:
+    """Rows dated on any of ``days``: one pushed time range per run of consecutive days."""
+    cond = None
+    for first, last in day_runs(days):
+        rng = (F.col(col) >= instant(day_start(first))) & (F.col(col) < instant(day_start(last + timedelta(days=1))))
+        cond = rng if cond is None else cond | rng
+    return df.where(cond if cond is not None else F.lit(False))

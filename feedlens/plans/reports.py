@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import event_date
 from feedlens.operators import compare, daily, text
-from feedlens.operators.filters import filter_days, filter_trailing_days
+from feedlens.operators.filters import filter_day_set, filter_days, filter_trailing_days
 from feedlens.plans import daily as _daily_sql
 from feedlens.plans.common import REPORT_DAY_SQL as _D
 from feedlens.plans.common import VALID_FEED_SQL as _F
@@ -24,34 +24,46 @@ NEW_USER_METRICS = ["new_users", "new_users_ads", "new_users_organic"]
 FEED_METRICS = ["feed_users", "views", "likes", "events_feed", "ctr", "lpu", "posts"]
 MESSAGE_METRICS = ["senders", "messages", "mpu"]
 REPORT_DAYS = 31
-LOOKBACK = max(compare.OFFSETS)
 
 
-def _window(spark: SparkSession, source_dir: str, last: date, days: int):
-    first = last - timedelta(days=days - 1 + LOOKBACK)
-    return (filter_days(valid_feed(spark, source_dir), first, last),
-            filter_days(valid_messages(spark, source_dir), first, last))
+def days_needed(last: date, days: int, offsets=compare.OFFSETS) -> list[date]:
+    """Dates whose rows a change report over ``days`` dates ending on ``last`` reads.
+
+    Each output date needs itself and the dates ``k`` days before it, so a one-day report
+    reads four dates and a 31-day report the 61 days ending on ``last``.
+    """
+    return sorted({last - timedelta(days=i + k) for i in range(days) for k in (0, *offsets)})
+
+
+def _inputs(spark: SparkSession, source_dir: str, day_set: list[date]):
+    return (filter_day_set(valid_feed(spark, source_dir), day_set),
+            filter_day_set(valid_messages(spark, source_dir), day_set))
 
 
 def dau_changes(spark: SparkSession, source_dir: str, last: date, days: int = REPORT_DAYS) -> DataFrame:
-    feed, messages = _window(spark, source_dir, last, days)
+    feed, messages = _inputs(spark, source_dir, days_needed(last, days))
     return compare.changes_report(daily.daily_active_users(feed, messages), DAU_METRICS, last, days)
 
 
 def feed_changes(spark: SparkSession, source_dir: str, last: date, days: int = REPORT_DAYS) -> DataFrame:
-    feed, _ = _window(spark, source_dir, last, days)
+    feed, _ = _inputs(spark, source_dir, days_needed(last, days))
     return compare.changes_report(daily.daily_feed_metrics(feed), FEED_METRICS, last, days)
 
 
 def message_changes(spark: SparkSession, source_dir: str, last: date, days: int = REPORT_DAYS) -> DataFrame:
-    _, messages = _window(spark, source_dir, last, days)
+    _, messages = _inputs(spark, source_dir, days_needed(last, days))
     return compare.changes_report(daily.daily_message_metrics(messages), MESSAGE_METRICS, last, days)
 
 
-def new_user_changes(spark: SparkSession, source_dir: str, last: date, days: int = REPORT_DAYS) -> DataFrame:
+def new_users_until(spark: SparkSession, source_dir: str, last: date) -> DataFrame:
+    """Daily new users from first-seen dates over all history up to ``last``."""
     feed = filter_days(valid_feed(spark, source_dir), None, last)
     messages = filter_days(valid_messages(spark, source_dir), None, last)
-    new = daily.daily_new_users(daily.first_seen(feed, messages))
+    return daily.daily_new_users(daily.first_seen(feed, messages))
+
+
+def new_user_changes(spark: SparkSession, source_dir: str, last: date, days: int = REPORT_DAYS) -> DataFrame:
+    new = new_users_until(spark, source_dir, last).where(F.col("event_date").isin(days_needed(last, days)))
     return compare.changes_report(new, NEW_USER_METRICS, last, days)
 
 
@@ -106,18 +118,25 @@ def latest_feed_day(spark: SparkSession, source_dir: str, last: date) -> date |
 
 def app_report(spark: SparkSession, source_dir: str, day: date, days: int = REPORT_DAYS,
                how: str = "left") -> DataFrame:
-    """The app report table: the four change tables side by side, plus ``events_app``.
+    """The app report table: feed, active-user, new-user and messenger metrics with their changes.
 
-    ``how='left'`` keeps every feed date and leaves the other tables' columns NULL where a
-    date has no new users or messages; ``how='inner'`` keeps dates present in all four.
+    The logs are read once, for only the dates the output and its comparisons need, and
+    reduced to one combined daily table (``daily_app_metrics``); new users come from
+    first-seen dates over all history. ``how='left'`` keeps every feed date of the range
+    and leaves a table's columns NULL where it has no row that day; ``how='inner'`` keeps
+    dates present in all four tables.
     """
-    feed = feed_changes(spark, source_dir, day, days)
-    others = [dau_changes(spark, source_dir, day, days), new_user_changes(spark, source_dir, day, days),
-              message_changes(spark, source_dir, day, days)]
-    joined = feed
-    for other in others:
-        joined = joined.join(other, "event_date", how)
-    return joined.withColumn("events_app", F.col("events_feed") + F.col("messages"))
+    feed, messages = _inputs(spark, source_dir, days_needed(day, days))
+    combined = compare.changes_report(daily.daily_app_metrics(feed, messages),
+                                      FEED_METRICS + DAU_METRICS + MESSAGE_METRICS, day, days)
+    present = F.col("feed_users").isNotNull()
+    if how == "inner":
+        present = present & F.col("senders").isNotNull()
+    joined = combined.where(present).join(new_user_changes(spark, source_dir, day, days), "event_date", how)
+    order = ["event_date"]
+    for metrics in (FEED_METRICS, DAU_METRICS, NEW_USER_METRICS, MESSAGE_METRICS):
+        order += metrics + [f"{m}_change_{k}d" for m in metrics for k in compare.OFFSETS]
+    return joined.select(*order, (F.col("events_feed") + F.col("messages")).alias("events_app"))
 
 
 def run_app_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,11 +153,22 @@ def run_app_report_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_app_trend_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The app report's daily values over the 8 dates ending on the latest feed day, long form.
+
+    Only dates present in all four daily tables are kept; no changes are needed, so the
+    logs are read for those 8 dates only (first-seen dates still need all history).
+    """
     day = latest_feed_day(spark, source_dir, settings(spark).report_day)
     if day is None:
         return spark.createDataFrame([], "event_date date, metric string, value double")
-    report = app_report(spark, source_dir, day, days=8, how="inner")
-    return trend_series(report, text.APP_METRICS + ["events_app"])
+    week = [day - timedelta(days=i) for i in range(8)]
+    feed, messages = _inputs(spark, source_dir, week)
+    joined = (daily.daily_app_metrics(feed, messages)
+              .where(F.col("feed_users").isNotNull() & F.col("senders").isNotNull())
+              .join(new_users_until(spark, source_dir, day).where(F.col("event_date").isin(week)),
+                    "event_date", "inner")
+              .withColumn("events_app", F.col("events_feed") + F.col("messages")))
+    return trend_series(joined, text.APP_METRICS + ["events_app"])
 
 
 # Reference SQL (DuckDB dialect) of the report jobs, for tests. Changes are written as left

@@ -69,9 +69,29 @@ def _castable(source, target) -> bool:
     return True
 
 
+_STORED_SCHEMAS: dict[tuple, StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema the files at ``path`` hold, inferred once per version of the path.
+
+    Inference reads Parquet footers with a Spark job; the result is kept for as long as the
+    path's length and modification time stay the same, so jobs that read a table several
+    times infer it once.
+    """
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    key = (spark.sparkContext.applicationId, path, status.getLen(), status.getModificationTime())
+    if key not in _STORED_SCHEMAS:
+        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def read_typed(spark: SparkSession, path: str, schema: StructType,
                renames: dict[str, str] | None = None) -> DataFrame:
-    return conform(spark.read.parquet(path), schema, renames)
+    """Read ``path`` under its stored schema and conform it to the declared one."""
+    return conform(spark.read.schema(stored_schema(spark, path)).parquet(path), schema, renames)
 
 
 def scan_feed_actions(spark: SparkSession, path: str) -> DataFrame:

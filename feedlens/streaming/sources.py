@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens import schemas
 from feedlens.functions import instant
 from feedlens.settings import RunSettings
-from feedlens.sources.logs import all_present, conform
+from feedlens.sources.logs import all_present, conform, stored_schema
 from feedlens.sources.tables import path_exists
 
 LOGS = {
@@ -31,7 +31,7 @@ def log_stream(spark: SparkSession, path: str, log: str, max_files_per_trigger:
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    stored = spark.read.parquet(path).schema
+    stored = stored_schema(spark, path)
     reader = (spark.readStream.schema(stored).option("maxFilesPerTrigger", max_files_per_trigger)
               .option("latestFirst", "false"))
     if _is_dir(spark, path):
