@@ -119,7 +119,7 @@ def run_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_alerts(spark, source_dir, outbox, settings(spark).alert_as_of)
 
 
-# Reference SQL (DuckDB dialect) of the intraday and alert jobs, for tests. Buckets come from
+# Check SQL (DuckDB dialect) of the intraday and alert jobs, for tests. Buckets come from
 # epoch seconds, and bands from DuckDB's own window quantiles.
 def bucket_sql(seconds: int) -> str:
     return f"to_timestamp(floor(epoch(time) / {seconds}) * {seconds})"

@@ -31,7 +31,7 @@ def message_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return filter_history(valid_messages(spark, source_dir), settings(spark).report_as_of)
 
 
-# Reference SQL (DuckDB dialect) for the valid rows of each log, with their UTC date ``d``.
+# Check SQL (DuckDB dialect) for the valid rows of each log, with their UTC date ``d``.
 # The job modules build their checking queries from these.
 VALID_FEED_SQL = """
 SELECT user_id, post_id, action, time, gender, age, os, source,

@@ -63,7 +63,7 @@ def run_daily_event_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.daily_event_totals(feed_history(spark, source_dir), message_history(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect) of the daily metric jobs, for tests.
+# Check SQL (DuckDB dialect) of the daily metric jobs, for tests.
 
 SCAN_FEED_ACTIONS_SQL = "SELECT user_id, post_id, action, time, gender, age, os, source FROM feed_actions"
 

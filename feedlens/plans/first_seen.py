@@ -176,7 +176,7 @@ def run_first_seen_incremental(spark: SparkSession, source_dir: str) -> DataFram
     return incremental_first_seen(spark, root, _seed(spark, source_dir), feed, messages)
 
 
-# Reference SQL (DuckDB dialect) of the first-seen store jobs, for tests. The incremental
+# Check SQL (DuckDB dialect) of the first-seen store jobs, for tests. The incremental
 # load is stated without a loop: a pair is inserted or lowered only on its first log date.
 _LOG_PAIRS_SQL = (f"SELECT user_id, source, d FROM ({_F}) WHERE d <= {_D} "
                   f"UNION ALL SELECT user_id, source, d FROM ({_M}) WHERE d <= {_D}")

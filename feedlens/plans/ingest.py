@@ -69,7 +69,7 @@ def run_quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantine_summary(read_feed(spark, source_dir), read_messages(spark, source_dir), settings(spark))
 
 
-# Reference SQL (DuckDB dialect) of the ingest jobs, for tests.
+# Check SQL (DuckDB dialect) of the ingest jobs, for tests.
 def _reason_sql(columns: list[str]) -> str:
     nulls = " OR ".join(f"{c} IS NULL" for c in columns)
     return (f"CASE WHEN {nulls} THEN 'null_column' "

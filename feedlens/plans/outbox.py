@@ -53,7 +53,7 @@ def run_report_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_outbox(spark, outbox)
 
 
-# Reference SQL (DuckDB dialect) of the outbox after the morning run, for tests.
+# Check SQL (DuckDB dialect) of the outbox after the morning run, for tests.
 REPORT_OUTBOX_SQL = f"""
 SELECT 'feed' AS kind, CAST(event_date AS TIMESTAMP) AT TIME ZONE 'UTC' AS period, CAST(NULL AS VARCHAR) AS metric,
        report_text AS text FROM ({reports.FEED_DAILY_REPORT_SQL})

@@ -171,7 +171,7 @@ def run_app_trend_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return trend_series(joined, text.APP_METRICS + ["events_app"])
 
 
-# Reference SQL (DuckDB dialect) of the report jobs, for tests. Changes are written as left
+# Check SQL (DuckDB dialect) of the report jobs, for tests. Changes are written as left
 # self-joins on the date k days earlier, a different form from the jobs' range windows.
 def _changes_sql(table_sql: str, metrics: list[str], first: str, last: str) -> str:
     joins, cols = [], []

@@ -18,7 +18,7 @@ from feedlens.plans.common import settings, valid_feed, valid_messages
 from feedlens.session import fresh_dir
 from feedlens.settings import report_day
 from feedlens.sources import tables
-from feedlens.sources.logs import read_feed, read_messages, read_slice_archive, tag_rows, valid_rows
+from feedlens.sources.logs import read_feed, read_messages, read_slice_archive, table_path, tag_rows, valid_rows
 
 
 def run_user_feed_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,42 +112,42 @@ def existing_days(spark: SparkSession, table: str) -> set[date]:
     return days
 
 
-def input_bytes(spark: SparkSession, *dfs: DataFrame) -> int:
-    """Total size of the files the DataFrames read (file-system metadata only, no scan)."""
+def path_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files under ``paths``, from one file-system summary call per path."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     total = 0
-    for df in dfs:
-        for f in df.inputFiles():
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        total += hpath.getFileSystem(conf).getContentSummary(hpath).getLength()
     return total
 
 
 JOB_BYTES = 4 << 40
+DEFAULT_CHUNK_DAYS = 7
 
 
-def days_per_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, days: int,
-                 job_bytes: int = JOB_BYTES) -> int:
+def days_per_job(source_bytes: int, days: int, job_bytes: int = JOB_BYTES) -> int:
     """How many days one backfill job covers so that it reads about ``job_bytes`` of input.
 
     The input is assumed spread over the requested days; inputs spanning more days make the
     estimate per day too high, which only makes jobs smaller.
     """
-    per_day = max(1, input_bytes(spark, feed, messages) // max(1, days))
+    per_day = max(1, source_bytes // max(1, days))
     return max(1, min(days, job_bytes // per_day))
 
 
 def backfill_slices(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str,
-                    first: date, last: date, chunk_days: int | None = None, redo: bool = True) -> list[date]:
+                    first: date, last: date, chunk_days: int | None = None, redo: bool = True,
+                    source_bytes: int | None = None) -> list[date]:
     """Write the slices of ``first..last`` into ``table``, one run of consecutive days per job.
 
     Each job replaces exactly its days' partitions, so a stopped backfill is finished by
     running it again: with ``redo=False`` days already present are skipped, and with the
     default every requested day is rewritten, which gives the same table. A job covers
-    ``chunk_days`` days, by default as many as make about ``JOB_BYTES`` of input, so a small
-    store is one job and a large one is split into jobs whose shuffles stay bounded.
-    Returns the days that were computed.
+    ``chunk_days`` days; given the logs' size in ``source_bytes`` instead, as many days as
+    make about ``JOB_BYTES`` of input, so a small store is one job and a large one is split
+    into jobs whose shuffles stay bounded. Returns the days that were computed.
     """
     tables.ensure_slice_table(spark, table)
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
@@ -156,7 +156,9 @@ def backfill_slices(spark: SparkSession, feed: DataFrame, messages: DataFrame, t
         days = [d for d in days if d not in done]
     if not days:
         return days
-    span = chunk_days or days_per_job(spark, feed, messages, len(days))
+    if chunk_days is None:
+        chunk_days = DEFAULT_CHUNK_DAYS if source_bytes is None else days_per_job(source_bytes, len(days))
+    span = chunk_days
     runs: list[list[date]] = []
     for d in days:
         if runs and (d - runs[-1][0]).days < span and (d - runs[-1][-1]).days == 1:
@@ -168,11 +170,16 @@ def backfill_slices(spark: SparkSession, feed: DataFrame, messages: DataFrame, t
     return days
 
 
+def _log_bytes(spark: SparkSession, source_dir: str) -> int:
+    return path_bytes(spark, table_path(source_dir, "feed_actions"), table_path(source_dir, "message_actions"))
+
+
 def run_slice_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     run = settings(spark)
     table = fresh_dir(spark, "slice_backfill") + "/slices"
     first, last = run.log_start.date(), run.report_day
-    backfill_slices(spark, read_feed(spark, source_dir), read_messages(spark, source_dir), table, first, last)
+    backfill_slices(spark, read_feed(spark, source_dir), read_messages(spark, source_dir), table, first, last,
+                    source_bytes=_log_bytes(spark, source_dir))
     return tables.read_slices(spark, table).where(F.col("event_date").between(F.lit(first), F.lit(last)))
 
 
@@ -191,7 +198,8 @@ def adopt_archive(spark: SparkSession, archive: DataFrame, table: str) -> None:
 def load_slice_days(spark: SparkSession, source_dir: str, table: str, first: date, last: date) -> DataFrame:
     """Load the slices of ``first..last`` into an existing slice table, replacing those days only."""
     adopt_archive(spark, read_slice_archive(spark, source_dir), table)
-    backfill_slices(spark, read_feed(spark, source_dir), read_messages(spark, source_dir), table, first, last)
+    backfill_slices(spark, read_feed(spark, source_dir), read_messages(spark, source_dir), table, first, last,
+                    source_bytes=_log_bytes(spark, source_dir))
     return tables.read_slices(spark, table)
 
 
@@ -201,7 +209,7 @@ def run_slice_table_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_slice_days(spark, source_dir, table, run.log_start.date(), run.report_day)
 
 
-# Reference SQL (DuckDB dialect) of the activity and slice jobs, for tests. Written as joins
+# Check SQL (DuckDB dialect) of the activity and slice jobs, for tests. Written as joins
 # of separate aggregates, a different form from the jobs' edge and union plans.
 USER_FEED_ACTIVITY_SQL = f"""
 SELECT d AS event_date, user_id, gender, age, os,

@@ -65,7 +65,7 @@ def run_stream_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFrame
     return alerts.read_alerts(spark, root)
 
 
-# Reference SQL (DuckDB dialect) of what the streams must hold once the whole log has been
+# Check SQL (DuckDB dialect) of what the streams must hold once the whole log has been
 # read: the batch results over accepted rows, for buckets closed by the watermark.
 _SPAN = ("time >= TIMESTAMPTZ '2026-08-24 00:00:00+00' AND time <= TIMESTAMPTZ '2026-11-07 10:40:00+00'")
 

@@ -1,4 +1,4 @@
-"""Small hand-worked event logs with known answers (report day 2024-03-10).
+"""Small hand-worked event logs, made up for the tests, with known answers (report day 2024-03-10).
 
 User 1 switches os and source within the day; users 2 and 4 only receive messages on the
 report day; user 5's row falls after the report day.

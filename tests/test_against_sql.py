@@ -1,4 +1,4 @@
-"""Each batch job against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each batch job against its check SQL, run by DuckDB over the same Parquet tables."""
 
 import pytest
 

@@ -17,7 +17,7 @@ from handworked import AS_OF, feed_frame, message_frame
 
 @pytest.fixture()
 def store(spark, tmp_path):
-    """A store folder holding the hand-worked logs and a small first-seen table."""
+    """A store folder holding the hand-worked logs and a small first-seen table, all made up for the tests."""
     root = str(tmp_path / "store")
     feed_frame(spark).write.parquet(f"{root}/feed_actions.parquet")
     message_frame(spark).write.parquet(f"{root}/message_actions.parquet")
