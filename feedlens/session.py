@@ -18,7 +18,12 @@ _LOCAL_DIRS: dict[str, str] = {}
 
 def build_session(master: str = "local[*]", app: str = "feedlens", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for: UTC, ANSI, adaptive execution."""
+    """A session with the settings the jobs are tuned for.
+
+    UTC session time, ANSI casts, adaptive execution with partition coalescing and skew-join
+    splitting, and the RocksDB state store for streams, whose state (one row per user and
+    open bucket) then lives off the JVM heap with changelog checkpoints.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.session.timeZone", "UTC")
@@ -29,7 +34,9 @@ def build_session(master: str = "local[*]", app: str = "feedlens", shuffle_parti
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.streaming.forceDeleteTempCheckpointLocation", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
