@@ -83,3 +83,19 @@ def read_outbox(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], schemas.OUTBOX)
     schema = StructType(schemas.OUTBOX.fields + [StructField(OUTBOX_KEY, StringType())])
     return spark.read.schema(schema).parquet(path).select(*schemas.OUTBOX.fieldNames())
+
+
+def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
+    """Values of ``column`` in the ``column=value`` folders directly under ``root`` (one listing)."""
+    if not path_exists(spark, root):
+        return []
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    values = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            values.append(name[len(prefix):])
+    return sorted(values)

@@ -122,4 +122,4 @@ def test_replayed_alert_batch_adds_nothing(spark, tmp_path):
     handler(users, 0)
     handler(users, 0)
     assert alerts.read_alerts(spark, root).count() == 1
-    assert spark.read.parquet(f"{root}/history").count() == len(SERIES)
+    assert spark.read.parquet(f"{root}/history/log=feed").count() == len(SERIES)
