@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens import schemas
@@ -20,6 +20,7 @@ from feedlens.plans.common import REPORT_DAY_SQL as _D
 from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import VALID_MESSAGES_SQL as _M
 from feedlens.plans.common import settings, valid_feed, valid_messages
+from feedlens.plans.slices import days_per_job, path_bytes
 from feedlens.session import fresh_dir
 from feedlens.sources import tables
 from feedlens.sources.logs import read_first_seen_store, table_path
@@ -37,26 +38,12 @@ def merge_first_seen(stored: DataFrame, feed: DataFrame, messages: DataFrame) ->
             .groupBy("user_id", "source").agg(F.min("first_date").alias("first_date")))
 
 
-def _list_dirs(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    if not tables.path_exists(spark, root):
-        return []
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            names.append(name[len(prefix):])
-    return sorted(names)
-
-
 def committed(spark: SparkSession, path: str) -> bool:
     return tables.path_exists(spark, f"{path}/_SUCCESS")
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    done = [int(v) for v in _list_dirs(spark, root, "version=") if committed(spark, f"{root}/version={v}")]
+    done = [int(v) for v in tables.partition_values(spark, root, "version") if committed(spark, f"{root}/version={v}")]
     return max(done) if done else None
 
 
@@ -103,7 +90,9 @@ def run_new_users_from_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.daily_new_users(run_first_seen_merge(spark, source_dir))
 
 
-STATE_SCHEMA = "user_id bigint, source string, first_date date, change string"
+CHANGE_SCHEMA = "user_id bigint, source string, first_date date, change string"
+PROGRESS_SCHEMA = "event_date date, inserted bigint, lowered bigint"
+DEFAULT_CHUNK_DAYS = 7
 
 
 def stage_day_pairs(feed: DataFrame, messages: DataFrame, path: str) -> None:
@@ -112,68 +101,89 @@ def stage_day_pairs(feed: DataFrame, messages: DataFrame, path: str) -> None:
     pairs.write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
-def merge_day(state: DataFrame, day_pairs: DataFrame, day: date) -> DataFrame:
-    """One day's upsert: the new state with each pair's change (``inserted``, ``lowered`` or NULL)."""
-    old = state.select("user_id", "source", F.col("first_date").alias("old"), F.lit(None).cast("date").alias("today"))
-    new = day_pairs.select("user_id", "source", F.lit(None).cast("date").alias("old"), F.lit(day).alias("today"))
-    merged = old.unionByName(new).groupBy("user_id", "source").agg(F.min("old").alias("old"),
-                                                                   F.max("today").alias("today"))
-    change = (F.when(F.col("old").isNull(), F.lit("inserted"))
-              .when(F.col("today").isNotNull() & (F.col("old") > F.col("today")), F.lit("lowered")))
-    return merged.select("user_id", "source", F.least("old", "today").alias("first_date"), change.alias("change"))
+def state_before(stored: DataFrame, changes: DataFrame, day: date) -> DataFrame:
+    """The store as it stood before ``day``: stored pairs lowered or extended by earlier changes."""
+    earlier = changes.where(F.col("event_date") < F.lit(day)).select("user_id", "source", "first_date")
+    return (stored_pairs(stored).unionByName(earlier)
+            .groupBy("user_id", "source").agg(F.min("first_date").alias("first_date")))
 
 
-def incremental_first_seen(spark: SparkSession, root: str, stored: DataFrame, feed: DataFrame,
-                           messages: DataFrame, stop_after: int | None = None) -> DataFrame:
-    """Merge the log days into the store one day at a time, in date order.
+def merge_days(state: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Changes made by merging log pairs of consecutive days into ``state``, in date order.
 
-    Each day's state is written to ``<root>/state/event_date=<day>``; a restart resumes
-    after the last committed day. ``stop_after`` merges at most that many days in this
-    call (to stage a stop). Returns one row per merged day: pairs inserted, pairs lowered
-    and the state size after it.
+    Only a pair's first day in the run can change it: that day inserts the pair when the
+    state lacks it and lowers it when the state holds a later date; later days of the run
+    find it already at or before them.
     """
-    staged = f"{root}/day_pairs"
+    first = pairs.groupBy("user_id", "source").agg(F.min("event_date").alias("day"))
+    joined = first.join(state, ["user_id", "source"], "left")
+    change = F.when(F.col("first_date").isNull(), F.lit("inserted")).otherwise(F.lit("lowered"))
+    return (joined.where(F.col("first_date").isNull() | (F.col("first_date") > F.col("day")))
+            .select("user_id", "source", F.col("day").alias("first_date"), change.alias("change"),
+                    F.col("day").alias("event_date")))
+
+
+def incremental_first_seen(spark: SparkSession, root: str, stored: DataFrame, feed: DataFrame,
+                           messages: DataFrame, stop_after: int | None = None, chunk_days: int | None = None,
+                           source_bytes: int | None = None) -> DataFrame:
+    """Merge the log days into the store in date order, persisting the state after each day.
+
+    The state after a day is the stored table plus the changes (inserted and lowered pairs)
+    of every merged day up to it; changes are written partitioned by day under
+    ``<root>/changes`` and each merged day's counts under ``<root>/progress``, which also
+    marks it done. A run merges consecutive days in jobs of ``chunk_days`` days (or, given
+    the logs' size, of about ``JOB_BYTES`` of input) and a restart resumes after the last
+    day in progress. ``stop_after`` merges at most that many days in this call (to stage a
+    stop). Returns one row per merged day: pairs inserted, pairs lowered, state size after it.
+    """
+    staged, changes_root, progress_root = f"{root}/day_pairs", f"{root}/changes", f"{root}/progress"
     if not committed(spark, staged):
         stage_day_pairs(feed, messages, staged)
-    days = [date.fromisoformat(d) for d in _list_dirs(spark, staged, "event_date=")]
-    state_root = f"{root}/state"
-    done = [date.fromisoformat(d) for d in _list_dirs(spark, state_root, "event_date=")
-            if committed(spark, f"{state_root}/event_date={d}")]
+    days = [date.fromisoformat(d) for d in tables.partition_values(spark, staged, "event_date")]
+    done = {date.fromisoformat(d) for d in tables.partition_values(spark, progress_root, "event_date")}
     last_done = max(done) if done else None
+    todo = [d for d in days if last_done is None or d > last_done]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    if chunk_days is None:
+        chunk_days = DEFAULT_CHUNK_DAYS if source_bytes is None else days_per_job(source_bytes, len(days))
     pairs = spark.read.parquet(staged)
-    merged_now = 0
-    for day in days:
-        if last_done is not None and day <= last_done:
-            continue
-        if stop_after is not None and merged_now >= stop_after:
-            break
-        if last_done is None:
-            state = stored_pairs(stored)
-        else:
-            state = spark.read.schema(STATE_SCHEMA).parquet(f"{state_root}/event_date={last_done.isoformat()}")
-        day_pairs = pairs.where(F.col("event_date") == F.lit(day)).select("user_id", "source")
-        merge_day(state, day_pairs, day).write.mode("overwrite").parquet(f"{state_root}/event_date={day.isoformat()}")
-        last_done = day
-        merged_now += 1
-    states = spark.read.schema(STATE_SCHEMA + ", event_date date").parquet(state_root)
-    return states.groupBy("event_date").agg(
-        F.count_if(F.col("change") == "inserted").alias("inserted"),
-        F.count_if(F.col("change") == "lowered").alias("lowered"),
-        F.count(F.lit(1)).alias("pairs"))
-
-
-def final_state(spark: SparkSession, root: str) -> DataFrame:
-    """The store after the last committed day of an incremental load."""
-    state_root = f"{root}/state"
-    done = [d for d in _list_dirs(spark, state_root, "event_date=") if committed(spark, f"{state_root}/event_date={d}")]
-    return (spark.read.schema(STATE_SCHEMA).parquet(f"{state_root}/event_date={max(done)}")
-            .select("user_id", "source", "first_date"))
+    for i in range(0, len(todo), chunk_days):
+        run = todo[i:i + chunk_days]
+        changes = spark.read.schema(CHANGE_SCHEMA + ", event_date date").parquet(changes_root) \
+            if tables.path_exists(spark, changes_root) else spark.createDataFrame([], CHANGE_SCHEMA + ", event_date date")
+        new = merge_days(state_before(stored, changes, run[0]),
+                         pairs.where(F.col("event_date").isin(run)).select("event_date", "user_id", "source"))
+        tables.overwrite_partitions(new, changes_root, ["event_date"])
+        written = (spark.read.schema(CHANGE_SCHEMA + ", event_date date").parquet(changes_root)
+                   .where(F.col("event_date").isin(run)))
+        counts = written.groupBy("event_date").agg(F.count_if(F.col("change") == "inserted").alias("inserted"),
+                                                   F.count_if(F.col("change") == "lowered").alias("lowered"))
+        run_days = spark.createDataFrame([(d,) for d in run], "event_date date")
+        progress = run_days.join(counts, "event_date", "left").select(
+            "event_date", F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
+            F.coalesce("lowered", F.lit(0)).cast("long").alias("lowered"))
+        tables.overwrite_partitions(progress, progress_root, ["event_date"])
+    if not tables.path_exists(spark, progress_root):
+        return spark.createDataFrame([], PROGRESS_SCHEMA + ", pairs bigint")
+    start = stored_pairs(stored).select("user_id", "source").distinct().count()
+    merged = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_root)
+    running = F.sum("inserted").over(Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0))
+    return merged.select("event_date", "inserted", "lowered", (F.lit(start) + running).alias("pairs"))
+
+
+def final_state(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
+    """The store after the last merged day of an incremental load."""
+    changes = spark.read.schema(CHANGE_SCHEMA + ", event_date date").parquet(f"{root}/changes")
+    return (stored_pairs(stored).unionByName(changes.select("user_id", "source", "first_date"))
+            .groupBy("user_id", "source").agg(F.min("first_date").alias("first_date")))
 
 
 def run_first_seen_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     feed, messages = _history(spark, source_dir)
     root = fresh_dir(spark, "first_seen_incremental")
-    return incremental_first_seen(spark, root, _seed(spark, source_dir), feed, messages)
+    size = path_bytes(spark, table_path(source_dir, "feed_actions"), table_path(source_dir, "message_actions"))
+    return incremental_first_seen(spark, root, _seed(spark, source_dir), feed, messages, source_bytes=size)
 
 
 # Check SQL (DuckDB dialect) of the first-seen store jobs, for tests. The incremental

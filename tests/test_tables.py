@@ -113,10 +113,10 @@ def test_incremental_first_seen_restart_and_final_state(spark, store, tmp_path):
     clean = sorted(first_seen.incremental_first_seen(spark, clean_root, seed, feed, msgs).collect())
     partial = first_seen.incremental_first_seen(spark, stop_root, seed, feed, msgs, stop_after=2).collect()
     assert len(partial) == 2
-    resumed = sorted(first_seen.incremental_first_seen(spark, stop_root, seed, feed, msgs).collect())
+    resumed = sorted(first_seen.incremental_first_seen(spark, stop_root, seed, feed, msgs, chunk_days=1).collect())
     assert clean == resumed
     merged = sorted(first_seen.merge_first_seen(seed, feed, msgs).collect())
-    assert sorted(first_seen.final_state(spark, clean_root).collect()) == merged
+    assert sorted(first_seen.final_state(spark, clean_root, seed).collect()) == merged
     by_day = {r.event_date: (r.inserted, r.lowered) for r in clean}
     assert by_day[date(2024, 3, 3)] == (0, 1)
 
