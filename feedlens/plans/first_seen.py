@@ -1,9 +1,10 @@
 """The stored first-seen table: upsert from the logs, and the day-by-day incremental load.
 
 The store keeps first active dates per (user_id, source) so that a daily job only needs
-the new day's rows instead of all history. Versions are written side by side
-(``<root>/version=N``) and a version counts only once its write has committed, so a failed
-run never leaves a half-written table in use.
+the new day's rows instead of all history. An upsert writes versions side by side
+(``<root>/version=N``), and a version counts only once its write has committed, so a failed
+run never leaves a half-written table in use. The incremental load keeps the stored table
+as it is and persists, per merged day, the pairs that day inserted or lowered.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from feedlens.operators.filters import filter_days
 from feedlens.plans.common import REPORT_DAY_SQL as _D
 from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import VALID_MESSAGES_SQL as _M
-from feedlens.plans.common import settings, valid_feed, valid_messages
-from feedlens.plans.slices import days_per_job, path_bytes
+from feedlens.plans.common import DEFAULT_CHUNK_DAYS, days_per_job, settings, valid_feed, valid_messages
 from feedlens.session import fresh_dir
 from feedlens.sources import tables
 from feedlens.sources.logs import read_first_seen_store, table_path
@@ -92,9 +92,6 @@ def run_new_users_from_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 CHANGE_SCHEMA = "user_id bigint, source string, first_date date, change string"
 PROGRESS_SCHEMA = "event_date date, inserted bigint, lowered bigint"
-DEFAULT_CHUNK_DAYS = 7
-
-
 def stage_day_pairs(feed: DataFrame, messages: DataFrame, path: str) -> None:
     """Distinct (event_date, user_id, source) of the logs, partitioned by day."""
     pairs = daily.active_user_rows(feed, messages, ["source"]).distinct()
@@ -182,7 +179,7 @@ def final_state(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
 def run_first_seen_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     feed, messages = _history(spark, source_dir)
     root = fresh_dir(spark, "first_seen_incremental")
-    size = path_bytes(spark, table_path(source_dir, "feed_actions"), table_path(source_dir, "message_actions"))
+    size = tables.path_bytes(spark, table_path(source_dir, "feed_actions"), table_path(source_dir, "message_actions"))
     return incremental_first_seen(spark, root, _seed(spark, source_dir), feed, messages, source_bytes=size)
 
 

@@ -14,7 +14,7 @@ from feedlens.operators.filters import filter_days
 from feedlens.plans.common import REPORT_DAY_SQL as _D
 from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import VALID_MESSAGES_SQL as _M
-from feedlens.plans.common import settings, valid_feed, valid_messages
+from feedlens.plans.common import DEFAULT_CHUNK_DAYS, days_per_job, settings, valid_feed, valid_messages
 from feedlens.session import fresh_dir
 from feedlens.settings import report_day
 from feedlens.sources import tables
@@ -112,31 +112,6 @@ def existing_days(spark: SparkSession, table: str) -> set[date]:
     return days
 
 
-def path_bytes(spark: SparkSession, *paths: str) -> int:
-    """Total size of the files under ``paths``, from one file-system summary call per path."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    total = 0
-    for p in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        total += hpath.getFileSystem(conf).getContentSummary(hpath).getLength()
-    return total
-
-
-JOB_BYTES = 4 << 40
-DEFAULT_CHUNK_DAYS = 7
-
-
-def days_per_job(source_bytes: int, days: int, job_bytes: int = JOB_BYTES) -> int:
-    """How many days one backfill job covers so that it reads about ``job_bytes`` of input.
-
-    The input is assumed spread over the requested days; inputs spanning more days make the
-    estimate per day too high, which only makes jobs smaller.
-    """
-    per_day = max(1, source_bytes // max(1, days))
-    return max(1, min(days, job_bytes // per_day))
-
-
 def backfill_slices(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str,
                     first: date, last: date, chunk_days: int | None = None, redo: bool = True,
                     source_bytes: int | None = None) -> list[date]:
@@ -171,7 +146,7 @@ def backfill_slices(spark: SparkSession, feed: DataFrame, messages: DataFrame, t
 
 
 def _log_bytes(spark: SparkSession, source_dir: str) -> int:
-    return path_bytes(spark, table_path(source_dir, "feed_actions"), table_path(source_dir, "message_actions"))
+    return tables.path_bytes(spark, table_path(source_dir, "feed_actions"), table_path(source_dir, "message_actions"))
 
 
 def run_slice_backfill(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -99,3 +99,14 @@ def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
         if status.isDirectory() and name.startswith(prefix):
             values.append(name[len(prefix):])
     return sorted(values)
+
+
+def path_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files under ``paths``, from one file-system summary call per path."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        total += hpath.getFileSystem(conf).getContentSummary(hpath).getLength()
+    return total
