@@ -16,16 +16,17 @@ from pyspark.sql import SparkSession
 _LOCAL_DIRS: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", app: str = "feedlens", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "feedlens", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for.
+    """A session with the settings the jobs are tuned for; ``master=None`` keeps the launcher's.
 
     UTC session time, ANSI casts, adaptive execution with partition coalescing and skew-join
     splitting, and the RocksDB state store for streams, whose state (one row per user and
     open bucket) then lives off the JVM heap with changelog checkpoints.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app)
+        builder.appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
