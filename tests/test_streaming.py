@@ -123,3 +123,30 @@ def test_replayed_alert_batch_adds_nothing(spark, tmp_path):
     handler(users, 0)
     assert alerts.read_alerts(spark, root).count() == 1
     assert spark.read.parquet(f"{root}/history/log=feed").count() == len(SERIES)
+
+
+def test_stream_ingest_restart_loses_and_repeats_nothing(spark, tmp_path):
+    folder, root = str(tmp_path / "feed"), str(tmp_path / "ingest")
+    write_files(folder, CHUNKS[:1])
+    ingest.start_ingest_stream(spark, folder, "feed", f"{root}/rows", f"{root}/ck", RUN).awaitTermination()
+    write_files(folder, CHUNKS[1:], first=1)
+    ingest.start_ingest_stream(spark, folder, "feed", f"{root}/rows", f"{root}/ck", RUN).awaitTermination()
+    rows = [tuple(r) for r in ingest.read_stream_ingest(spark, f"{root}/rows", "feed").collect()]
+    assert len(rows) == sum(len(c) for c in CHUNKS) == len(set(rows))
+
+
+def test_stream_alerts_resume_after_a_stop(spark, tmp_path):
+    run = RUN.with_overrides(lateness="1 minute")
+    registry = spark.createDataFrame([("feed_views", "Feed: views", "feed")], schemas.METRIC_REGISTRY)
+    buckets = [[row(1000 * i + j, 15 * i + 1) for j in range(v)] for i, v in enumerate(SERIES)]
+    files = buckets + [[row(1, 15 * 8 + 5)]]
+    results = []
+    for split in (len(files), 5):
+        folder, root = str(tmp_path / f"feed{split}"), str(tmp_path / f"alerts{split}")
+        write_files(folder, files[:split])
+        alerts.start_alert_stream(spark, folder, "feed", registry, root, f"{root}/outbox", run).awaitTermination()
+        if split < len(files):
+            write_files(folder, files[split:], first=split)
+            alerts.start_alert_stream(spark, folder, "feed", registry, root, f"{root}/outbox", run).awaitTermination()
+        results.append(sorted(tuple(r) for r in alerts.read_alerts(spark, root).collect()))
+    assert results[0] == results[1] and len(results[0]) == 1
