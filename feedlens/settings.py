@@ -16,9 +16,9 @@ UTC = timezone.utc
 
 
 def utc(text: str | datetime) -> datetime:
-    """Parse ``yyyy-MM-dd[ HH:mm[:ss]]`` as a UTC instant; aware datetimes pass through."""
+    """Parse ``yyyy-MM-dd[ HH:mm[:ss]]`` as a UTC instant; datetimes are taken as UTC if naive."""
     if isinstance(text, datetime):
-        return text if text.tzinfo else text.replace(tzinfo=UTC)
+        return text.astimezone(UTC) if text.tzinfo else text.replace(tzinfo=UTC)
     text = text.strip().replace("T", " ")
     for fmt in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M", "%Y-%m-%d"):
         try:

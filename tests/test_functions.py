@@ -43,3 +43,14 @@ def test_dates_and_buckets_are_utc_in_any_session_zone(spark, zone):
         assert tuple(row) == ("2024-03-10", "23:45", "00:15", "00:00", True)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_run_settings_anchor_on_utc_days():
+    from datetime import timedelta
+
+    from feedlens.settings import RunSettings, bucket_floor, utc
+    tokyo = timezone(timedelta(hours=9))
+    run = RunSettings().with_overrides(report_as_of=datetime(2026, 11, 7, 8, 0, tzinfo=tokyo))
+    assert str(run.report_day) == "2026-11-05"
+    assert bucket_floor(utc("2026-11-07 10:40")) == utc("2026-11-07 10:30")
+    assert bucket_floor(utc("2026-11-07 10:45")) == utc("2026-11-07 10:45")
