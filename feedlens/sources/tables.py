@@ -49,7 +49,8 @@ def ensure_slice_table(spark: SparkSession, path: str) -> None:
 
 def write_slices(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write slice rows: by default replace the days present; ``mode='append'`` adds rows."""
-    rows = df.select(*schemas.SLICES.fieldNames())
+    # A day's slices are a few hundred rows: one task per day writes one file per partition.
+    rows = df.select(*schemas.SLICES.fieldNames()).repartition("event_date")
     if mode == "append":
         rows.write.mode("append").partitionBy("event_date").parquet(path)
     elif mode == "overwrite":
@@ -110,3 +111,22 @@ def path_bytes(spark: SparkSession, *paths: str) -> int:
         hpath = jvm.org.apache.hadoop.fs.Path(p)
         total += hpath.getFileSystem(conf).getContentSummary(hpath).getLength()
     return total
+
+
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: list[str]) -> None:
+    """Name a Parquet table folder in the session catalog (the metastore on a cluster).
+
+    Creates the catalog entry once, pointing at ``path``, and refreshes its partition list,
+    so SQL users can query ``name`` while the jobs keep writing by path.
+    """
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = ", ".join(f"`{c}`" for c in partition_by)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+              f"PARTITIONED BY ({parts}) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
+def register_slice_table(spark: SparkSession, name: str, path: str) -> None:
+    """The slice table under a catalog name, ordered by date, dimension and value on write."""
+    register_table(spark, name, path, schemas.SLICES, ["event_date"])

@@ -149,3 +149,13 @@ def test_local_scratch_is_not_used_when_a_shared_folder_is_set(spark):
     from feedlens.session import fresh_dir
     assert fresh_dir(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert os.path.isdir(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_slice_table_by_catalog_name(spark, store, tmp_path):
+    table, quarantine = str(tmp_path / "slices"), str(tmp_path / "quarantine")
+    slices.publish_daily_slices(spark, store, table, quarantine, AS_OF)
+    tables.register_slice_table(spark, "slices_under_test", table)
+    assert spark.table("slices_under_test").where(F.col("event_date") == date(2024, 3, 10)).count() == 7
+    slices.publish_daily_slices(spark, store, table, quarantine, datetime(2024, 3, 10, 11, tzinfo=timezone.utc))
+    tables.register_slice_table(spark, "slices_under_test", table)
+    assert spark.sql("SELECT COUNT(DISTINCT event_date) FROM slices_under_test").first()[0] == 2
