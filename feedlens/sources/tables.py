@@ -64,6 +64,7 @@ def read_slices(spark: SparkSession, path: str) -> DataFrame:
 
 
 OUTBOX_KEY = "period_utc"
+OUTBOX_WRITERS = 16
 
 
 def write_outbox(df: DataFrame, path: str) -> None:
@@ -76,7 +77,10 @@ def write_outbox(df: DataFrame, path: str) -> None:
     """
     rows = df.select(*schemas.OUTBOX.fieldNames()).withColumn(
         OUTBOX_KEY, F.regexp_replace(utc_minute_label("period"), "[: ]", "-"))
-    overwrite_partitions(rows, path, ["kind", OUTBOX_KEY, "metric"])
+    # Spread the partition folders over a few writer tasks: one task creating hundreds of
+    # folders (a backfill of alerts) would write them one after another.
+    writers = min(OUTBOX_WRITERS, df.sparkSession.sparkContext.defaultParallelism)
+    overwrite_partitions(rows.repartition(writers, OUTBOX_KEY), path, ["kind", OUTBOX_KEY, "metric"])
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
