@@ -159,3 +159,18 @@ def test_slice_table_by_catalog_name(spark, store, tmp_path):
     slices.publish_daily_slices(spark, store, table, quarantine, datetime(2024, 3, 10, 11, tzinfo=timezone.utc))
     tables.register_slice_table(spark, "slices_under_test", table)
     assert spark.sql("SELECT COUNT(DISTINCT event_date) FROM slices_under_test").first()[0] == 2
+
+
+def test_slices_load_into_a_database_replaces_their_days(spark, store, tmp_path):
+    from feedlens.sources.jdbc import read_sql_source, write_slices_jdbc
+    url = f"jdbc:derby:memory:s_{uuid.uuid4().hex[:8]};create=true"
+    opts = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    feed = read_feed(spark, store)
+    msgs = conform(spark.read.parquet(f"{store}/message_actions.parquet"), schemas.MESSAGE_ACTIONS)
+    day = slices.slice_report(feed, msgs, date(2024, 3, 10), date(2024, 3, 10))
+    before = slices.slice_report(feed, msgs, date(2024, 3, 9), date(2024, 3, 9))
+    write_slices_jdbc(spark, before, url, "SLICES", opts)
+    write_slices_jdbc(spark, day, url, "SLICES", opts)
+    write_slices_jdbc(spark, day, url, "SLICES", opts)
+    loaded = read_sql_source(spark, url, "SELECT * FROM SLICES", options=opts)
+    assert loaded.count() == day.count() + before.count()
