@@ -39,6 +39,11 @@ def bucket_start(ts="time", minutes: int = 15) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
 
 
+def day_start_ts(d="event_date") -> Column:
+    """Midnight UTC opening a date, as a timestamp."""
+    return F.timestamp_micros(F.unix_date(_col(d)).cast("long") * F.lit(MICROS_PER_DAY))
+
+
 def hm_label(ts) -> Column:
     """``HH:mm`` of a timestamp in UTC."""
     minute_of_day = F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_MINUTE)), F.lit(1440))

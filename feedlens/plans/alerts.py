@@ -19,6 +19,7 @@ from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import VALID_MESSAGES_SQL as _M
 from feedlens.plans.common import settings, valid_feed, valid_messages
 from feedlens.session import fresh_dir
+from feedlens.settings import bucket_floor
 from feedlens.sources import tables
 from feedlens.sources.logs import read_registry
 
@@ -107,16 +108,27 @@ def alerts_to_outbox(alerts: DataFrame) -> DataFrame:
                          F.col("alert_text").alias("text"))
 
 
-def publish_alerts(spark: SparkSession, source_dir: str, outbox: str, as_of: datetime) -> DataFrame:
-    """Run the alert check and publish one outbox row per flagged metric; none when nothing is flagged."""
-    alerts = anomaly_alerts(spark, source_dir, as_of)
-    tables.write_outbox(alerts_to_outbox(alerts), outbox)
-    return alerts
+ALERTS_SCHEMA = ("metric string, display_name string, bucket timestamp, value double, lower double, "
+                 "upper double, deviation double, alert_text string")
+
+
+def publish_alerts(spark: SparkSession, source_dir: str, outbox: str, as_of: datetime,
+                   table: str | None = None) -> DataFrame:
+    """Run the alert check and publish one outbox row per flagged metric; none when nothing is flagged.
+
+    The alerts are stored in ``table`` (by default next to the outbox, per checked bucket)
+    and the outbox rows are made from the stored alerts, so the check runs once.
+    """
+    table = table or f"{outbox}_alerts/{bucket_floor(as_of).strftime('%Y%m%dT%H%M')}"
+    anomaly_alerts(spark, source_dir, as_of).write.mode("overwrite").parquet(table)
+    written = spark.read.schema(ALERTS_SCHEMA).parquet(table)
+    tables.write_outbox(alerts_to_outbox(written), outbox)
+    return written
 
 
 def run_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    outbox = fresh_dir(spark, "anomaly_alerts") + "/outbox"
-    return publish_alerts(spark, source_dir, outbox, settings(spark).alert_as_of)
+    out = fresh_dir(spark, "anomaly_alerts")
+    return publish_alerts(spark, source_dir, f"{out}/outbox", settings(spark).alert_as_of, f"{out}/alerts")
 
 
 # Check SQL (DuckDB dialect) of the intraday and alert jobs, for tests. Buckets come from

@@ -1,56 +1,37 @@
 """The outbox: report and alert text rows that a delivery service picks up.
 
-Each job publishes its own rows; rerunning any of them rewrites its (kind, period)
-partition, so the outbox holds one copy of each report and alert.
+Each job publishes its own rows; rerunning any of them rewrites its (kind, period, metric)
+partitions, so the outbox holds one copy of each report and alert.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedlens.functions.scalar import MICROS_PER_DAY
 from feedlens.plans import alerts, reports
-from feedlens.plans.common import settings, valid_feed
+from feedlens.plans.common import settings
 from feedlens.session import fresh_dir
 from feedlens.sources import tables
 
 
-def day_period(col: str = "event_date") -> F.Column:
-    """Midnight UTC opening a date, as a timestamp."""
-    return F.timestamp_micros(F.unix_date(F.col(col)).cast("long") * F.lit(MICROS_PER_DAY))
+def morning_run(spark: SparkSession, source_dir: str, root: str) -> None:
+    """The feed report, the app report and the alert check of one morning.
 
-
-def publish_feed_report(spark: SparkSession, source_dir: str, outbox: str, as_of) -> DataFrame:
-    report = reports.feed_daily_report(valid_feed(spark, source_dir), as_of)
-    rows = report.select(F.lit("feed").alias("kind"), day_period().alias("period"),
-                         F.lit(None).cast("string").alias("metric"), F.col("report_text").alias("text"))
-    tables.write_outbox(rows, outbox)
-    return report
-
-
-def publish_app_report(spark: SparkSession, source_dir: str, outbox: str) -> DataFrame:
-    report = reports.run_app_report_text(spark, source_dir)
-    rows = report.select(F.lit("app").alias("kind"), day_period().alias("period"),
-                         F.lit(None).cast("string").alias("metric"), F.col("report_text").alias("text"))
-    tables.write_outbox(rows, outbox)
-    return report
-
-
-def morning_run(spark: SparkSession, source_dir: str, outbox: str) -> None:
-    """The feed report, the app report and the alert check of one morning."""
+    Reports are stored under ``<root>/reports`` and every text goes to ``<root>/outbox``.
+    """
     run = settings(spark)
-    publish_feed_report(spark, source_dir, outbox, run.report_as_of)
-    publish_app_report(spark, source_dir, outbox)
+    outbox = f"{root}/outbox"
+    reports.publish_feed_report(spark, source_dir, f"{root}/reports/feed", outbox, run.report_as_of)
+    reports.publish_app_report(spark, source_dir, f"{root}/reports/app", outbox, run.report_day)
     alerts.publish_alerts(spark, source_dir, outbox, run.alert_as_of)
 
 
 def run_report_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
     """The outbox after the morning jobs ran twice; the second run must not add rows."""
-    outbox = fresh_dir(spark, "report_outbox") + "/outbox"
-    morning_run(spark, source_dir, outbox)
-    morning_run(spark, source_dir, outbox)
-    return tables.read_outbox(spark, outbox)
+    root = fresh_dir(spark, "report_outbox")
+    morning_run(spark, source_dir, root)
+    morning_run(spark, source_dir, root)
+    return tables.read_outbox(spark, f"{root}/outbox")
 
 
 # Check SQL (DuckDB dialect) of the outbox after the morning run, for tests.

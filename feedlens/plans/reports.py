@@ -11,13 +11,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions import event_date
+from feedlens.functions import day_start_ts, event_date
 from feedlens.operators import compare, daily, text
 from feedlens.operators.filters import filter_day_set, filter_days, filter_trailing_days
 from feedlens.plans import daily as _daily_sql
 from feedlens.plans.common import REPORT_DAY_SQL as _D
 from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import feed_history, message_history, settings, valid_feed, valid_messages
+from feedlens.session import fresh_dir
+from feedlens.sources import tables
 
 DAU_METRICS = ["dau", "dau_ios", "dau_android"]
 NEW_USER_METRICS = ["new_users", "new_users_ads", "new_users_organic"]
@@ -89,8 +91,28 @@ def feed_daily_report(feed: DataFrame, as_of) -> DataFrame:
     return text.feed_report_text(day.select("event_date", "feed_users", "views", "likes", "ctr"))
 
 
+def publish_report(spark: SparkSession, report: DataFrame, kind: str, table: str, outbox: str) -> DataFrame:
+    """Write a report's rows to ``table`` (replacing it) and its text to the outbox.
+
+    The outbox row of each report date is ``(kind, midnight of the date, NULL, text)``;
+    rerunning rewrites the same outbox partition. Returns the written report.
+    """
+    report.write.mode("overwrite").parquet(table)
+    written = spark.read.parquet(table)
+    rows = written.select(F.lit(kind).alias("kind"), day_start_ts("event_date").alias("period"),
+                          F.lit(None).cast("string").alias("metric"), F.col("report_text").alias("text"))
+    tables.write_outbox(rows, outbox)
+    return written
+
+
+def publish_feed_report(spark: SparkSession, source_dir: str, table: str, outbox: str, as_of) -> DataFrame:
+    """The daily feed report for ``as_of``, stored and published."""
+    return publish_report(spark, feed_daily_report(valid_feed(spark, source_dir), as_of), "feed", table, outbox)
+
+
 def run_feed_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed_daily_report(valid_feed(spark, source_dir), settings(spark).report_as_of)
+    out = fresh_dir(spark, "feed_daily_report")
+    return publish_feed_report(spark, source_dir, f"{out}/report", f"{out}/outbox", settings(spark).report_as_of)
 
 
 def run_feed_report_text(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,12 +166,22 @@ def run_app_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return app_report(spark, source_dir, settings(spark).report_day, how="inner")
 
 
-def run_app_report_text(spark: SparkSession, source_dir: str) -> DataFrame:
-    day = latest_feed_day(spark, source_dir, settings(spark).report_day)
+def app_report_text(spark: SparkSession, source_dir: str, last: date) -> DataFrame:
+    """The app report text for the latest feed day up to ``last``."""
+    day = latest_feed_day(spark, source_dir, last)
     if day is None:
         return spark.createDataFrame([], "event_date date, report_text string")
-    report = app_report(spark, source_dir, day, days=1)
-    return text.app_report_text(report)
+    return text.app_report_text(app_report(spark, source_dir, day, days=1))
+
+
+def publish_app_report(spark: SparkSession, source_dir: str, table: str, outbox: str, last: date) -> DataFrame:
+    """The app report text, stored and published."""
+    return publish_report(spark, app_report_text(spark, source_dir, last), "app", table, outbox)
+
+
+def run_app_report_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "app_report_text")
+    return publish_app_report(spark, source_dir, f"{out}/report", f"{out}/outbox", settings(spark).report_day)
 
 
 def run_app_trend_series(spark: SparkSession, source_dir: str) -> DataFrame:
