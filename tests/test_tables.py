@@ -174,3 +174,16 @@ def test_slices_load_into_a_database_replaces_their_days(spark, store, tmp_path)
     write_slices_jdbc(spark, day, url, "SLICES", opts)
     loaded = read_sql_source(spark, url, "SELECT * FROM SLICES", options=opts)
     assert loaded.count() == day.count() + before.count()
+
+
+def test_reports_publish_one_outbox_row_each_on_rerun(spark, store, tmp_path):
+    from feedlens.plans import reports
+    outbox = str(tmp_path / "outbox")
+    for _ in range(2):
+        reports.publish_feed_report(spark, store, str(tmp_path / "feed"), outbox, AS_OF)
+        reports.publish_app_report(spark, store, str(tmp_path / "app"), outbox, date(2024, 3, 10))
+    rows = tables.read_outbox(spark, outbox).collect()
+    assert sorted(r.kind for r in rows) == ["app", "feed"]
+    assert all(r.period == datetime(2024, 3, 10) and r.metric is None for r in rows)
+    feed_text = [r.text for r in rows if r.kind == "feed"][0]
+    assert feed_text == "Feed report for 2024-03-10: active users 3, views 4, likes 1, CTR 25.00%"
