@@ -99,17 +99,7 @@ def run_daily_slice_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def existing_days(spark: SparkSession, table: str) -> set[date]:
     """Days that already have a partition in a slice table (read from the file listing)."""
-    if not tables.path_exists(spark, table):
-        return set()
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    days = set()
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("event_date="):
-            days.add(date.fromisoformat(name.split("=", 1)[1]))
-    return days
+    return {date.fromisoformat(v) for v in tables.partition_values(spark, table, "event_date")}
 
 
 def backfill_slices(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str,
