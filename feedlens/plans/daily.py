@@ -9,7 +9,9 @@ from feedlens.plans.common import REPORT_DAY_SQL as _D
 from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import VALID_MESSAGES_SQL as _M
 from feedlens.plans.common import feed_history, message_history
-from feedlens.sources.logs import read_feed, read_messages
+from feedlens.operators.filters import filter_days
+from feedlens.sources import tables
+from feedlens.sources.logs import read_feed, read_messages, valid_rows
 
 
 def run_scan_feed_actions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,6 +61,25 @@ def run_daily_new_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.daily_new_users(run_first_seen(spark, source_dir))
 
 
+def run_daily_app_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed, active-user and messenger metrics per day in one table, from one pass over each log."""
+    return daily.daily_app_metrics(feed_history(spark, source_dir), message_history(spark, source_dir))
+
+
+def publish_daily_app_metrics(spark: SparkSession, source_dir: str, table: str, first, last) -> DataFrame:
+    """Write the combined daily metrics of ``first..last`` as day partitions of ``table``.
+
+    Each day's row depends only on that day's rows, so a daily run computes one day and
+    replaces one partition, and the change reports can read this table instead of
+    re-scanning weeks of logs. Returns the table.
+    """
+    feed = filter_days(valid_rows(read_feed(spark, source_dir)), first, last)
+    messages = filter_days(valid_rows(read_messages(spark, source_dir)), first, last)
+    rows = daily.daily_app_metrics(feed, messages).repartition("event_date")
+    tables.overwrite_partitions(rows, table, ["event_date"])
+    return spark.read.parquet(table)
+
+
 def run_daily_event_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.daily_event_totals(feed_history(spark, source_dir), message_history(spark, source_dir))
 
@@ -133,3 +154,10 @@ WITH fd AS (SELECT d, CAST(COUNT_IF(action IN ('view', 'like')) AS BIGINT) AS ev
      md AS (SELECT d, COUNT(*) AS messages FROM ({_M}) WHERE d <= {_D} GROUP BY d)
 SELECT fd.d AS event_date, events_feed, messages, events_feed + messages AS events_app
 FROM fd JOIN md ON fd.d = md.d"""
+
+DAILY_APP_METRICS_SQL = f"""
+SELECT a.event_date, f.feed_users, f.views, f.likes, f.events_feed, f.ctr, f.lpu, f.posts,
+       a.dau, a.dau_ios, a.dau_android, m.senders, m.messages, m.mpu
+FROM ({DAILY_ACTIVE_USERS_SQL}) a
+LEFT JOIN ({DAILY_FEED_METRICS_SQL}) f ON f.event_date = a.event_date
+LEFT JOIN ({DAILY_MESSAGE_METRICS_SQL}) m ON m.event_date = a.event_date"""

@@ -18,6 +18,7 @@ CASES = {
     "first_seen": (daily.run_first_seen, daily.FIRST_SEEN_SQL),
     "daily_new_users": (daily.run_daily_new_users, daily.DAILY_NEW_USERS_SQL),
     "daily_event_totals": (daily.run_daily_event_totals, daily.DAILY_EVENT_TOTALS_SQL),
+    "daily_app_metrics": (daily.run_daily_app_metrics, daily.DAILY_APP_METRICS_SQL),
     "user_feed_activity": (slices.run_user_feed_activity, slices.USER_FEED_ACTIVITY_SQL),
     "contact_edges": (slices.run_contact_edges, slices.CONTACT_EDGES_SQL),
     "message_counts": (slices.run_message_counts, slices.MESSAGE_COUNTS_SQL),

@@ -187,3 +187,19 @@ def test_reports_publish_one_outbox_row_each_on_rerun(spark, store, tmp_path):
     assert all(r.period == datetime(2024, 3, 10) and r.metric is None for r in rows)
     feed_text = [r.text for r in rows if r.kind == "feed"][0]
     assert feed_text == "Feed report for 2024-03-10: active users 3, views 4, likes 1, CTR 25.00%"
+
+
+def test_daily_table_maintained_day_by_day_equals_full_run(spark, store, tmp_path):
+    from feedlens.operators import daily as daily_ops
+    from feedlens.plans import daily
+    table = str(tmp_path / "daily")
+    for d in (date(2024, 3, 9), date(2024, 3, 10), date(2024, 3, 10)):
+        daily.publish_daily_app_metrics(spark, store, table, d, d)
+    daily.publish_daily_app_metrics(spark, store, table, date(2024, 2, 1), date(2024, 3, 8))
+    got = sorted(tuple(r) for r in spark.read.parquet(table).select(
+        "event_date", "feed_users", "dau", "messages").collect())
+    feed = read_feed(spark, store).where(F.col("time") < datetime(2024, 3, 11, tzinfo=timezone.utc))
+    msgs = conform(spark.read.parquet(f"{store}/message_actions.parquet"), schemas.MESSAGE_ACTIONS)
+    full = sorted(tuple(r) for r in daily_ops.daily_app_metrics(feed, msgs).select(
+        "event_date", "feed_users", "dau", "messages").collect())
+    assert got == full
