@@ -203,3 +203,25 @@ def test_daily_table_maintained_day_by_day_equals_full_run(spark, store, tmp_pat
     full = sorted(tuple(r) for r in daily_ops.daily_app_metrics(feed, msgs).select(
         "event_date", "feed_users", "dau", "messages").collect())
     assert got == full
+
+
+def test_daily_slice_job_quarantines_rows_with_nulls(spark, store, tmp_path):
+    bad = feed_frame(spark, [(7, None, "view", "2024-03-10 05:00:00", 1, 25, "iOS", "ads")])
+    bad.write.mode("append").parquet(f"{store}/feed_actions.parquet")
+    table, quarantine = str(tmp_path / "slices"), str(tmp_path / "quarantine")
+    got = slices.publish_daily_slices(spark, store, table, quarantine, AS_OF)
+    assert got.where(F.col("dimension") == "gender").agg(F.sum("views")).first()[0] == 4
+    rows = spark.read.parquet(quarantine).collect()
+    assert [(r.log, r.reason, r.event_date) for r in rows] == [("feed", "null_column", date(2024, 3, 10))]
+
+
+def test_command_line_lists_and_runs_jobs(spark, store, capsys, tmp_path):
+    from feedlens.__main__ import jobs, main
+    assert {"daily_slice_report", "feed_daily_report", "anomaly_alerts"} <= set(jobs())
+    assert main(["--list"]) == 0
+    out = str(tmp_path / "result")
+    try:
+        assert main(["daily_feed_metrics", store, "--report-as-of", "2024-03-11 11:00", "--output", out]) == 0
+    finally:
+        spark.conf.unset("feedlens.reportAsOf")
+    assert spark.read.parquet(out).count() == 4
