@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedlens.functions import day_start_ts, event_date
 from feedlens.operators import compare, daily, text
 from feedlens.operators.filters import filter_day_set, filter_days, filter_trailing_days
+from feedlens.operators.order import sort_rows
 from feedlens.plans import daily as _daily_sql
 from feedlens.plans.common import REPORT_DAY_SQL as _D
 from feedlens.plans.common import VALID_FEED_SQL as _F
@@ -70,19 +71,19 @@ def new_user_changes(spark: SparkSession, source_dir: str, last: date, days: int
 
 
 def run_dau_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dau_changes(spark, source_dir, settings(spark).report_day)
+    return sort_rows(dau_changes(spark, source_dir, settings(spark).report_day), ["event_date"])
 
 
 def run_feed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed_changes(spark, source_dir, settings(spark).report_day)
+    return sort_rows(feed_changes(spark, source_dir, settings(spark).report_day), ["event_date"])
 
 
 def run_message_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return message_changes(spark, source_dir, settings(spark).report_day)
+    return sort_rows(message_changes(spark, source_dir, settings(spark).report_day), ["event_date"])
 
 
 def run_new_user_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_user_changes(spark, source_dir, settings(spark).report_day)
+    return sort_rows(new_user_changes(spark, source_dir, settings(spark).report_day), ["event_date"])
 
 
 def feed_daily_report(feed: DataFrame, as_of) -> DataFrame:
@@ -129,7 +130,7 @@ def trend_series(report: DataFrame, metrics: list[str]) -> DataFrame:
 def run_feed_weekly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     run = settings(spark)
     week = daily.daily_feed_metrics(filter_trailing_days(valid_feed(spark, source_dir), run.report_as_of, 7))
-    return trend_series(week, ["feed_users", "views", "likes", "ctr"])
+    return sort_rows(trend_series(week, ["feed_users", "views", "likes", "ctr"]), ["event_date", "metric"])
 
 
 def latest_feed_day(spark: SparkSession, source_dir: str, last: date) -> date | None:
@@ -163,7 +164,7 @@ def app_report(spark: SparkSession, source_dir: str, day: date, days: int = REPO
 
 def run_app_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The app report table for the 31 days ending on the report day, dates present in all four tables."""
-    return app_report(spark, source_dir, settings(spark).report_day, how="inner")
+    return sort_rows(app_report(spark, source_dir, settings(spark).report_day, how="inner"), ["event_date"])
 
 
 def app_report_text(spark: SparkSession, source_dir: str, last: date) -> DataFrame:
@@ -200,7 +201,7 @@ def run_app_trend_series(spark: SparkSession, source_dir: str) -> DataFrame:
               .join(new_users_until(spark, source_dir, day).where(F.col("event_date").isin(week)),
                     "event_date", "inner")
               .withColumn("events_app", F.col("events_feed") + F.col("messages")))
-    return trend_series(joined, text.APP_METRICS + ["events_app"])
+    return sort_rows(trend_series(joined, text.APP_METRICS + ["events_app"]), ["event_date", "metric"])
 
 
 # Check SQL (DuckDB dialect) of the report jobs, for tests. Changes are written as left
