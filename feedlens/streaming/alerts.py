@@ -3,9 +3,9 @@
 Per micro-batch of one log: the closed buckets' metrics are melted into the registered
 series and appended to a history table under the batch id. The new rows are judged with
 causal bands (no later row counts), using only the rows before them that the bands need
-(``2n - 1`` per series), kept as a small tail table per batch. Flagged rows go to the alert table and the
-outbox. Every write is keyed by batch id or by outbox period, so a replayed batch adds
-nothing, and the checkpoint resumes the stream after a stop.
+(``2n - 1`` per series), kept as a small tail table per batch. Flagged rows go to the alert
+table and the outbox. Every write is keyed by batch id or by outbox period, so a replayed
+batch adds nothing, and the checkpoint resumes the stream after a stop.
 """
 
 from __future__ import annotations
