@@ -18,7 +18,7 @@ from feedlens.operators.order import sort_rows
 from feedlens.plans import daily as _daily_sql
 from feedlens.plans.common import REPORT_DAY_SQL as _D
 from feedlens.plans.common import VALID_FEED_SQL as _F
-from feedlens.plans.common import feed_history, message_history, settings, valid_feed, valid_messages
+from feedlens.plans.common import feed_history, settings, valid_feed, valid_messages
 from feedlens.session import fresh_dir
 from feedlens.sources import tables
 

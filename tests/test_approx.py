@@ -1,6 +1,5 @@
 """Sketch estimates stay within their stated error and do not depend on partitioning."""
 
-from pyspark.sql import functions as F
 
 from feedlens.operators import daily, intraday
 from feedlens.plans.common import feed_history, message_history, valid_feed
