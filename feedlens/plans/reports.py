@@ -134,9 +134,18 @@ def run_feed_weekly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_feed_day(spark: SparkSession, source_dir: str, last: date) -> date | None:
-    """The latest date up to ``last`` with valid feed rows (one scalar read of the time column)."""
-    feed = filter_days(valid_feed(spark, source_dir), None, last)
-    return feed.select(F.max(event_date("time"))).first()[0]
+    """The latest date up to ``last`` with valid feed rows.
+
+    Looks at ``last`` alone first, then the month before it, and only then at all history,
+    so the usual case reads one day of the log (a pushed time range) for this scalar.
+    """
+    feed = valid_feed(spark, source_dir)
+    for days in (1, 31, None):
+        first = None if days is None else last - timedelta(days=days - 1)
+        found = filter_days(feed, first, last).select(F.max(event_date("time"))).first()[0]
+        if found is not None:
+            return found
+    return None
 
 
 def app_report(spark: SparkSession, source_dir: str, day: date, days: int = REPORT_DAYS,

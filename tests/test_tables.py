@@ -225,3 +225,11 @@ def test_command_line_lists_and_runs_jobs(spark, store, capsys, tmp_path):
     finally:
         spark.conf.unset("feedlens.reportAsOf")
     assert spark.read.parquet(out).count() == 4
+
+
+def test_latest_feed_day_looks_back_as_far_as_needed(spark, store):
+    from feedlens.plans.reports import latest_feed_day
+    assert latest_feed_day(spark, store, date(2024, 3, 10)) == date(2024, 3, 10)
+    assert latest_feed_day(spark, store, date(2024, 3, 8)) == date(2024, 3, 3)
+    assert latest_feed_day(spark, store, date(2024, 5, 1)) == date(2024, 3, 11)
+    assert latest_feed_day(spark, store, date(2024, 1, 1)) is None
