@@ -144,7 +144,7 @@ def incremental_first_seen(spark: SparkSession, root: str, stored: DataFrame, fe
         todo = todo[:stop_after]
     if chunk_days is None:
         chunk_days = DEFAULT_CHUNK_DAYS if source_bytes is None else days_per_job(source_bytes, len(days))
-    pairs = spark.read.parquet(staged)
+    pairs = spark.read.schema("user_id bigint, source string, event_date date").parquet(staged)
     for i in range(0, len(todo), chunk_days):
         run = todo[i:i + chunk_days]
         changes = spark.read.schema(CHANGE_SCHEMA + ", event_date date").parquet(changes_root) \

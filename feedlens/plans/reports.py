@@ -99,7 +99,7 @@ def publish_report(spark: SparkSession, report: DataFrame, kind: str, table: str
     rerunning rewrites the same outbox partition. Returns the written report.
     """
     report.write.mode("overwrite").parquet(table)
-    written = spark.read.parquet(table)
+    written = spark.read.schema(report.schema).parquet(table)
     rows = written.select(F.lit(kind).alias("kind"), day_start_ts("event_date").alias("period"),
                           F.lit(None).cast("string").alias("metric"), F.col("report_text").alias("text"))
     tables.write_outbox(rows, outbox)
