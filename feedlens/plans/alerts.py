@@ -25,22 +25,27 @@ from feedlens.sources.logs import read_registry
 
 
 def run_feed_metrics_15m(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fifteen-minute feed metrics over the whole log."""
     return intraday.feed_metrics_15m(valid_feed(spark, source_dir))
 
 
 def run_message_metrics_15m(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fifteen-minute messenger metrics over the whole log."""
     return intraday.message_metrics_15m(valid_messages(spark, source_dir))
 
 
 def run_feed_metrics_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly feed metrics over the whole log."""
     return intraday.feed_metrics_15m(valid_feed(spark, source_dir), minutes=60)
 
 
 def run_approx_feed_users_15m(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fifteen-minute buckets with sketch-estimated users and exact views and likes."""
     return intraday.approx_feed_users_15m(valid_feed(spark, source_dir))
 
 
 def run_log_time_extent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last event time and valid row count of each log."""
     return (intraday.series_extent(valid_feed(spark, source_dir), "feed")
             .unionByName(intraday.series_extent(valid_messages(spark, source_dir), "mssg")))
 
@@ -56,22 +61,26 @@ def alert_series(spark: SparkSession, source_dir: str, as_of: datetime, days: in
 
 
 def run_metric_series_15m(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The registered metrics of the alert run in long form."""
     series = alert_series(spark, source_dir, settings(spark).alert_as_of)
     return series.select("metric", "log", "display_name", "bucket", "value")
 
 
 def run_rolling_iqr_fences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rolling quartiles and raw fences of each registered metric."""
     series = alert_series(spark, source_dir, settings(spark).alert_as_of)
     fenced = anomaly.iqr_fences(anomaly.rolling_quartiles(series.select("metric", "bucket", "value")))
     return fenced.select("metric", "bucket", "value", "q25", "q75", "iqr", "raw_lower", "raw_upper")
 
 
 def run_bucket_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of each registered metric from its previous bucket."""
     series = alert_series(spark, source_dir, settings(spark).alert_as_of)
     return anomaly.bucket_deviation(series.select("metric", "bucket", "value"))
 
 
 def run_latest_bucket_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest bucket of each registered metric and the one before it."""
     series = alert_series(spark, source_dir, settings(spark).alert_as_of)
     return anomaly.latest_bucket_values(series.select("metric", "bucket", "value"))
 
@@ -83,14 +92,17 @@ def anomaly_bands(spark: SparkSession, source_dir: str, as_of: datetime, days: i
 
 
 def run_anomaly_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values, centred bands and verdicts of the alert run's buckets."""
     return anomaly_bands(spark, source_dir, settings(spark).alert_as_of)
 
 
 def run_anomaly_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Causal verdicts for the last seven days of buckets."""
     return anomaly_bands(spark, source_dir, settings(spark).alert_as_of, days=7, causal=True)
 
 
 def run_segment_anomaly_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bands and verdicts computed per os value."""
     return anomaly_bands(spark, source_dir, settings(spark).alert_as_of, by=["os"])
 
 
@@ -127,6 +139,7 @@ def publish_alerts(spark: SparkSession, source_dir: str, outbox: str, as_of: dat
 
 
 def run_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alert run's flagged metrics with text, stored and published to an outbox."""
     out = fresh_dir(spark, "anomaly_alerts")
     return publish_alerts(spark, source_dir, f"{out}/outbox", settings(spark).alert_as_of, f"{out}/alerts")
 

@@ -25,39 +25,48 @@ def run_scan_message_actions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_daily_feed_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily feed users, views, likes, events, CTR, likes per user and posts up to the report day."""
     return daily.daily_feed_metrics(feed_history(spark, source_dir))
 
 
 def run_daily_feed_metrics_by_os(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily feed metrics per os value as given."""
     return daily.daily_feed_metrics(feed_history(spark, source_dir), by=["os"])
 
 
 def run_daily_message_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily senders, messages and messages per sender up to the report day."""
     return daily.daily_message_metrics(message_history(spark, source_dir))
 
 
 def run_daily_message_metrics_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily messenger metrics per acquisition source."""
     return daily.daily_message_metrics(message_history(spark, source_dir), by=["source"])
 
 
 def run_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily active users over both logs, in total and on iOS and Android."""
     return daily.daily_active_users(feed_history(spark, source_dir), message_history(spark, source_dir))
 
 
 def run_daily_active_users_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily active users per gender, in total and on iOS and Android."""
     return daily.daily_active_users(feed_history(spark, source_dir), message_history(spark, source_dir),
                                     by=["gender"])
 
 
 def run_approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch estimates of the daily active users, for cheap backfills."""
     return daily.approx_daily_active_users(feed_history(spark, source_dir), message_history(spark, source_dir))
 
 
 def run_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First active date of every (user, source) pair in the logs."""
     return daily.first_seen(feed_history(spark, source_dir), message_history(spark, source_dir))
 
 
 def run_daily_new_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily new users, in total and by source, from first-seen dates in the logs."""
     return daily.daily_new_users(run_first_seen(spark, source_dir))
 
 
@@ -81,6 +90,7 @@ def publish_daily_app_metrics(spark: SparkSession, source_dir: str, table: str,
 
 
 def run_daily_event_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily feed events, messages and their sum on days with both."""
     return daily.daily_event_totals(feed_history(spark, source_dir), message_history(spark, source_dir))
 
 

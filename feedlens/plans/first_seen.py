@@ -81,12 +81,14 @@ def _seed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_first_seen_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored first-seen table merged with the logs, as a new store version."""
     feed, messages = _history(spark, source_dir)
     root = fresh_dir(spark, "first_seen_merge") + "/first_seen"
     return upsert_first_seen(spark, root, feed, messages, seed=_seed(spark, source_dir))
 
 
 def run_new_users_from_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily new users counted from the merged first-seen store."""
     return daily.daily_new_users(run_first_seen_merge(spark, source_dir))
 
 
@@ -177,6 +179,7 @@ def final_state(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
 
 
 def run_first_seen_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first-seen store loaded day by day, with per-day inserted and lowered pairs."""
     feed, messages = _history(spark, source_dir)
     root = fresh_dir(spark, "first_seen_incremental")
     size = tables.path_bytes(spark, table_path(source_dir, "feed_actions"), table_path(source_dir, "message_actions"))

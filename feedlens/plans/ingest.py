@@ -44,12 +44,14 @@ def read_ingested(spark: SparkSession, root: str, log: str) -> DataFrame:
 
 
 def run_ingest_feed_actions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed log split into clean and quarantined rows, written to fresh tables."""
     root = fresh_dir(spark, "ingest_feed_actions") + "/feed_actions"
     ingest(read_feed(spark, source_dir), root, settings(spark))
     return read_ingested(spark, root, "feed")
 
 
 def run_ingest_message_actions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The message log split into clean and quarantined rows, written to fresh tables."""
     root = fresh_dir(spark, "ingest_message_actions") + "/message_actions"
     ingest(read_messages(spark, source_dir), root, settings(spark))
     return read_ingested(spark, root, "mssg")
@@ -66,6 +68,7 @@ def quarantine_summary(feed: DataFrame, messages: DataFrame, run: RunSettings) -
 
 
 def run_quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined rows per log, reason and day."""
     return quarantine_summary(read_feed(spark, source_dir), read_messages(spark, source_dir), settings(spark))
 
 

@@ -71,18 +71,22 @@ def new_user_changes(spark: SparkSession, source_dir: str, last: date, days: int
 
 
 def run_dau_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """31 days of active users with their 1, 7 and 30 day changes."""
     return sort_rows(dau_changes(spark, source_dir, settings(spark).report_day), ["event_date"])
 
 
 def run_feed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """31 days of the seven feed metrics with their changes."""
     return sort_rows(feed_changes(spark, source_dir, settings(spark).report_day), ["event_date"])
 
 
 def run_message_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """31 days of the messenger metrics with their changes."""
     return sort_rows(message_changes(spark, source_dir, settings(spark).report_day), ["event_date"])
 
 
 def run_new_user_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """31 days of new users with their changes."""
     return sort_rows(new_user_changes(spark, source_dir, settings(spark).report_day), ["event_date"])
 
 
@@ -112,11 +116,13 @@ def publish_feed_report(spark: SparkSession, source_dir: str, table: str, outbox
 
 
 def run_feed_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report day's feed report with text, stored and published to an outbox."""
     out = fresh_dir(spark, "feed_daily_report")
     return publish_feed_report(spark, source_dir, f"{out}/report", f"{out}/outbox", settings(spark).report_as_of)
 
 
 def run_feed_report_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed report text of every day up to the report day."""
     day = daily.daily_feed_metrics(feed_history(spark, source_dir))
     return text.feed_report_text(day.select("event_date", "feed_users", "views", "likes", "ctr"))
 
@@ -128,6 +134,7 @@ def trend_series(report: DataFrame, metrics: list[str]) -> DataFrame:
 
 
 def run_feed_weekly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed report's seven-day trend in long form."""
     run = settings(spark)
     week = daily.daily_feed_metrics(filter_trailing_days(valid_feed(spark, source_dir), run.report_as_of, 7))
     return sort_rows(trend_series(week, ["feed_users", "views", "likes", "ctr"]), ["event_date", "metric"])
@@ -190,6 +197,7 @@ def publish_app_report(spark: SparkSession, source_dir: str, table: str, outbox:
 
 
 def run_app_report_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The app report text of the latest feed day, stored and published to an outbox."""
     out = fresh_dir(spark, "app_report_text")
     return publish_app_report(spark, source_dir, f"{out}/report", f"{out}/outbox", settings(spark).report_day)
 

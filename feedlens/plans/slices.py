@@ -22,44 +22,54 @@ from feedlens.sources.logs import read_feed, read_messages, read_slice_archive,
 
 
 def run_user_feed_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views and likes per user profile and day."""
     return activity.user_feed_activity(valid_feed(spark, source_dir))
 
 
 def run_contact_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sender-to-receiver edges with their message counts."""
     return activity.contact_edges(valid_messages(spark, source_dir))
 
 
 def run_message_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages received and sent per user and day."""
     return activity.message_counts(valid_messages(spark, source_dir))
 
 
 def run_contact_degrees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct contacts in and out per user and day."""
     return activity.contact_degrees(valid_messages(spark, source_dir))
 
 
 def run_user_message_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sender profiles of each day with the user's four message measures."""
     return activity.user_message_activity(valid_messages(spark, source_dir))
 
 
 def run_merged_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed and sender profiles merged, six measures, zero where a log has nothing."""
     return activity.merged_user_activity(valid_feed(spark, source_dir), valid_messages(spark, source_dir))
 
 
 def run_multi_profile_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users with more than one (gender, age, os) profile on a day."""
     return activity.multi_profile_users(valid_feed(spark, source_dir), valid_messages(spark, source_dir))
 
 
 def run_dropped_receiver_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages per day to receivers who sent nothing that day."""
     return activity.dropped_receiver_messages(valid_messages(spark, source_dir))
 
 
 def run_slices_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The slice measures by acquisition source for every day."""
     merged = activity.merged_user_activity(valid_feed(spark, source_dir), valid_messages(spark, source_dir),
                                            profile=["source"])
     return slices.dimension_slices(merged, dims=["source"])
 
 
 def run_slice_archive_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Slice keys the archived table holds more than once, and whether the copies differ."""
     return slices.slice_archive_repeats(read_slice_archive(spark, source_dir))
 
 
@@ -92,6 +102,7 @@ def publish_daily_slices(spark: SparkSession, source_dir: str, table: str, quara
 
 
 def run_daily_slice_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The slice table partition of the report day, written to a fresh table."""
     out = fresh_dir(spark, "daily_slice_report")
     return publish_daily_slices(spark, source_dir, f"{out}/slices", f"{out}/quarantine",
                                 settings(spark).report_as_of)
@@ -140,6 +151,7 @@ def _log_bytes(spark: SparkSession, source_dir: str) -> int:
 
 
 def run_slice_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The slice table for every day of the log span, written in byte-sized jobs."""
     run = settings(spark)
     table = fresh_dir(spark, "slice_backfill") + "/slices"
     first, last = run.log_start.date(), run.report_day
@@ -169,6 +181,7 @@ def load_slice_days(spark: SparkSession, source_dir: str, table: str, first: dat
 
 
 def run_slice_table_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The archived slice table after the log span's days are loaded into it."""
     run = settings(spark)
     table = fresh_dir(spark, "slice_table_load") + "/slices"
     return load_slice_days(spark, source_dir, table, run.log_start.date(), run.report_day)

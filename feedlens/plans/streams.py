@@ -31,10 +31,12 @@ def _metrics(spark: SparkSession, source_dir: str, log: str, name: str, table_na
 
 
 def run_stream_feed_metrics_15m(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fifteen-minute feed metrics from a stream over the log, each closed bucket once."""
     return _metrics(spark, source_dir, "feed", "stream_feed_metrics_15m", "feed_actions")
 
 
 def run_stream_message_metrics_15m(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fifteen-minute messenger metrics from a stream over the log, each closed bucket once."""
     return _metrics(spark, source_dir, "mssg", "stream_message_metrics_15m", "message_actions")
 
 
@@ -47,14 +49,17 @@ def _ingest(spark: SparkSession, source_dir: str, log: str, name: str, table_nam
 
 
 def run_stream_ingest_feed_actions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed log ingested by a stream into clean and quarantined rows."""
     return _ingest(spark, source_dir, "feed", "stream_ingest_feed_actions", "feed_actions")
 
 
 def run_stream_ingest_message_actions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The message log ingested by a stream into clean and quarantined rows."""
     return _ingest(spark, source_dir, "mssg", "stream_ingest_message_actions", "message_actions")
 
 
 def run_stream_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts from streams over both logs, every closed bucket judged once."""
     root = fresh_dir(spark, "stream_anomaly_alerts")
     registry = read_registry(spark, source_dir)
     run = settings(spark)
