@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from feedlens.llm import host_rules, packing, quality, secrets
+from feedlens.llm import host_rules, near_duplicates, packing, quality, secrets
 from feedlens.session import fresh_dir
 
 
@@ -70,3 +70,8 @@ def packed_sequences(spark: SparkSession, store_dir: str) -> DataFrame:
     documents = read_table(spark, store_dir, "documents").select("doc_id", "text")
     packed = packing.pack_documents(documents, tokenizer_file())
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def near_duplicates_of_documents(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths or more of their five-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, store_dir, "documents"))
