@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from feedlens.llm import host_rules, near_duplicates, packing, quality, secrets
+from feedlens.llm import host_rules, mixing, near_duplicates, neighbours, packing, quality, secrets
 from feedlens.session import fresh_dir
 
 
@@ -75,3 +75,23 @@ def packed_sequences(spark: SparkSession, store_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, store_dir: str) -> DataFrame:
     """Groups of documents that share four fifths or more of their five-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, store_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth embedding."""
+    embeddings = read_table(spark, store_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0)
+
+
+#: Share of tokens each language gets in the training mix.
+LANGUAGE_TARGETS = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
+
+
+def mixing_rates(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How often each document enters a training mix with fixed token shares of four languages."""
+    documents = read_table(spark, store_dir, "documents").select("doc_id", "text", "lang")
+    labelled = documents.select("doc_id", "text", F.col("lang").alias("domain"))
+    model = mixing.train_domain_model(labelled, list(LANGUAGE_TARGETS))
+    members = stored(spark, mixing.domain_memberships(documents.select("doc_id", "text"), model).drop("text"), "memberships")
+    plan = mixing.fit_rates(members, LANGUAGE_TARGETS)
+    return mixing.apply_rates(members, plan).select("doc_id", "n_tokens", "membership", "rate", "copies")
