@@ -133,7 +133,7 @@ def fit_rates(members: DataFrame, targets: dict[str, float], total_tokens: float
     there = available > 0
     if not there.any():
         return plan
-    total = total_tokens or (available[there] / share[there]).max()
+    total = total_tokens or (available[there] / share[there]).max() * (1 + 2 * tolerance)
     for _ in range(max_steps):
         miss = np.where(there, (totals() - share * total) / np.where(there, available, 1), 0.0)
         if np.abs(miss).max() < tolerance:
