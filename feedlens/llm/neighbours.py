@@ -139,7 +139,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
             codes = _hash_rows(unit_rows(matrix, norm, padded), tables, axes, probes)
             codes = codes * tables + np.arange(tables)[None, :, None]
             return pa.array(list(codes.reshape(len(codes), -1)), pa.list_(pa.int64()))
-        return rows.select("key", "vector", F.explode(F.arrow_udf(buckets, "array<long>")("vector")).alias("bucket"))
+        return rows.select("key", "vector", F.explode_outer(F.arrow_udf(buckets, "array<long>")("vector")).alias("bucket"))
 
     stored, asked = hashed(distinct, norm if uneven else None, 1), hashed(again().filter("asks"), None, probes)
     blocks = lambda rows, name: rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))

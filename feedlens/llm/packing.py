@@ -131,5 +131,5 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, sequence_tokens: i
     tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cut = tokenize_pieces(documents, tokenizer_file, sequence_tokens=sequence_tokens)
     others = [c for c in cut.columns if c != "pieces" and c not in ("piece", "start", "length", "ids_crc32")]
-    pieces = cut.select(*others, F.inline("pieces"))
+    pieces = cut.select(*others, F.inline_outer("pieces"))
     return pack_pieces(pieces.repartition(tasks), sequence_tokens, open_bins)
