@@ -27,6 +27,8 @@ FREQUENT = 16
 FREQUENT_KEPT = 1 << 20
 #: Shingles are ordered by hash, so prefixes hold hashes from the lowest fifth; those beyond this share need no counts.
 COUNTED_SHARE = 0.35
+#: Rare shingles that two prefixes must have in common; prefixes are longer by as much. Chance meetings share fewer.
+SHARED_RARE = 3
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -61,11 +63,18 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def describe_sets(texts: pa.Array) -> pa.Array:
-    """Size and key of each text's shingle set; the key of an empty set is null."""
-    sets = list(shingle_sets(texts))
-    return pa.StructArray.from_arrays(
-        [pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())],
-        ["n_shingles", "set_key"])
+    """Size, key and sketch of each text's shingle set; the key of an empty set is null.
+
+    The sketch holds the upper 32 bits of the hashes in the lower half of their range.
+    """
+    sizes, keys, sketches = [], [], []
+    for shingles in shingle_sets(texts):
+        sizes.append(len(shingles))
+        keys.append(set_key(shingles) if len(shingles) else None)
+        half = shingles[:np.searchsorted(shingles, np.uint64(1 << 63))]
+        sketches.append((half >> np.uint64(32)).astype("<u4").tobytes())
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary())],
+                                      ["n_shingles", "set_key", "sketch"])
 
 
 def frequent_shingles(documents: DataFrame, tasks: int, at_least: int = FREQUENT, keep: int = FREQUENT_KEPT) -> np.ndarray:
@@ -114,7 +123,8 @@ def frequent_shingles(documents: DataFrame, tasks: int, at_least: int = FREQUENT
 
 
 def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one set: similar sets share one at least. Combinations have their lowest bit set.
+    """Signatures of one set. Those with their lowest bit set (combinations) link sets by themselves; others
+    only when two sets share ``SHARED_RARE`` of them, which similar sets do if one has rare shingles enough.
 
     ``spare`` shingles of a set may be missing from a similar one. A prefix is long enough when
     losing any ``spare`` of its shingles leaves a rare one, or two frequent ones of one class.
@@ -126,12 +136,15 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     spare = n - -(-percent * n // 100)
     at = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     often = frequent[at] == shingles if len(frequent) else np.zeros(n, bool)
-    rare = shingles[~often][:spare + 1]
+    rare = shingles[~often][:spare + SHARED_RARE]
     single = rare & ~np.uint64(1)
-    if len(rare) > spare:
+    if len(rare) == spare + SHARED_RARE:
         return single
+    rare = rare[:spare + 1]
     common, needed = shingles[often], spare + 1 - len(rare)
-    out = [single]
+    out = [single, mix(rare) | np.uint64(1)]
+    if needed <= 0:
+        return np.unique(np.concatenate(out))
     own = int(np.floor(np.log(n) / np.log(100 / percent) + 1e-9))
     for size_class in (own, own + 1):
         classes = max(1, int((100 / percent) ** size_class * (100 - percent) / 250))
@@ -168,7 +181,8 @@ def _sign(frequent: np.ndarray, percent: int):
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by signature and set: pairs under a rare shingle, and for combinations
-    each set with the first and the previous one, plus the membership itself (b null) for later."""
+    each set with the first and the previous one, plus the membership itself (b null) for later.
+    The first column is the number of rare shingles shared, or the combination."""
     held = np.zeros(0, np.int64), np.zeros(0, np.int64)
     first_of = (None, None)  # signature and first set of a combination that began in an earlier batch
 
@@ -185,9 +199,9 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             leader[sig == sig[0]] = first_of[1]
         if len(sig):
             first_of = (sig[-1], leader[-1])
-        a, b, s = [], [], []
+        a, b, n = [], [], []  # pairs, and how many rare shingles each meeting stands for
         star = combined & (leader != key)
-        a.append(leader[star]), b.append(key[star]), s.append(np.zeros(star.sum(), np.int64))
+        a.append(leader[star]), b.append(key[star]), n.append(np.full(star.sum(), SHARED_RARE))
         step = 1
         while step < len(sig):
             same = sig[step:] == sig[:-step]
@@ -195,20 +209,25 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 same &= ~combined[step:]
             if not same.any():
                 break
-            a.append(key[:-step][same]), b.append(key[step:][same]), s.append(np.zeros(same.sum(), np.int64))
+            a.append(key[:-step][same]), b.append(key[step:][same])
+            n.append(np.where(combined[step:][same], SHARED_RARE, 1))
             step += 1
-        return np.concatenate(a), np.concatenate(b), np.concatenate(s), sig[combined], key[combined]
+        return np.concatenate(a), np.concatenate(b), np.concatenate(n), sig[combined], key[combined]
 
     def batch_of(sig, key):
-        a, b, s, member_sig, member = emit(sig, key)
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+        a, b, n, member_sig, member = emit(sig, key)
+        pairs = np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1)
+        order = np.lexsort((pairs[:, 1], pairs[:, 0]))
+        pairs, n = pairs[order], n[order]
+        first = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]).any(axis=1)])[:len(pairs)])
+        pairs, n = pairs[first], np.add.reduceat(n, first) if len(first) else n
         repeated = np.ones(len(member), bool)
         if len(member):
             same = member_sig[1:] == member_sig[:-1]
             repeated = np.concatenate([[False], same]) | np.concatenate([same, [False]])
             repeated |= (member_sig == member_sig[0]) | (member_sig == member_sig[-1])  # may go on in another batch
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([np.zeros(len(pairs), np.int64), member_sig[repeated]])),
+            [pa.array(np.concatenate([n, member_sig[repeated]])),
              pa.array(np.concatenate([pairs[:, 0], member[repeated]])),
              pa.array(np.concatenate([pairs[:, 1], np.zeros(repeated.sum(), np.int64)]),
                       mask=np.concatenate([np.zeros(len(pairs), bool), np.ones(repeated.sum(), bool)]))],
@@ -226,15 +245,40 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield batch_of(*held)
 
 
-def _shared(a: pa.Array, b: pa.Array, percent: int) -> pa.Array:
+def _pack(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash: enough to compare two sets."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    short = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 6)
+    return np.pad(short, ((0, 0), (0, 2))).view("<u8").ravel()
+
+
+def _common(x: np.ndarray, y: np.ndarray) -> int:
+    both = np.concatenate([x, y])
+    both.sort()
+    return int((both[1:] == both[:-1]).sum())
+
+
+def _similar(a: pa.Array, b: pa.Array, percent: int) -> pa.Array:
     """Whether two packed sets are similar enough."""
     out = []
     for x, y in zip(a, b):
-        x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-        both = np.concatenate([x, y])
-        both.sort()
-        common = int((both[1:] == both[:-1]).sum())
-        out.append(100 * common >= percent * (len(both) - common))
+        x, y = _unpack(x), _unpack(y)
+        common = _common(x, y)
+        out.append(100 * common >= percent * (len(x) + len(y) - common))
+    return pa.array(out, pa.bool_())
+
+
+def _possible(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array, percent: int) -> pa.Array:
+    """False where the sketches of two sets already differ in more hashes than similar sets of these sizes can."""
+    out = []
+    for x, y, m, n in zip(a, b, size_a.to_pylist(), size_b.to_pylist()):
+        x, y = np.frombuffer(x.as_buffer(), "<u4"), np.frombuffer(y.as_buffer(), "<u4")
+        x, y = np.unique(x), np.unique(y)
+        differ = len(x) + len(y) - 2 * _common(x, y)
+        out.append((100 + percent) * differ <= (100 - percent) * (m + n))
     return pa.array(out, pa.bool_())
 
 
@@ -258,24 +302,30 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
         return spark.read.schema(df.schema).parquet(f"{path}/{name}")
 
     texts = documents.select("doc_id", "text")
-    described = store(texts.withColumn("s", F.arrow_udf(describe_sets, "n_shingles long, set_key long")("text"))
-                      .select("doc_id", "s.n_shingles", "s.set_key"), "sets")
+    described = store(texts.withColumn("s", F.arrow_udf(describe_sets, "n_shingles long, set_key long, sketch binary")("text"))
+                      .select("doc_id", "s.*"), "sets")
     frequent = frequent_shingles(texts, tasks)
     candidates = store(texts.select("text").mapInArrow(_sign(frequent, percent), "signature long, set_key long")
                        .repartition(tasks, "signature").sortWithinPartitions("signature", "set_key")
                        .mapInArrow(_candidates, "signature long, a long, b long"), "candidates")
-    pairs = store(candidates.filter("b IS NOT NULL").select("a", "b").distinct(), "pairs")
+    pairs = store(candidates.filter("b IS NOT NULL").groupBy("a", "b").agg(F.sum("signature").alias("n"))
+                  .filter(F.col("n") >= SHARED_RARE).select("a", "b"), "pairs")
     members = candidates.filter("b IS NULL").select("signature", F.col("a").alias("set_key"))
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs that are similar; sets are rebuilt from one text each."""
+        """The pairs that are similar: sketches rule out most others, then whole sets are rebuilt from one text each."""
+        sketches = described.filter("set_key IS NOT NULL").dropDuplicates(["set_key"])
+        side = lambda c: sketches.select(F.col("set_key").alias(c), F.col("n_shingles").alias(f"n{c}"), F.col("sketch").alias(f"s{c}"))
+        possible = F.arrow_udf(lambda a, b, m, n: _possible(a, b, m, n, percent), "boolean")
+        pairs = store(pairs.join(side("a"), "a").join(side("b"), "b").filter(possible("sa", "sb", "na", "nb"))
+                      .select("a", "b"), f"{name}-possible")
         wanted = pairs.select(F.col("a").alias("set_key")).unionByName(pairs.select(F.col("b").alias("set_key"))).distinct()
         one_text = (described.filter("set_key IS NOT NULL").join(wanted, "set_key", "left_semi")
                     .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
-        pack = F.arrow_udf(lambda t: pa.array([s.tobytes() for s in shingle_sets(t)], pa.binary()), "binary")
+        pack = F.arrow_udf(lambda t: pa.array([_pack(s) for s in shingle_sets(t)], pa.binary()), "binary")
         sets = store(texts.join(one_text, "doc_id").dropDuplicates(["set_key"])
                      .select("set_key", pack("text").alias("packed")), f"{name}-sets")
-        similar = F.arrow_udf(lambda a, b: _shared(a, b, percent), "boolean")
+        similar = F.arrow_udf(lambda a, b: _similar(a, b, percent), "boolean")
         return store(pairs.join(sets.select(F.col("set_key").alias("a"), F.col("packed").alias("pa")), "a")
                      .join(sets.select(F.col("set_key").alias("b"), F.col("packed").alias("pb")), "b")
                      .filter(similar("pa", "pb")).select("a", "b"), f"{name}-links")
