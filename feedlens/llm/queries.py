@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from feedlens.llm import host_rules, mixing, near_duplicates, neighbours, packing, quality, secrets
+from feedlens.llm import host_rules, mixing, near_duplicates, neighbours, packing, quality, repeats, secrets
 from feedlens.session import fresh_dir
 
 
@@ -95,3 +95,9 @@ def mixing_rates(spark: SparkSession, store_dir: str) -> DataFrame:
     members = stored(spark, mixing.domain_memberships(documents.select("doc_id", "text"), model).drop("text"), "memberships")
     plan = mixing.fit_rates(members, LANGUAGE_TARGETS)
     return mixing.apply_rates(members, plan).select("doc_id", "n_tokens", "membership", "rate", "copies")
+
+
+def repeated_passages(spark: SparkSession, store_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that occur elsewhere, as sizes and a digest."""
+    kept = repeats.remove_repeats(read_table(spark, store_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
