@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from feedlens.llm.components import connected_components
 from feedlens.llm.text_blocks import mix, text_blocks, within_text, word_runs
@@ -22,13 +22,17 @@ from feedlens.session import fresh_dir
 
 SHINGLE_WORDS = 5
 #: A shingle in this many documents or more counts as frequent.
-FREQUENT = 16
+FREQUENT = 6
 #: The most frequent shingles told to every task: 8 MB. Rarer ones count as rare; results do not depend on it.
 FREQUENT_KEPT = 1 << 20
-#: Shingles are ordered by hash, so prefixes hold hashes from the lowest fifth; those beyond this share need no counts.
+#: Shingles are ordered by hash, so most prefixes end in the lowest fifth of their range. Only this share
+#: is counted; shingles beyond it are taken for frequent.
 COUNTED_SHARE = 0.35
 #: Rare shingles that two prefixes must have in common; prefixes are longer by as much. Chance meetings share fewer.
 SHARED_RARE = 3
+#: Turns in which sets under a frequent combination meet a few random partners before all groups are compared.
+CHAIN_TURNS = 2
+_COUNTED = np.uint64(int(COUNTED_SHARE * 2 ** 64))
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -83,7 +87,7 @@ def frequent_shingles(documents: DataFrame, tasks: int, at_least: int = FREQUENT
     Every task adds up its own documents first and sends packed counts by hash range, so a shingle
     that stands in a third of all documents costs one entry per task.
     """
-    limit = np.uint64(int(COUNTED_SHARE * 2 ** 64))
+    limit = _COUNTED
     width = np.uint64(int(limit) // tasks + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +139,9 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     n = len(shingles)
     spare = n - -(-percent * n // 100)
     at = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
-    often = frequent[at] == shingles if len(frequent) else np.zeros(n, bool)
+    often = shingles >= _COUNTED
+    if len(frequent):
+        often |= frequent[at] == shingles
     rare = shingles[~often][:spare + SHARED_RARE]
     single = rare & ~np.uint64(1)
     if len(rare) == spare + SHARED_RARE:
@@ -181,7 +187,7 @@ def _sign(frequent: np.ndarray, percent: int):
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by signature and set: pairs under a rare shingle, and for combinations
-    each set with the first and the previous one, plus the membership itself (b null) for later.
+    each set with the first one, plus the membership itself (b null) for later.
     The first column is the number of rare shingles shared, or the combination."""
     held = np.zeros(0, np.int64), np.zeros(0, np.int64)
     first_of = (None, None)  # signature and first set of a combination that began in an earlier batch
@@ -203,14 +209,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         star = combined & (leader != key)
         a.append(leader[star]), b.append(key[star]), n.append(np.full(star.sum(), SHARED_RARE))
         step = 1
-        while step < len(sig):
-            same = sig[step:] == sig[:-step]
-            if step > 1:
-                same &= ~combined[step:]
-            if not same.any():
-                break
-            a.append(key[:-step][same]), b.append(key[step:][same])
-            n.append(np.where(combined[step:][same], SHARED_RARE, 1))
+        while (same := (sig[step:] == sig[:-step]) & ~combined[step:]).any():
+            a.append(key[:-step][same]), b.append(key[step:][same]), n.append(np.ones(same.sum(), np.int64))
             step += 1
         return np.concatenate(a), np.concatenate(b), np.concatenate(n), sig[combined], key[combined]
 
@@ -290,8 +290,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     empty texts have no shingles and stand alone. Repeated rows of a document stay repeated.
 
     Equal sets become one before anything is paired. Large groups are never paired in full:
-    first each set is compared with the first and the previous holder of a combination;
-    sets that end up in different groups but share a combination are then compared exhaustively.
+    first each set is compared with the first holder of a combination;
+    then with random other holders, which joins nearly all that belong together. Only sets still in
+    different groups that share a combination are compared exhaustively.
     """
     spark = documents.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
@@ -312,39 +313,57 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
                   .filter(F.col("n") >= SHARED_RARE).select("a", "b"), "pairs")
     members = candidates.filter("b IS NULL").select("signature", F.col("a").alias("set_key"))
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs that are similar: sketches rule out most others, then whole sets are rebuilt from one text each."""
+    def possible(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs whose sketches do not rule them out."""
         sketches = described.filter("set_key IS NOT NULL").dropDuplicates(["set_key"])
         side = lambda c: sketches.select(F.col("set_key").alias(c), F.col("n_shingles").alias(f"n{c}"), F.col("sketch").alias(f"s{c}"))
-        possible = F.arrow_udf(lambda a, b, m, n: _possible(a, b, m, n, percent), "boolean")
-        pairs = store(pairs.join(side("a"), "a").join(side("b"), "b").filter(possible("sa", "sb", "na", "nb"))
-                      .select("a", "b"), f"{name}-possible")
-        wanted = pairs.select(F.col("a").alias("set_key")).unionByName(pairs.select(F.col("b").alias("set_key"))).distinct()
-        one_text = (described.filter("set_key IS NOT NULL").join(wanted, "set_key", "left_semi")
+        check = F.arrow_udf(lambda a, b, m, n: _possible(a, b, m, n, percent), "boolean")
+        return store(pairs.join(side("a"), "a").join(side("b"), "b").filter(check("sa", "sb", "na", "nb")).select("a", "b"), name)
+
+    def whole_sets(keys: DataFrame, name: str) -> DataFrame:
+        """The packed sets behind ``keys``, rebuilt from one text each."""
+        one_text = (described.filter("set_key IS NOT NULL").join(keys.distinct(), "set_key", "left_semi")
                     .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
         pack = F.arrow_udf(lambda t: pa.array([_pack(s) for s in shingle_sets(t)], pa.binary()), "binary")
-        sets = store(texts.join(one_text, "doc_id").dropDuplicates(["set_key"])
-                     .select("set_key", pack("text").alias("packed")), f"{name}-sets")
-        similar = F.arrow_udf(lambda a, b: _similar(a, b, percent), "boolean")
+        return store(texts.join(one_text, "doc_id").dropDuplicates(["set_key"])
+                     .select("set_key", pack("text").alias("packed")), name)
+
+    def similar(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+        check = F.arrow_udf(lambda a, b: _similar(a, b, percent), "boolean")
         return store(pairs.join(sets.select(F.col("set_key").alias("a"), F.col("packed").alias("pa")), "a")
                      .join(sets.select(F.col("set_key").alias("b"), F.col("packed").alias("pb")), "b")
-                     .filter(similar("pa", "pb")).select("a", "b"), f"{name}-links")
+                     .filter(check("pa", "pb")).select("a", "b"), name)
 
-    links = verified(pairs, "first")
+    left = possible(pairs, "possible")
+    keys = left.select(F.col("a").alias("set_key")).unionByName(left.select(F.col("b").alias("set_key")))
+    links = similar(left, whole_sets(keys, "sets-of-pairs"), "links")
     groups = connected_components(links)
-    # combinations held by more than one group: compare across groups
-    held = members.distinct().join(groups.withColumnRenamed("node", "set_key"), "set_key", "left") \
-        .withColumn("component", F.coalesce("component", "set_key"))
-    split = held.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    held = store(held.join(split.select("signature"), "signature", "left_semi"), "across")
-    other = held.select("signature", F.col("set_key").alias("b"), F.col("component").alias("other"))
-    across = store(held.withColumnRenamed("set_key", "a").join(other, "signature").filter("component < other")
-                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-                   .join(pairs, ["a", "b"], "left_anti"), "across-pairs")
-    if not across.isEmpty():
-        more = verified(across, "second")
-        if not more.isEmpty():
-            groups = connected_components(links.unionByName(more))
+
+    def across() -> DataFrame:
+        """Holders of the combinations that more than one group still holds, with their groups."""
+        held = members.distinct().join(groups.withColumnRenamed("node", "set_key"), "set_key", "left") \
+            .withColumn("component", F.coalesce("component", "set_key"))
+        split = held.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
+        return held.join(split.select("signature"), "signature", "left_semi")
+
+    members = store(across().select("signature", "set_key"), "members")
+    if not members.isEmpty():
+        sets = whole_sets(members.select("set_key"), "sets-of-members")
+        for turn in range(CHAIN_TURNS + 1):
+            held = store(across(), f"across-{turn}")
+            if turn < CHAIN_TURNS:
+                # neighbours in an order of each combination's own: a few random partners for every set
+                order = Window.partitionBy("signature").orderBy(F.xxhash64("set_key", "signature", F.lit(turn)), "set_key")
+                met = held.select("component", F.lag("component").over(order).alias("other"), F.col("set_key").alias("a"),
+                                  F.lag("set_key").over(order).alias("b")).filter("component <> other")
+            else:
+                other = held.select("signature", F.col("set_key").alias("b"), F.col("component").alias("other"))
+                met = held.withColumnRenamed("set_key", "a").join(other, "signature").filter("component < other")
+            met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            more = similar(possible(met, f"possible-{turn}"), sets, f"links-{turn}")
+            if not more.isEmpty():
+                links = links.unionByName(more)
+                groups = connected_components(links)
     labelled = described.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left") \
         .withColumn("component", F.coalesce("component", "set_key"))
     smallest = labelled.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
