@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from feedlens.llm import host_rules, mixing, near_duplicates, neighbours, packing, quality, repeats, secrets
+from feedlens.llm import host_rules, licences, lm_score, mixing, near_duplicates, neighbours, packing, quality, repeats, secrets
 from feedlens.session import fresh_dir
 
 
@@ -101,3 +101,20 @@ def repeated_passages(spark: SparkSession, store_dir: str) -> DataFrame:
     """What is left of every document without byte strings that occur elsewhere, as sizes and a digest."""
     kept = repeats.remove_repeats(read_table(spark, store_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the documents in four folds out of five."""
+    documents = read_table(spark, store_dir, "documents").select("doc_id", "text", (fold(5) != 1).alias("train"))
+    return lm_score.score_documents(documents).withColumn("held_out", fold(5) == 1).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_licences(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Licence statements of every document: how many, their families, and those confirmed by a known notice."""
+    documents = read_table(spark, store_dir, "documents").select("doc_id", "text")
+    found = licences.scan_licences(documents, licences.train_licence_model(documents))
+    per_document = found.groupBy("doc_id").agg(
+        F.count("*").alias("n_statements"), F.sort_array(F.collect_set("family")).alias("families"),
+        F.sort_array(F.collect_set(F.when(F.col("confirmed"), F.col("family")))).alias("confirmed_families"))
+    return documents.select("doc_id").join(per_document, "doc_id", "left").na.fill(0, ["n_statements"])
