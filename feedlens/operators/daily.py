@@ -90,7 +90,9 @@ def approx_distinct(col, lg_k: int) -> F.Column:
     Small counts are held as exact coupons, and the relative standard error in the
     register mode is about 1.04 / sqrt(2^lg_k): 0.4% for ``lg_k=16``.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    sketch = F.hll_sketch_agg(col, lg_k)
+    # a sketch that never met another one estimates by arrival order; a union estimates by content alone
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).cast("double")
 
 
 def approx_daily_active_users(feed: DataFrame, messages: DataFrame, lg_k: int = 16) -> DataFrame:

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens import schemas
 from feedlens.operators import anomaly, intraday, text
 from feedlens.operators.filters import filter_closed_buckets
 from feedlens.plans.common import VALID_FEED_SQL as _F
@@ -106,13 +107,21 @@ def run_segment_anomaly_bands(spark: SparkSession, source_dir: str) -> DataFrame
     return anomaly_bands(spark, source_dir, settings(spark).alert_as_of, by=["os"])
 
 
+def with_alert_text(spark: SparkSession, source_dir: str, bands: DataFrame) -> DataFrame:
+    """Judged buckets with the metric's display name and alert text."""
+    named = bands.join(read_registry(spark, source_dir).select("metric", "display_name"), "metric", "inner")
+    return text.alert_text(named).select("metric", "display_name", "bucket", "value", "lower", "upper",
+                                         "deviation", "alert_text", "is_anomaly")
+
+
+def judged_buckets(spark: SparkSession, source_dir: str, as_of: datetime) -> DataFrame:
+    """The latest closed bucket of each metric with its centred band, verdict and alert text."""
+    return with_alert_text(spark, source_dir, anomaly.latest_rows(anomaly_bands(spark, source_dir, as_of)))
+
+
 def anomaly_alerts(spark: SparkSession, source_dir: str, as_of: datetime) -> DataFrame:
     """Metrics whose latest closed bucket is outside its centred band, with alert text."""
-    bands = anomaly_bands(spark, source_dir, as_of)
-    flagged = anomaly.latest_rows(bands).where(F.col("is_anomaly"))
-    named = flagged.join(read_registry(spark, source_dir).select("metric", "display_name"), "metric", "inner")
-    return text.alert_text(named).select("metric", "display_name", "bucket", "value", "lower", "upper",
-                                         "deviation", "alert_text")
+    return judged_buckets(spark, source_dir, as_of).where(F.col("is_anomaly")).drop("is_anomaly")
 
 
 def alerts_to_outbox(alerts: DataFrame) -> DataFrame:
@@ -128,16 +137,37 @@ def publish_alerts(spark: SparkSession, source_dir: str, outbox: str, as_of: dat
                    table: str | None = None) -> DataFrame:
     """Run the alert check and publish one outbox row per flagged metric; none when nothing is flagged.
 
-    The alerts are stored in ``table`` (by default next to the outbox, per checked bucket)
-    and the outbox rows are made from the stored alerts, so the check runs once.
+    An alert that an earlier run published for a bucket judged again, and no longer flagged, is
+    withdrawn. The verdicts are stored in ``table`` (by default next to the outbox, per checked bucket)
+    and the outbox rows are made from the stored ones, so the check runs once.
     """
     table = table or f"{outbox}_alerts/{bucket_floor(as_of).strftime('%Y%m%dT%H%M')}"
-    anomaly_alerts(spark, source_dir, as_of).write.mode("overwrite").parquet(table)
-    written = spark.read.schema(ALERTS_SCHEMA).parquet(table)
-    tables.write_outbox(alerts_to_outbox(written), outbox)
+    return publish_verdicts(spark, judged_buckets(spark, source_dir, as_of), outbox, table)
+
+
+def publish_verdicts(spark: SparkSession, judged: DataFrame, outbox: str, table: str) -> DataFrame:
+    """Store judged buckets in ``table``, publish the flagged ones and withdraw those flagged no longer."""
+    judged.write.mode("overwrite").parquet(table)
+    judged = spark.read.schema(ALERTS_SCHEMA + ", is_anomaly boolean").parquet(table)
+    written = judged.where(F.col("is_anomaly")).drop("is_anomaly")
+    calm = judged.where(~F.coalesce("is_anomaly", F.lit(False))).select("metric", F.col("bucket").alias("period"))
+    published = tables.read_outbox(spark, outbox).where(F.col("kind") == "alert")
+    withdrawn = published.join(calm, ["metric", "period"], "left_semi").select(
+        "kind", "period", "metric", F.lit(None).cast("string").alias("text"))
+    withdrawn = spark.createDataFrame(withdrawn.collect(), schemas.OUTBOX)  # only alerts that changed their verdict
+    tables.write_outbox(alerts_to_outbox(written).unionByName(withdrawn), outbox)
     return written
 
 
+def run_alert_backfill_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The outbox after the causal verdicts of seven days were published, and published again twice."""
+    out = fresh_dir(spark, "alert_backfill_outbox")
+    for _ in range(3):
+        bands = anomaly_bands(spark, source_dir, settings(spark).alert_as_of, days=7, causal=True)
+        publish_verdicts(spark, with_alert_text(spark, source_dir, bands), f"{out}/outbox", f"{out}/verdicts")
+    return tables.read_outbox(spark, f"{out}/outbox")
+
+
 def run_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The alert run's flagged metrics with text, stored and published to an outbox."""
     out = fresh_dir(spark, "anomaly_alerts")
@@ -266,3 +296,6 @@ FROM b JOIN metric_registry r ON r.metric = b.metric WHERE b.rn = 1 AND b.is_ano
 
 
 ANOMALY_ALERTS_SQL = _alert_rows_sql()
+
+ALERT_BACKFILL_OUTBOX_SQL = f"""
+SELECT 'alert' AS kind, bucket AS period, metric FROM ({ANOMALY_BACKFILL_SQL}) WHERE is_anomaly"""

@@ -31,19 +31,8 @@ def message_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return filter_history(valid_messages(spark, source_dir), settings(spark).report_as_of)
 
 
-# Input one backfill job aims to read (4 TiB), and the days per job when the size is unknown.
-JOB_BYTES = 4 << 40
-DEFAULT_CHUNK_DAYS = 7
-
-
-def days_per_job(source_bytes: int, days: int, job_bytes: int = JOB_BYTES) -> int:
-    """How many days one backfill job covers so that it reads about ``job_bytes`` of input.
-
-    The input is assumed spread over the requested days; inputs spanning more days make the
-    estimate per day too high, which only makes jobs smaller.
-    """
-    per_day = max(1, source_bytes // max(1, days))
-    return max(1, min(days, job_bytes // per_day))
+# Days one backfill job covers unless the caller says otherwise, whatever the size of the logs.
+BACKFILL_DAYS = 7
 
 
 # Check SQL (DuckDB dialect) for the valid rows of each log, with their UTC date ``d``.

@@ -20,7 +20,7 @@ from feedlens.operators.filters import filter_days
 from feedlens.plans.common import REPORT_DAY_SQL as _D
 from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import VALID_MESSAGES_SQL as _M
-from feedlens.plans.common import DEFAULT_CHUNK_DAYS, days_per_job, settings, valid_feed, valid_messages
+from feedlens.plans.common import settings, valid_feed, valid_messages
 from feedlens.session import fresh_dir
 from feedlens.sources import tables
 from feedlens.sources.logs import read_first_seen_store, table_path
@@ -97,7 +97,7 @@ PROGRESS_SCHEMA = "event_date date, inserted bigint, lowered bigint"
 def stage_day_pairs(feed: DataFrame, messages: DataFrame, path: str) -> None:
     """Distinct (event_date, user_id, source) of the logs, partitioned by day."""
     pairs = daily.active_user_rows(feed, messages, ["source"]).distinct()
-    pairs.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    pairs.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def state_before(stored: DataFrame, changes: DataFrame, day: date) -> DataFrame:
@@ -123,16 +123,14 @@ def merge_days(state: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def incremental_first_seen(spark: SparkSession, root: str, stored: DataFrame, feed: DataFrame,
-                           messages: DataFrame, stop_after: int | None = None, chunk_days: int | None = None,
-                           source_bytes: int | None = None) -> DataFrame:
+                           messages: DataFrame, stop_after: int | None = None, chunk_days: int = 1) -> DataFrame:
     """Merge the log days into the store in date order, persisting the state after each day.
 
     The state after a day is the stored table plus the changes (inserted and lowered pairs)
     of every merged day up to it; changes are written partitioned by day under
     ``<root>/changes`` and each merged day's counts under ``<root>/progress``, which also
-    marks it done. A run merges consecutive days in jobs of ``chunk_days`` days (or, given
-    the logs' size, of about ``JOB_BYTES`` of input) and a restart resumes after the last
-    day in progress. ``stop_after`` merges at most that many days in this call (to stage a
+    marks it done. Each job merges and commits ``chunk_days`` consecutive days, one by default, and
+    a restart resumes after the last day in progress. ``stop_after`` merges at most that many days in this call (to stage a
     stop). Returns one row per merged day: pairs inserted, pairs lowered, state size after it.
     """
     staged, changes_root, progress_root = f"{root}/day_pairs", f"{root}/changes", f"{root}/progress"
@@ -144,8 +142,6 @@ def incremental_first_seen(spark: SparkSession, root: str, stored: DataFrame, fe
     todo = [d for d in days if last_done is None or d > last_done]
     if stop_after is not None:
         todo = todo[:stop_after]
-    if chunk_days is None:
-        chunk_days = DEFAULT_CHUNK_DAYS if source_bytes is None else days_per_job(source_bytes, len(days))
     pairs = spark.read.schema("user_id bigint, source string, event_date date").parquet(staged)
     for i in range(0, len(todo), chunk_days):
         run = todo[i:i + chunk_days]
@@ -182,8 +178,7 @@ def run_first_seen_incremental(spark: SparkSession, source_dir: str) -> DataFram
     """The first-seen store loaded day by day, with per-day inserted and lowered pairs."""
     feed, messages = _history(spark, source_dir)
     root = fresh_dir(spark, "first_seen_incremental")
-    size = tables.path_bytes(spark, table_path(source_dir, "feed_actions"), table_path(source_dir, "message_actions"))
-    return incremental_first_seen(spark, root, _seed(spark, source_dir), feed, messages, source_bytes=size)
+    return incremental_first_seen(spark, root, _seed(spark, source_dir), feed, messages)
 
 
 # Check SQL (DuckDB dialect) of the first-seen store jobs, for tests. The incremental

@@ -14,11 +14,11 @@ from feedlens.operators.filters import filter_days
 from feedlens.plans.common import REPORT_DAY_SQL as _D
 from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import VALID_MESSAGES_SQL as _M
-from feedlens.plans.common import DEFAULT_CHUNK_DAYS, days_per_job, settings, valid_feed, valid_messages
+from feedlens.plans.common import BACKFILL_DAYS, settings, valid_feed, valid_messages
 from feedlens.session import fresh_dir
 from feedlens.settings import report_day
 from feedlens.sources import tables
-from feedlens.sources.logs import read_feed, read_messages, read_slice_archive, table_path, tag_rows, valid_rows
+from feedlens.sources.logs import read_feed, read_messages, read_slice_archive, tag_rows, valid_rows
 
 
 def run_user_feed_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def publish_daily_slices(spark: SparkSession, source_dir: str, table: str, quara
     d = report_day(as_of)
     feed, messages = read_feed(spark, source_dir), read_messages(spark, source_dir)
     tables.ensure_slice_table(spark, table)
-    tables.write_slices(slice_report(feed, messages, d, d), table)
+    tables.replace_slice_days(slice_report(feed, messages, d, d), table, [d])
     run = settings(spark)
     bad = [tag_rows(filter_days(df, d, d), run).where(F.col("reason") == "null_column")
            .select(F.to_json(F.struct(*df.columns)).alias("row"), "reason", F.lit(log).alias("log"),
@@ -108,22 +108,27 @@ def run_daily_slice_report(spark: SparkSession, source_dir: str) -> DataFrame:
                                 settings(spark).report_as_of)
 
 
+def run_slice_table_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The slice table after the daily job ran for the report day, the day before, and the report day again."""
+    out, as_of = fresh_dir(spark, "slice_table_rerun"), settings(spark).report_as_of
+    for run in (as_of, as_of - timedelta(days=1), as_of):
+        publish_daily_slices(spark, source_dir, f"{out}/slices", f"{out}/quarantine", run)
+    return tables.read_slices(spark, f"{out}/slices")
+
+
 def existing_days(spark: SparkSession, table: str) -> set[date]:
     """Days that already have a partition in a slice table (read from the file listing)."""
     return {date.fromisoformat(v) for v in tables.partition_values(spark, table, "event_date")}
 
 
 def backfill_slices(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str,
-                    first: date, last: date, chunk_days: int | None = None, redo: bool = True,
-                    source_bytes: int | None = None) -> list[date]:
+                    first: date, last: date, chunk_days: int = BACKFILL_DAYS, redo: bool = True) -> list[date]:
     """Write the slices of ``first..last`` into ``table``, one run of consecutive days per job.
 
     Each job replaces exactly its days' partitions, so a stopped backfill is finished by
     running it again: with ``redo=False`` days already present are skipped, and with the
-    default every requested day is rewritten, which gives the same table. A job covers
-    ``chunk_days`` days; given the logs' size in ``source_bytes`` instead, as many days as
-    make about ``JOB_BYTES`` of input, so a small store is one job and a large one is split
-    into jobs whose shuffles stay bounded. Returns the days that were computed.
+    default every requested day is rewritten, also one that has no log rows any more. A job
+    covers ``chunk_days`` days. Returns the days that were computed.
     """
     tables.ensure_slice_table(spark, table)
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
@@ -132,31 +137,23 @@ def backfill_slices(spark: SparkSession, feed: DataFrame, messages: DataFrame, t
         days = [d for d in days if d not in done]
     if not days:
         return days
-    if chunk_days is None:
-        chunk_days = DEFAULT_CHUNK_DAYS if source_bytes is None else days_per_job(source_bytes, len(days))
-    span = chunk_days
     runs: list[list[date]] = []
     for d in days:
-        if runs and (d - runs[-1][0]).days < span and (d - runs[-1][-1]).days == 1:
+        if runs and (d - runs[-1][0]).days < chunk_days and (d - runs[-1][-1]).days == 1:
             runs[-1].append(d)
         else:
             runs.append([d])
     for run in runs:
-        tables.write_slices(slice_report(feed, messages, run[0], run[-1]), table)
+        tables.replace_slice_days(slice_report(feed, messages, run[0], run[-1]), table, run)
     return days
 
 
-def _log_bytes(spark: SparkSession, source_dir: str) -> int:
-    return tables.path_bytes(spark, table_path(source_dir, "feed_actions"), table_path(source_dir, "message_actions"))
-
-
 def run_slice_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The slice table for every day of the log span, written in byte-sized jobs."""
+    """The slice table for every day of the log span, written a week at a time."""
     run = settings(spark)
     table = fresh_dir(spark, "slice_backfill") + "/slices"
     first, last = run.log_start.date(), run.report_day
-    backfill_slices(spark, read_feed(spark, source_dir), read_messages(spark, source_dir), table, first, last,
-                    source_bytes=_log_bytes(spark, source_dir))
+    backfill_slices(spark, read_feed(spark, source_dir), read_messages(spark, source_dir), table, first, last)
     return tables.read_slices(spark, table).where(F.col("event_date").between(F.lit(first), F.lit(last)))
 
 
@@ -175,8 +172,7 @@ def adopt_archive(spark: SparkSession, archive: DataFrame, table: str) -> None:
 def load_slice_days(spark: SparkSession, source_dir: str, table: str, first: date, last: date) -> DataFrame:
     """Load the slices of ``first..last`` into an existing slice table, replacing those days only."""
     adopt_archive(spark, read_slice_archive(spark, source_dir), table)
-    backfill_slices(spark, read_feed(spark, source_dir), read_messages(spark, source_dir), table, first, last,
-                    source_bytes=_log_bytes(spark, source_dir))
+    backfill_slices(spark, read_feed(spark, source_dir), read_messages(spark, source_dir), table, first, last)
     return tables.read_slices(spark, table)
 
 
@@ -278,3 +274,6 @@ SLICE_ARCHIVE_REPEATS_SQL = """
 SELECT event_date, dimension, dimension_value, COUNT(*) AS rows,
        COUNT(DISTINCT (views, likes, messages_received, messages_sent, users_received, users_sent)) AS versions
 FROM slice_archive GROUP BY event_date, dimension, dimension_value HAVING COUNT(*) > 1"""
+
+SLICE_TABLE_RERUN_SQL = f"""
+SELECT * FROM ({SLICE_BACKFILL_SQL}) WHERE event_date BETWEEN {_D} - 1 AND {_D}"""

@@ -6,12 +6,15 @@ period rewrites it instead of appending a second copy, and other partitions stay
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedlens import schemas
 from feedlens.functions import utc_minute_label
+from feedlens.session import fresh_dir
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -59,12 +62,33 @@ def write_slices(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
 
 
+def replace_slice_days(df: DataFrame, path: str, days: list[date]) -> None:
+    """Replace every one of ``days``, also those without a row in ``df``.
+
+    A partition can only be overwritten by rows, so a day that had slices and has none now is left
+    with one row of nulls, which ``read_slices`` hides.
+    """
+    spark = df.sparkSession
+    staged = fresh_dir(spark, "slice-days")
+    df.select(*schemas.SLICES.fieldNames()).write.parquet(staged)
+    rows = spark.read.schema(schemas.SLICES).parquet(staged)
+    stale = set(partition_values(spark, path, "event_date")) & {str(d) for d in days}
+    if stale:
+        stale -= {str(r.event_date) for r in rows.select("event_date").distinct().collect()}
+    if stale:
+        empty = [tuple(date.fromisoformat(day) if name == "event_date" else None for name in schemas.SLICES.fieldNames())
+                 for day in sorted(stale)]
+        nullable = StructType([StructField(f.name, f.dataType, True) for f in schemas.SLICES.fields])
+        rows = rows.unionByName(spark.createDataFrame(empty, nullable))
+    write_slices(rows, path)
+
+
 def read_slices(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.SLICES)
+    """The rows of a slice table, without the marks of emptied days."""
+    return read_table(spark, path, schemas.SLICES).where(F.col("dimension").isNotNull())
 
 
 OUTBOX_KEY = "period_utc"
-OUTBOX_WRITERS = 16
 
 
 def write_outbox(df: DataFrame, path: str) -> None:
@@ -72,22 +96,19 @@ def write_outbox(df: DataFrame, path: str) -> None:
 
     The outbox is partitioned by kind, the period's UTC label and metric, and a write
     replaces only the partitions it holds: a rerun of a report or an alert run rewrites its
-    own rows, writers of different metrics never replace each other's rows, and nothing is
-    written when ``df`` is empty.
+    own rows and writers of different metrics never replace each other's rows. A row whose
+    text is null withdraws what was published before; ``read_outbox`` hides it.
     """
     rows = df.select(*schemas.OUTBOX.fieldNames()).withColumn(
         OUTBOX_KEY, F.regexp_replace(utc_minute_label("period"), "[: ]", "-"))
-    # Spread the partition folders over a few writer tasks: one task creating hundreds of
-    # folders (a backfill of alerts) would write them one after another.
-    writers = min(OUTBOX_WRITERS, df.sparkSession.sparkContext.defaultParallelism)
-    overwrite_partitions(rows.repartition(writers, OUTBOX_KEY), path, ["kind", OUTBOX_KEY, "metric"])
+    overwrite_partitions(rows.repartition(OUTBOX_KEY), path, ["kind", OUTBOX_KEY, "metric"])
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schemas.OUTBOX)
     schema = StructType(schemas.OUTBOX.fields + [StructField(OUTBOX_KEY, StringType())])
-    return spark.read.schema(schema).parquet(path).select(*schemas.OUTBOX.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schemas.OUTBOX.fieldNames()).where(F.col("text").isNotNull())
 
 
 def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
@@ -106,17 +127,6 @@ def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
     return sorted(values)
 
 
-def path_bytes(spark: SparkSession, *paths: str) -> int:
-    """Total size of the files under ``paths``, from one file-system summary call per path."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    total = 0
-    for p in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        total += hpath.getFileSystem(conf).getContentSummary(hpath).getLength()
-    return total
-
-
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: list[str]) -> None:
     """Name a Parquet table folder in the session catalog (the metastore on a cluster).
 

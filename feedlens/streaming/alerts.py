@@ -76,7 +76,7 @@ def alert_handler(spark: SparkSession, log: str, registry: DataFrame, history_ro
 
 def start_alert_stream(spark: SparkSession, path: str, log: str, registry: DataFrame, root: str,
                        outbox: str, run: RunSettings, available_now: bool = True,
-                       max_files_per_trigger: int = 1) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Judge every closed bucket of one log's registered metrics as the stream runs."""
     handler = alert_handler(spark, log, registry, f"{root}/history", f"{root}/alerts", outbox)
     return start_metrics_stream(spark, path, log, f"{root}/checkpoints/{log}", run, handler, available_now,

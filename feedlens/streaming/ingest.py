@@ -18,7 +18,7 @@ from feedlens.streaming.sources import LOGS, log_stream
 
 
 def start_ingest_stream(spark: SparkSession, path: str, log: str, root: str, checkpoint: str,
-                        run: RunSettings, available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                        run: RunSettings, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = tag_rows(batch, run).withColumn(
             "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))

@@ -65,7 +65,7 @@ SCHEMAS = {"feed": FEED_SCHEMA, "mssg": MESSAGE_SCHEMA}
 
 def start_metrics_stream(spark: SparkSession, path: str, log: str, checkpoint: str, run: RunSettings,
                          on_batch: Callable[[DataFrame, int], None], available_now: bool = True,
-                         max_files_per_trigger: int = 1) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start a stream of closed-bucket per-user rows of one log, handled by ``on_batch``."""
     rows = accepted_rows(log_stream(spark, path, log, max_files_per_trigger), run)
     writer = (user_buckets(rows, log, run.lateness).writeStream.outputMode("append")
@@ -81,7 +81,7 @@ def metrics_sink(table: str, log: str) -> Callable[[DataFrame, int], None]:
 
 
 def stream_metrics_15m(spark: SparkSession, path: str, log: str, table: str, checkpoint: str,
-                       run: RunSettings, available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                       run: RunSettings, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each closed bucket's metrics row of one log to ``table``, once."""
     return start_metrics_stream(spark, path, log, checkpoint, run, metrics_sink(table, log), available_now,
                                 max_files_per_trigger)

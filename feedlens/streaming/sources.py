@@ -23,17 +23,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
 
 
-def log_stream(spark: SparkSession, path: str, log: str, max_files_per_trigger: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, path: str, log: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A log read as a stream, in file order, under its declared schema.
 
     ``path`` is a folder of Parquet files or a single file. The stored schema is taken from
     the files and conformed like a batch scan, so a missing column or a bad type fails.
+    A micro-batch takes all new files unless ``max_files_per_trigger`` is given.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
     stored = stored_schema(spark, path)
-    reader = (spark.readStream.schema(stored).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("latestFirst", "false"))
+    reader = spark.readStream.schema(stored).option("latestFirst", "false")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
         stream = reader.parquet(path)
     else:

@@ -30,6 +30,7 @@ CASES = {
     "slices_by_source": (slices.run_slices_by_source, slices.SLICES_BY_SOURCE_SQL),
     "daily_slice_report": (slices.run_daily_slice_report, slices.DAILY_SLICE_REPORT_SQL),
     "slice_backfill": (slices.run_slice_backfill, slices.SLICE_BACKFILL_SQL),
+    "slice_table_rerun": (slices.run_slice_table_rerun, slices.SLICE_TABLE_RERUN_SQL),
     "slice_table_load": (slices.run_slice_table_load, slices.SLICE_TABLE_LOAD_SQL),
     "slice_archive_repeats": (slices.run_slice_archive_repeats, slices.SLICE_ARCHIVE_REPEATS_SQL),
     "dau_changes": (reports.run_dau_changes, reports.DAU_CHANGES_SQL),

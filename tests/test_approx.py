@@ -31,3 +31,13 @@ def test_approx_feed_users_15m_within_five_percent(spark, test_data):
         assert abs(r.feed_users - e.feed_users) <= 0.05 * e.feed_users
         assert (r.views, r.likes) == (e.views, e.likes)
     assert sorted(intraday.approx_feed_users_15m(feed.repartition(11)).collect()) == sorted(approx)
+
+
+def test_estimates_of_a_large_day_do_not_depend_on_row_order(spark):
+    from pyspark.sql import functions as F
+
+    from feedlens.operators.daily import approx_distinct
+    users = spark.range(150_000).select((F.col("id") * 7919).alias("user_id"))
+    orders = [users.coalesce(1), users.repartition(7), users.orderBy(F.desc("user_id")).coalesce(1)]
+    estimates = {u.agg(approx_distinct(F.col("user_id"), 16)).first()[0] for u in orders}
+    assert len(estimates) == 1 and abs(estimates.pop() - 150_000) < 3_000

@@ -105,7 +105,8 @@ def test_stream_alerts_judge_each_bucket_once(spark, tmp_path):
                                      schemas.METRIC_REGISTRY)
     outbox = f"{root}/outbox"
     for _ in range(2):
-        alerts.start_alert_stream(spark, folder, "feed", registry, root, outbox, run).awaitTermination()
+        alerts.start_alert_stream(spark, folder, "feed", registry, root, outbox, run,
+                                  max_files_per_trigger=1).awaitTermination()
     assert spark.read.parquet(f"{root}/history/log=feed").select("batch_id").distinct().count() >= 8
     got = [(r.metric, r.bucket, r.value, r.upper) for r in alerts.read_alerts(spark, root).collect()]
     assert got == [("feed_views", T0.replace(tzinfo=None) + timedelta(minutes=105), 27.0, 26.0)]

@@ -78,6 +78,35 @@ def test_outbox_rerun_writes_one_copy(spark, tmp_path):
     assert got == [("alert", "m1", "b"), ("alert", "m2", "c"), ("feed", "", "a")]
 
 
+def test_a_day_without_rows_any_more_is_emptied(spark, tmp_path):
+    table = str(tmp_path / "slices")
+    row = lambda day, views: (day, "os", "iOS", views, 1, 1, 1, 1, 1)
+    old = [row(date(2024, 3, 9), 1), row(date(2024, 3, 10), 2), row(date(2024, 3, 11), 3)]
+    tables.write_slices(spark.createDataFrame(old, schemas.SLICES), table)
+    for _ in range(2):
+        new = spark.createDataFrame([row(date(2024, 3, 9), 7)], schemas.SLICES)
+        tables.replace_slice_days(new, table, [date(2024, 3, 9), date(2024, 3, 10)])
+        got = sorted((r.event_date, r.views) for r in tables.read_slices(spark, table).collect())
+        assert got == [(date(2024, 3, 9), 7), (date(2024, 3, 11), 3)]
+
+
+def test_an_alert_no_longer_flagged_is_withdrawn(spark, monkeypatch, tmp_path):
+    from feedlens.plans import alerts
+    bucket, as_of = datetime(2024, 3, 10, 10, 15, tzinfo=timezone.utc), datetime(2024, 3, 10, 10, 40, tzinfo=timezone.utc)
+    outbox = str(tmp_path / "outbox")
+
+    def publish(verdicts):
+        rows = [(m, m, bucket, 1.0, 0.0, 0.5, 0.1, f"{m} is off", flag) for m, flag in verdicts.items()]
+        judged = spark.createDataFrame(rows, alerts.ALERTS_SCHEMA + ", is_anomaly boolean")
+        monkeypatch.setattr(alerts, "judged_buckets", lambda *_: judged)
+        alerts.publish_alerts(spark, "", outbox, as_of)
+        return sorted(r.metric for r in tables.read_outbox(spark, outbox).collect())
+
+    assert publish({"feed_dau": True, "mssg_dau": True}) == ["feed_dau", "mssg_dau"]
+    assert publish({"feed_dau": False, "mssg_dau": True}) == ["mssg_dau"]
+    assert publish({"feed_dau": False, "mssg_dau": False}) == []
+
+
 def test_ingest_rerun_replaces(spark, store, tmp_path):
     root = str(tmp_path / "ingest")
     run = RunSettings().with_overrides(log_start="2024-03-01", ingest_end="2024-03-10 23:00")
