@@ -42,22 +42,18 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         start, end, text = block.words()
         words = block.hashes(start, end)
         runs, first = word_runs(words, text, SHINGLE_WORDS)
-        owner = text[first]
-        counts = np.bincount(text, minlength=block.n)
-        bounds = np.searchsorted(text, np.arange(block.n + 1))
-        short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
-        if len(short):
-            whole = []
-            for t in short:
-                own = words[bounds[t]:bounds[t + 1]]
-                whole.append(mix(np.sum(mix(own + np.arange(len(own), dtype=np.uint64)), keepdims=True)))
-            runs, owner = np.concatenate([runs, *whole]), np.concatenate([owner, short])
-        order = np.lexsort((runs, owner))
-        runs, owner = runs[order], owner[order]
-        new = np.ones(len(runs), bool)
-        new[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
-        runs, owner = runs[new], owner[new]
-        yield from np.split(runs, np.searchsorted(owner, np.arange(1, block.n)))
+        starts = np.searchsorted(text, np.arange(block.n + 1)).tolist()
+        cuts = np.searchsorted(text[first], np.arange(block.n + 1)).tolist()
+        for t in range(block.n):
+            own = runs[cuts[t]:cuts[t + 1]]
+            if len(own):
+                own.sort()
+                new = np.ones(len(own), bool)
+                np.not_equal(own[1:], own[:-1], out=new[1:])
+                yield own[new]
+            else:
+                few = words[starts[t]:starts[t + 1]]
+                yield mix(np.sum(mix(few + np.arange(len(few), dtype=np.uint64)), keepdims=True)) if len(few) else few
 
 
 def set_key(shingles: np.ndarray) -> int:
