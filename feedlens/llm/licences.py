@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from feedlens.session import fresh_dir
 
-TERMS = r"(?i)licen[cs]e|copyright|all rights reserved|public domain"
+TERMS = r"(?i)licen[cs]e|copyright|all rights reserved|public domain|permission is hereby granted|\bcc by\b"
 MIN_CONFIDENCE = 0.6
 MIN_OVERLAP = 0.8
 SAMPLE_PARAGRAPHS = 2_000
