@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import os
 import sys
 
+from feedlens.settings import now
+
 PLAN_MODULES = ["daily", "slices", "reports", "first_seen", "alerts", "ingest", "outbox", "streams"]
 
 
@@ -32,7 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("store", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
-    parser.add_argument("--output", help="write the result as Parquet to this path (replacing it)")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder")
+    parser.add_argument("--tables", help="folder of the slice table, reports, alerts and outbox that runs keep adding to")
     parser.add_argument("--master", default=None, help="Spark master when not run by spark-submit")
     parser.add_argument("--report-as-of", dest="reportAsOf")
     parser.add_argument("--alert-as-of", dest="alertAsOf")
@@ -47,13 +51,18 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.store:
         parser.error(f"give a job ({', '.join(sorted(available))}) and a store folder")
 
-    from feedlens.session import build_session
+    from feedlens.session import build_session, shared_dir
+    started = f"{now():%Y-%m-%d %H:%M:%S}"  # one clock for the whole run
+    args.reportAsOf = args.reportAsOf or os.environ.get("FEEDLENS_REPORT_AS_OF") or started
+    args.alertAsOf = args.alertAsOf or os.environ.get("FEEDLENS_ALERT_AS_OF") or started
     extra = {f"feedlens.{k}": v for k, v in vars(args).items()
-             if k in ("reportAsOf", "alertAsOf", "logStart", "ingestEnd") and v}
+             if k in ("reportAsOf", "alertAsOf", "logStart", "ingestEnd", "tables") and v}
     spark = build_session(args.master, app=f"feedlens {args.job}", extra=extra)
     result = available[args.job](spark, args.store)
+    if not args.tables:
+        print(f"tables of this run, if any, are under {shared_dir(spark)}/feedlens-runs", file=sys.stderr)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
     return 0

@@ -17,9 +17,9 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def instant(value: str | datetime) -> Column:
-    """A timestamp literal for a UTC instant."""
-    return F.lit(utc(value))
+def instant(value: str | datetime | None) -> Column:
+    """A timestamp literal for a UTC instant; for None, the time the query or micro-batch starts."""
+    return F.current_timestamp() if value is None else F.lit(utc(value))
 
 
 def event_date(ts="time") -> Column:

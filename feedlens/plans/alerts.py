@@ -19,8 +19,7 @@ from feedlens.operators.filters import filter_closed_buckets
 from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import VALID_MESSAGES_SQL as _M
 from feedlens.plans.common import settings, valid_feed, valid_messages
-from feedlens.session import fresh_dir
-from feedlens.settings import bucket_floor
+from feedlens.session import fresh_dir, tables_dir
 from feedlens.sources import tables
 from feedlens.sources.logs import read_registry
 
@@ -133,21 +132,19 @@ ALERTS_SCHEMA = ("metric string, display_name string, bucket timestamp, value do
                  "upper double, deviation double, alert_text string")
 
 
-def publish_alerts(spark: SparkSession, source_dir: str, outbox: str, as_of: datetime,
-                   table: str | None = None) -> DataFrame:
+def publish_alerts(spark: SparkSession, source_dir: str, outbox: str, as_of: datetime) -> DataFrame:
     """Run the alert check and publish one outbox row per flagged metric; none when nothing is flagged.
 
     An alert that an earlier run published for a bucket judged again, and no longer flagged, is
-    withdrawn. The verdicts are stored in ``table`` (by default next to the outbox, per checked bucket)
-    and the outbox rows are made from the stored ones, so the check runs once.
+    withdrawn.
     """
-    table = table or f"{outbox}_alerts/{bucket_floor(as_of).strftime('%Y%m%dT%H%M')}"
-    return publish_verdicts(spark, judged_buckets(spark, source_dir, as_of), outbox, table)
+    return publish_verdicts(spark, judged_buckets(spark, source_dir, as_of), outbox)
 
 
-def publish_verdicts(spark: SparkSession, judged: DataFrame, outbox: str, table: str) -> DataFrame:
-    """Store judged buckets in ``table``, publish the flagged ones and withdraw those flagged no longer."""
-    judged.write.mode("overwrite").parquet(table)
+def publish_verdicts(spark: SparkSession, judged: DataFrame, outbox: str) -> DataFrame:
+    """Store judged buckets, so the check runs once, publish the flagged ones and withdraw those flagged no longer."""
+    table = fresh_dir(spark, "verdicts")
+    judged.write.parquet(table)
     judged = spark.read.schema(ALERTS_SCHEMA + ", is_anomaly boolean").parquet(table)
     written = judged.where(F.col("is_anomaly")).drop("is_anomaly")
     calm = judged.where(~F.coalesce("is_anomaly", F.lit(False))).select("metric", F.col("bucket").alias("period"))
@@ -164,14 +161,14 @@ def run_alert_backfill_outbox(spark: SparkSession, source_dir: str) -> DataFrame
     out = fresh_dir(spark, "alert_backfill_outbox")
     for _ in range(3):
         bands = anomaly_bands(spark, source_dir, settings(spark).alert_as_of, days=7, causal=True)
-        publish_verdicts(spark, with_alert_text(spark, source_dir, bands), f"{out}/outbox", f"{out}/verdicts")
+        publish_verdicts(spark, with_alert_text(spark, source_dir, bands), f"{out}/outbox")
     return tables.read_outbox(spark, f"{out}/outbox")
 
 
 def run_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The alert run's flagged metrics with text, stored and published to an outbox."""
-    out = fresh_dir(spark, "anomaly_alerts")
-    return publish_alerts(spark, source_dir, f"{out}/outbox", settings(spark).alert_as_of, f"{out}/alerts")
+    out = tables_dir(spark, "anomaly_alerts")
+    return publish_alerts(spark, source_dir, f"{out}/outbox", settings(spark).alert_as_of)
 
 
 # Check SQL (DuckDB dialect) of the intraday and alert jobs, for tests. Buckets come from

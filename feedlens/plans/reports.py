@@ -19,7 +19,7 @@ from feedlens.plans import daily as _daily_sql
 from feedlens.plans.common import REPORT_DAY_SQL as _D
 from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import feed_history, settings, valid_feed, valid_messages
-from feedlens.session import fresh_dir
+from feedlens.session import fresh_dir, tables_dir
 from feedlens.sources import tables
 
 DAU_METRICS = ["dau", "dau_ios", "dau_android"]
@@ -97,13 +97,15 @@ def feed_daily_report(feed: DataFrame, as_of) -> DataFrame:
 
 
 def publish_report(spark: SparkSession, report: DataFrame, kind: str, table: str, outbox: str) -> DataFrame:
-    """Write a report's rows to ``table`` (replacing it) and its text to the outbox.
+    """Write a report's rows to ``table`` (replacing those of its date) and its text to the outbox.
 
     The outbox row of each report date is ``(kind, midnight of the date, NULL, text)``;
     rerunning rewrites the same outbox partition. Returns the written report.
     """
-    report.write.mode("overwrite").parquet(table)
-    written = spark.read.schema(report.schema).parquet(table)
+    staged = fresh_dir(spark, f"{kind}-report")
+    report.write.parquet(staged)
+    written = spark.read.schema(report.schema).parquet(staged)
+    tables.overwrite_partitions(written, table, ["event_date"])
     rows = written.select(F.lit(kind).alias("kind"), day_start_ts("event_date").alias("period"),
                           F.lit(None).cast("string").alias("metric"), F.col("report_text").alias("text"))
     tables.write_outbox(rows, outbox)
@@ -117,8 +119,8 @@ def publish_feed_report(spark: SparkSession, source_dir: str, table: str, outbox
 
 def run_feed_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The report day's feed report with text, stored and published to an outbox."""
-    out = fresh_dir(spark, "feed_daily_report")
-    return publish_feed_report(spark, source_dir, f"{out}/report", f"{out}/outbox", settings(spark).report_as_of)
+    out = tables_dir(spark, "feed_daily_report")
+    return publish_feed_report(spark, source_dir, f"{out}/feed_report", f"{out}/outbox", settings(spark).report_as_of)
 
 
 def run_feed_report_text(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,8 +200,8 @@ def publish_app_report(spark: SparkSession, source_dir: str, table: str, outbox:
 
 def run_app_report_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The app report text of the latest feed day, stored and published to an outbox."""
-    out = fresh_dir(spark, "app_report_text")
-    return publish_app_report(spark, source_dir, f"{out}/report", f"{out}/outbox", settings(spark).report_day)
+    out = tables_dir(spark, "app_report_text")
+    return publish_app_report(spark, source_dir, f"{out}/app_report", f"{out}/outbox", settings(spark).report_day)
 
 
 def run_app_trend_series(spark: SparkSession, source_dir: str) -> DataFrame:

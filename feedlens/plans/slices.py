@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import schemas
+from feedlens.functions import event_date, instant
 from feedlens.operators import activity, slices
 from feedlens.operators.filters import filter_days
 from feedlens.plans.common import REPORT_DAY_SQL as _D
 from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import VALID_MESSAGES_SQL as _M
 from feedlens.plans.common import BACKFILL_DAYS, settings, valid_feed, valid_messages
-from feedlens.session import fresh_dir
+from feedlens.session import fresh_dir, tables_dir
 from feedlens.settings import report_day
 from feedlens.sources import tables
 from feedlens.sources.logs import read_feed, read_messages, read_slice_archive, tag_rows, valid_rows
@@ -102,8 +103,8 @@ def publish_daily_slices(spark: SparkSession, source_dir: str, table: str, quara
 
 
 def run_daily_slice_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The slice table partition of the report day, written to a fresh table."""
-    out = fresh_dir(spark, "daily_slice_report")
+    """The slice table partition of the report day, replaced in the kept table or written to a new one."""
+    out = tables_dir(spark, "daily_slice_report")
     return publish_daily_slices(spark, source_dir, f"{out}/slices", f"{out}/quarantine",
                                 settings(spark).report_as_of)
 
@@ -149,11 +150,13 @@ def backfill_slices(spark: SparkSession, feed: DataFrame, messages: DataFrame, t
 
 
 def run_slice_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The slice table for every day of the log span, written a week at a time."""
+    """The slice table from the first logged day of the log span to the report day, written a week at a time."""
     run = settings(spark)
-    table = fresh_dir(spark, "slice_backfill") + "/slices"
-    first, last = run.log_start.date(), run.report_day
-    backfill_slices(spark, read_feed(spark, source_dir), read_messages(spark, source_dir), table, first, last)
+    table = tables_dir(spark, "slice_backfill") + "/slices"
+    feed, messages, last = read_feed(spark, source_dir), read_messages(spark, source_dir), run.report_day
+    times = feed.select("time").unionByName(messages.select("time")).where(F.col("time") >= instant(run.log_start))
+    first = times.agg(F.min(event_date("time"))).first()[0] or last
+    backfill_slices(spark, feed, messages, table, first, last)
     return tables.read_slices(spark, table).where(F.col("event_date").between(F.lit(first), F.lit(last)))
 
 

@@ -61,6 +61,12 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_DIRS[app_id]
 
 
+def tables_dir(spark: SparkSession, name: str) -> str:
+    """The folder ``feedlens.tables`` names, where runs keep adding to the same tables; without it, a new one."""
+    kept = spark.conf.get("feedlens.tables", None)
+    return kept.rstrip("/") if kept else fresh_dir(spark, name)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one job run's tables and checkpoints."""
     return f"{shared_dir(spark)}/feedlens-runs/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,15 +1,15 @@
 """Run settings: the clock a scheduled run uses and the bounds of the log span.
 
-Every job takes its anchors from a ``RunSettings`` instead of the wall clock, so a past day
-can be rerun and gives the same answer. The defaults describe the morning run that the
-bundled jobs reproduce; a scheduler overrides them per run through Spark conf keys
-(``feedlens.reportAsOf``, ``feedlens.alertAsOf``, ``feedlens.logStart``,
-``feedlens.ingestEnd``), written as ``yyyy-MM-dd HH:mm[:ss]`` UTC.
+Every job takes its anchors from a ``RunSettings``. By default a run is for now; to rerun a past day,
+set Spark conf keys (``feedlens.reportAsOf``, ``feedlens.alertAsOf``, ``feedlens.logStart``,
+``feedlens.ingestEnd``) or environment variables (``FEEDLENS_REPORT_AS_OF`` and so on), written as
+``yyyy-MM-dd HH:mm[:ss]`` UTC. Conf keys win.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import os
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
 
 UTC = timezone.utc
@@ -28,6 +28,10 @@ def utc(text: str | datetime) -> datetime:
     raise ValueError(f"not a UTC time: {text!r}")
 
 
+def now() -> datetime:
+    return datetime.now(UTC)
+
+
 def report_day(as_of: datetime) -> date:
     """The day a daily report describes: the UTC day before the run."""
     return (utc(as_of) - timedelta(days=1)).date()
@@ -53,14 +57,15 @@ class RunSettings:
     ``report_as_of``: start time of the daily report run; the report day is the day before.
     ``alert_as_of``: start time of the fifteen-minute alert run.
     ``log_start`` and ``ingest_end``: the span a valid event time must fall in; ingest marks
-    rows outside it ``bad_time`` and streams reject them.
+    rows outside it ``bad_time`` and streams reject them. Without an ``ingest_end`` it is the time
+    each query, or each micro-batch of a stream, starts.
     ``lateness``: how long a stream waits for late rows before a bucket closes.
     """
 
-    report_as_of: datetime = utc("2026-11-07 11:00")
-    alert_as_of: datetime = utc("2026-11-07 10:40")
-    log_start: datetime = utc("2026-08-24 00:00")
-    ingest_end: datetime = utc("2026-11-07 10:40")
+    report_as_of: datetime = field(default_factory=now)
+    alert_as_of: datetime = field(default_factory=now)
+    log_start: datetime = utc("1970-01-01")
+    ingest_end: datetime | None = None
     lateness: str = "2 hours"
 
     @property
@@ -72,7 +77,7 @@ class RunSettings:
 
     @classmethod
     def from_spark(cls, spark) -> "RunSettings":
-        """Defaults, overridden by any ``feedlens.*`` keys set on the session."""
+        """Defaults, overridden by environment variables and those by ``feedlens.*`` keys set on the session."""
         keys = {
             "report_as_of": "feedlens.reportAsOf",
             "alert_as_of": "feedlens.alertAsOf",
@@ -81,8 +86,8 @@ class RunSettings:
             "lateness": "feedlens.lateness",
         }
         found = {}
-        for field, key in keys.items():
-            value = spark.conf.get(key, None)
+        for name, key in keys.items():
+            value = spark.conf.get(key, None) or os.environ.get(f"FEEDLENS_{name.upper()}")
             if value:
-                found[field] = value
+                found[name] = value
         return cls().with_overrides(**found)

@@ -5,6 +5,10 @@ import pytest
 
 from feedlens.session import build_session
 
+# The run whose results the tests state, and the span of the logs.
+os.environ |= {"FEEDLENS_REPORT_AS_OF": "2026-11-07 11:00", "FEEDLENS_ALERT_AS_OF": "2026-11-07 10:40",
+               "FEEDLENS_LOG_START": "2026-08-24", "FEEDLENS_INGEST_END": "2026-11-07 10:40"}
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -151,3 +151,12 @@ def test_stream_alerts_resume_after_a_stop(spark, tmp_path):
             alerts.start_alert_stream(spark, folder, "feed", registry, root, f"{root}/outbox", run).awaitTermination()
         results.append(sorted(tuple(r) for r in alerts.read_alerts(spark, root).collect()))
     assert results[0] == results[1] and len(results[0]) == 1
+
+
+def test_live_stream_accepts_rows_later_than_its_start(spark):
+    from feedlens.streaming.sources import accepted_rows
+    run = RunSettings()
+    start = F.lit(run.report_as_of)
+    rows = spark.range(3).select("id", (start + F.expr("make_interval(0, 0, 0, 0, 0, 0, 0.001)")).alias("time")) \
+        .where("id = 0").unionByName(spark.range(1).select("id", (F.current_timestamp() + F.expr("INTERVAL 1 DAY")).alias("time")))
+    assert accepted_rows(rows, run).count() == 1

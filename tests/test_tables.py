@@ -256,6 +256,20 @@ def test_command_line_lists_and_runs_jobs(spark, store, capsys, tmp_path):
     assert spark.read.parquet(out).count() == 4
 
 
+def test_runs_for_two_days_keep_both_in_one_slice_table(spark, store, tmp_path):
+    from feedlens.__main__ import main
+    kept = str(tmp_path / "kept")
+    try:
+        for as_of in ("2024-03-11 11:00", "2024-03-12 11:00", "2024-03-12 11:00"):
+            assert main(["daily_slice_report", store, "--report-as-of", as_of, "--tables", kept]) == 0
+    finally:
+        spark.conf.unset("feedlens.reportAsOf")
+        spark.conf.unset("feedlens.tables")
+    rows = tables.read_slices(spark, f"{kept}/slices").collect()
+    assert {r.event_date for r in rows} == {date(2024, 3, 10), date(2024, 3, 11)}
+    assert len({(r.event_date, r.dimension, r.dimension_value) for r in rows}) == len(rows)
+
+
 def test_latest_feed_day_looks_back_as_far_as_needed(spark, store):
     from feedlens.plans.reports import latest_feed_day
     assert latest_feed_day(spark, store, date(2024, 3, 10)) == date(2024, 3, 10)
