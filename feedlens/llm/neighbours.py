@@ -3,12 +3,14 @@
 A table's hash turns a unit vector by a fast pseudo-random rotation and names the signed axis it
 then lies closest to; near vectors often share that axis. Every vector is stored under its own
 axis in each table, a query looks under its closest few axes, and whatever it meets there
-is ranked by the exact inner product.
+is ranked by the exact inner product. Vectors of similar length have tables of their own, so a few long ones
+do not blur the rest. Lengths that few vectors have, and queries that meet too few, are compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ TABLES = 12
 PROBES = 12
 #: Vectors of one bucket compared in one task; larger buckets are split.
 BLOCK_ROWS = 4096
+#: Lengths of one set of tables differ by this factor at most.
+BAND_RATIO = 1.25
 _COPIES_SALT = 64
 
 
@@ -37,17 +41,16 @@ def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
     return out
 
 
-def unit_rows(vectors: np.ndarray, norm: float | None, padded: int) -> np.ndarray:
+def unit_rows(vectors: np.ndarray, norms: np.ndarray, padded: int) -> np.ndarray:
     """Rows of unit length with ``padded`` coordinates, a power of two.
 
-    With ``norm``, the largest length of all candidates, shorter vectors get the length they lack in
-    the last coordinate: the largest inner product then is the smallest angle.
+    ``norms`` holds the largest length among the candidates that each vector is searched with. Shorter vectors get
+    the length they lack in the last coordinate: the largest inner product then is the smallest angle.
     """
     out = np.zeros((len(vectors), padded))
-    length = np.linalg.norm(vectors, axis=1)
-    out[:, :vectors.shape[1]] = vectors / (length[:, None] if norm is None else norm)
-    if norm is not None:
-        out[:, -1] = np.sqrt(np.maximum(0.0, 1 - (length / norm) ** 2))
+    out[:, :vectors.shape[1]] = vectors / norms[:, None]
+    if padded > vectors.shape[1]:
+        out[:, -1] = np.sqrt(np.maximum(0.0, 1 - (np.linalg.norm(vectors, axis=1) / norms) ** 2))
     return out
 
 
@@ -103,6 +106,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
 
     Equal vectors are searched once: copies keep their ``k + 1`` smallest ids, all that a result can
     hold. Buckets are split into blocks of ``BLOCK_ROWS``, so no task depends on how full one is.
+    Only rows in tables of more than ``BLOCK_ROWS`` vectors of similar length can be missed, and a query
+    always gets ``k`` rows if there are as many.
     """
     spark = vectors.sparkSession
     path = fresh_dir(spark, "neighbours")
@@ -128,39 +133,66 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
                                   first_ids(F.flatten(F.collect_list("ids"))).alias("ids")))
     distinct = store(copies, "distinct")
     again = lambda: spark.read.schema(distinct.schema).parquet(f"{path}/distinct")  # joined with itself below
-    longest = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    shortest, norm = distinct.agg(F.min(longest), F.max(longest)).first()
-    uneven = shortest < norm * (1 - 1e-6)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    # rounded, so that lengths of about one share a band
+    in_bands = lambda: again().withColumn("length", length).withColumn("band", F.round(F.log("length") / math.log(BAND_RATIO)))
+    bands = in_bands().groupBy("band").agg(F.count("*").alias("n"), F.min("length").alias("shortest"),
+                                           F.max("length").alias("longest"), F.sum(F.size("ids")).alias("ids")).collect()
+    large = [b for b in bands if b["n"] > BLOCK_ROWS]
+    uneven = any(b["shortest"] < b["longest"] * (1 - 1e-6) for b in large)
     padded = 1 << (width["width"] + uneven - 1).bit_length()
+    places = F.broadcast(spark.createDataFrame([(b["band"], i, b["longest"]) for i, b in enumerate(large)],
+                                               "band double, place long, longest double"))
 
-    def hashed(rows: DataFrame, norm: float | None, probes: int) -> DataFrame:
-        def buckets(column: pa.Array) -> pa.Array:
+    def hashed(rows: DataFrame, norm: str, probes: int) -> DataFrame:
+        """The ``probes`` closest buckets of each row in every table."""
+        def buckets(column: pa.Array, norms: pa.Array) -> pa.Array:
             matrix = np.array(column.flatten()).reshape(len(column), -1)
-            codes = _hash_rows(unit_rows(matrix, norm, padded), tables, axes, probes)
+            codes = _hash_rows(unit_rows(matrix, np.array(norms), padded), tables, axes, probes)
             codes = codes * tables + np.arange(tables)[None, :, None]
             return pa.array(list(codes.reshape(len(codes), -1)), pa.list_(pa.int64()))
-        return rows.select("key", "vector", F.explode_outer(F.arrow_udf(buckets, "array<long>")("vector")).alias("bucket"))
-
-    stored, asked = hashed(distinct, norm if uneven else None, 1), hashed(again().filter("asks"), None, probes)
-    blocks = lambda rows, name: rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
-    sizes = store(blocks(stored, "parts").join(blocks(asked, "query_parts"), "bucket"), "sizes")
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row in one of its side's parts, once for every part of the other side."""
-        parts = {own: F.pmod(F.xxhash64("key"), F.col(own)).cast("int"), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
-        return rows.join(sizes, "bucket").select("key", "vector", "bucket", *[
-            parts[name].alias(f"{name[0]}_part") for name in ("parts", "query_parts")])
-
-    group = ["bucket", "p_part", "q_part"]
-    found = (dealt(stored, "parts", "query_parts").groupBy(*group)
-             .cogroup(dealt(asked, "query_parts", "parts").groupBy(*group))
-             .applyInArrow(lambda left, right: _best(left, right, k + 1), "query long, key long, score double"))
-    # one score for a pair however often it was met, then the ids behind each vector
-    nearest = (found.groupBy("query", "key").agg(F.max("score").alias("score"))
-               .join(again().select("key", "ids"), "key").select("query", "score", F.explode("ids").alias("vec_id")))
+        return rows.withColumn("code", F.explode(F.arrow_udf(buckets, "array<long>")("vector", norm)))
+
+    def compared(stored: DataFrame, asked: DataFrame, name: str) -> DataFrame:
+        """The ``k + 1`` best ids for each query among the vectors that share a bucket with it."""
+        blocks = lambda rows, part: rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(part))
+        sizes = store(blocks(stored, "parts").join(blocks(asked, "query_parts"), "bucket"), f"sizes-{name}")
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            """Each row in one of its side's parts, once for every part of the other side."""
+            parts = {own: F.pmod(F.xxhash64("key"), F.col(own)).cast("int"), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
+            return rows.join(sizes, "bucket").select("key", "vector", "bucket", *[
+                parts[side].alias(f"{side[0]}_part") for side in ("parts", "query_parts")])
+
+        group = ["bucket", "p_part", "q_part"]
+        found = (dealt(stored, "parts", "query_parts").groupBy(*group)
+                 .cogroup(dealt(asked, "query_parts", "parts").groupBy(*group))
+                 .applyInArrow(lambda left, right: _best(left, right, k + 1), "query long, key long, score double"))
+        # one score for a pair however often it was met, then the ids behind each vector
+        nearest = (found.groupBy("query", "key").agg(F.max("score").alias("score"))
+                   .join(again().select("key", "ids"), "key").select("query", "score", F.explode("ids").alias("vec_id")))
+        return store(ranked(nearest, "query").filter(F.col("rank") <= k + 1).drop("rank"), name)
+
     ranked = lambda rows, by: rows.withColumn(
         "rank", F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), "vec_id")))
-    short = ranked(nearest, "query").filter(F.col("rank") <= k + 1).drop("rank")
+    everywhere = F.lit(-1).cast("long").alias("bucket")
+    queries = lambda: again().filter("asks")
+    stored, asked = [], []
+    if len(large) < len(bands):
+        stored.append(in_bands().join(places, "band", "left_anti").select("key", "vector", everywhere))
+        asked.append(queries().select("key", "vector", everywhere))
+    if large:
+        bucket = (F.col("code") * len(large) + F.col("place")).alias("bucket")
+        stored.append(hashed(in_bands().join(places, "band"), "longest", 1).select("key", "vector", bucket))
+        asked.append(hashed(queries().withColumn("length", length), "length", probes).crossJoin(places).select("key", "vector", bucket))
+    short = compared(reduce(DataFrame.unionByName, stored), reduce(DataFrame.unionByName, asked), "nearest")
+
+    enough = min(k + 1, sum(b["ids"] for b in bands))
+    served = short.groupBy("query").count().filter(F.col("count") >= enough).select(F.col("query").alias("key"))
+    left = store(queries().join(served, "key", "left_anti").select("key", "vector", everywhere), "left")
+    if not left.isEmpty():
+        whole = compared(again().select("key", "vector", everywhere), left, "whole")
+        short = short.join(left.select(F.col("key").alias("query")), "query", "left_anti").unionByName(whole)
     asking = usable.filter("asks").select(F.col("id").alias("query_id"), F.col("key").alias("query"))
     return ranked(asking.join(short, "query").filter("query_id <> vec_id"), "query_id").filter(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
