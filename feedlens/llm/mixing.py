@@ -21,6 +21,8 @@ FEATURES = 512
 SAMPLE_ROWS = 8_000
 #: Memberships are kept in steps of one hundredth, so that equal ones can be added up before fitting.
 STEPS = 100
+#: Gradient steps between two looks at whether the mix must grow to keep every document.
+GROW_EVERY = 8
 
 
 def pair_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,11 +101,12 @@ class MixingPlan:
 
     steps: list[list[float]]
     pull: float
+    least: float = 0.0
 
     def rate(self, membership: np.ndarray) -> np.ndarray:
         rate = np.ones(len(membership))
         for step in self.steps:
-            rate = np.maximum(0.0, rate - membership @ np.array(step) - self.pull * (rate - 1))
+            rate = np.maximum(self.least, rate - membership @ np.array(step) - self.pull * (rate - 1))
         return rate
 
 
@@ -111,7 +114,8 @@ def fit_rates(members: DataFrame, targets: dict[str, float], total_tokens: float
               pull: float = 1e-4, max_steps: int = 40, tolerance: float = 1e-3) -> MixingPlan:
     """Rates whose expected tokens per domain match ``targets`` (shares, in the order of the model's domains).
 
-    ``total_tokens`` defaults to the smallest mix that needs no document dropped. Each step is one
+    Without ``total_tokens`` no document is dropped: no rate is below 1, and the mix grows until the domain
+    that has most for its share, with what raised documents add to it, is no longer above its target. Each step is one
     aggregation over the table of distinct memberships: the token totals under the current rates
     come back, one number per domain, and their relative misses are the next step. Domains without any
     token are left out. An empty table needs no steps.
@@ -121,7 +125,7 @@ def fit_rates(members: DataFrame, targets: dict[str, float], total_tokens: float
     path = fresh_dir(members.sparkSession, "membership-totals")
     members.groupBy("membership").agg(F.sum("n_tokens").alias("n_tokens")).filter("n_tokens > 0").write.parquet(path)
     cells = members.sparkSession.read.schema("membership array<int>, n_tokens long").parquet(path)
-    plan = MixingPlan([], pull)
+    plan = MixingPlan([], pull, 0.0 if total_tokens else 1.0)
 
     def totals() -> np.ndarray:
         rate = F.arrow_udf(lambda m: pa.array(plan.rate(np.array(m.flatten()).reshape(len(m), -1) / STEPS)), "double")
@@ -133,9 +137,12 @@ def fit_rates(members: DataFrame, targets: dict[str, float], total_tokens: float
     there = available > 0
     if not there.any():
         return plan
-    total = total_tokens or (available[there] / share[there]).max() * (1 + 2 * tolerance)
-    for _ in range(max_steps):
-        miss = np.where(there, (totals() - share * total) / np.where(there, available, 1), 0.0)
+    total = total_tokens or 0.0
+    for step in range(max_steps):
+        used = totals() if step else available
+        if not total_tokens and step % GROW_EVERY == 0:
+            total = max(total, (used[there] / share[there]).max())
+        miss = np.where(there, (used - share * total) / np.where(there, available, 1), 0.0)
         if np.abs(miss).max() < tolerance:
             break
         plan.steps.append(miss.tolist())
