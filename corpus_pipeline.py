@@ -20,10 +20,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, store_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, store_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near duplicates, once."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document of smallest id in each group of near duplicates, once.
+
+    Rows are told apart by a key of their own: those without an id, or with the id of another text, stay.
+    """
+    keyed = stored(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col("__row").alias("doc_id"), "text"))
+    first = (keyed.select("__row", F.col("doc_id").alias("id")).join(groups.withColumnRenamed("doc_id", "__row"), "__row")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "__row"))["__row"].alias("__row")))
+    return keyed.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def take_out_secrets(spark: SparkSession, docs: DataFrame, store_dir: str) -> DataFrame:
