@@ -3,7 +3,8 @@
 A pattern cannot tell ``password = changeme`` from a live password. So every value that follows
 a credential name is priced like an attacker would: a dynamic programme cuts it into the
 cheapest sequence of known words, dates, repeats, keyboard walks and brute-force stretches, and
-only values that take at least ``10 ** MIN_COST`` guesses are reported.
+only values that take at least ``10 ** MIN_COST`` guesses are reported. Known words are those that the
+scanned documents use most, so that prose after "password is" stays.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ CONTEXT = re.compile(r"""(?:pass(?:word|wd|code|phrase)?|pwd|secret|token|creden
 HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 KINDS = ("assign", "access", "hex", "guess")
 MIN_COST = 8.0
+#: The most used words of a corpus told to every task, about 1 MB, and the uses that make a letter sequence a word.
+WORDS_KEPT = 50_000
+MIN_USES = 3
 
 # Words people build passwords and placeholders from, most common first.
 COMMON_WORDS = """
@@ -36,13 +40,27 @@ freedom liberty flower purple yellow silver golden diamond black white green blu
 sky moon sun fire water snow rain tiger lion eagle wolf bear horse dog cat the and for not none null true false
 """.split()
 _WORD_RANK = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+_LONGEST_WORD = 24
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _NEXT_KEYS = {a + b for row in _KEY_ROWS for line in (row, row[::-1]) for a, b in zip(line, line[1:])}
 _DATE = re.compile(r"(?=((?:19|20)\d\d[-/._]?\d\d[-/._]?\d\d|\d\d[-/._]?\d\d[-/._]?(?:19|20)\d\d|(?:19|20)\d\d))")
 
 
-def guess_cost(value: str) -> float:
+def word_ranks(documents: DataFrame) -> dict[str, int]:
+    """Ranks of the ``WORDS_KEPT`` most used words of all texts, and of ``COMMON_WORDS``.
+
+    Values that follow a credential name are not counted, so no secret becomes a word by being repeated there.
+    """
+    prose = F.regexp_replace(F.col("text"), f"(?i){CONTEXT.pattern}", " ")
+    counted = (documents.select(F.explode(F.split(F.lower(prose), r"[\s\p{P}]+")).alias("word"))
+               .filter(F.length("word").between(3, _LONGEST_WORD) & F.col("word").rlike(r"^\p{L}+$"))
+               .groupBy("word").count().filter(F.col("count") >= MIN_USES)
+               .orderBy(F.desc("count"), "word").limit(WORDS_KEPT).collect())
+    ranks = {row["word"]: rank for rank, row in enumerate(counted, 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in _WORD_RANK.items()}
+
+
+def guess_cost(value: str, ranks: dict[str, int] = _WORD_RANK) -> float:
     """Base-10 logarithm of the guesses that the cheapest way to build ``value`` takes.
 
     Each piece costs the logarithm of its choices (a word its rank, twice that with capitals; a
@@ -63,7 +81,7 @@ def guess_cost(value: str) -> float:
         here = best[i] + start_new * (i > 0)
         best[i + 1] = min(best[i + 1], best[i] + 1.0)
         for j in range(i + 3, min(n, i + _LONGEST_WORD) + 1):
-            rank = _WORD_RANK.get(low[i:j])
+            rank = ranks.get(low[i:j])
             if rank:
                 best[j] = min(best[j], here + math.log10(rank + 1) + start_new * (low[i:j] != value[i:j]))
         if i in dates:
@@ -83,7 +101,7 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None, min_cost: float = MIN_COST) -> list[tuple[str, int, int]]:
+def find_secrets(text: str | None, min_cost: float = MIN_COST, ranks: dict[str, int] = _WORD_RANK) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by start and then kind; none for null or empty text.
 
     Patterns match leftmost and without overlap within a kind. A context value is added when it
@@ -100,17 +118,18 @@ def find_secrets(text: str | None, min_cost: float = MIN_COST) -> list[tuple[str
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
             covered = any(a <= start and end <= b for _, a, b in known)
-            if not covered and guess_cost(m.group(1)) >= min_cost:
+            if not covered and guess_cost(m.group(1), ranks) >= min_cost:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def scan_secrets(documents: DataFrame, column: str = "secrets", min_cost: float = MIN_COST) -> DataFrame:
     """Add the secrets of each text as an array of (kind, start, end); every row and column stays."""
+    ranks = word_ranks(documents)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t.as_py(), min_cost)]
+        return pa.array([[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t.as_py(), min_cost, ranks)]
                          for t in texts], kind)
 
     udf = F.arrow_udf(scan, "array<struct<kind: string, start: int, end: int>>")
@@ -119,12 +138,13 @@ def scan_secrets(documents: DataFrame, column: str = "secrets", min_cost: float
 
 def redact_secrets(documents: DataFrame, mark: str = "[secret]", min_cost: float = MIN_COST) -> DataFrame:
     """Replace every secret in ``text`` by ``mark``; overlapping secrets become one. Null texts stay null."""
+    ranks = word_ranks(documents)
 
     def redact(texts: pa.Array) -> pa.Array:
         clean = []
         for text in texts.to_pylist():
             parts, at = [], 0
-            for _, start, end in find_secrets(text, min_cost):
+            for _, start, end in find_secrets(text, min_cost, ranks):
                 if start >= at:
                     parts += [text[at:start], mark]
                 at = max(at, end)
