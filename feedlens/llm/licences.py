@@ -1,18 +1,20 @@
 """Licence scan: a trained paragraph classifier names the licence family, a template comparison confirms it.
 
-Everything runs on built-in column functions and Spark's own logistic regression. Paragraphs are lines. Only
-those with a licensing term can state a licence; they are classified by their words and
-word pairs, called ``unknown`` below a calibrated confidence, and compared with known notices.
+Everything runs on built-in column functions and Spark's own logistic regression. Paragraphs end at blank lines.
+Notices may be wrapped over several lines or stand in one line among others, so each paragraph is classified whole
+and line by line, by words and word pairs, and compared with known notices. What has a licensing term but no
+family of sufficient calibrated confidence is ``unknown``.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from feedlens.session import fresh_dir
 
@@ -33,6 +35,8 @@ NOTICES = {
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation."],
     "bsd": ["Released under the BSD 3-Clause License.",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met",
             "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
     "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License.",
               "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0."],
@@ -56,8 +60,26 @@ def grams(text: Column) -> Column:
 
 
 def paragraphs(documents: DataFrame) -> DataFrame:
-    """Lines of each text as (doc_id, paragraph, line), numbered from 0."""
-    return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    """Paragraphs of each text and their lines: doc_id, paragraph (from 0), place, part, line.
+
+    ``part`` counts the lines of a paragraph from 1; part 0 is a whole paragraph of several lines. ``place`` tells apart
+    paragraphs of rows that share a ``doc_id``.
+    """
+    whole = documents.select("doc_id", F.posexplode(F.split("text", r"\n\s*\n")).alias("paragraph", "whole"))
+    lines = F.split("whole", "\n")
+    parts = F.when(F.size(lines) > 1, F.concat(F.array("whole"), lines)).otherwise(F.array(F.lit(""), F.col("whole")))
+    return (whole.select("doc_id", "paragraph", F.xxhash64("whole").alias("place"), F.posexplode(parts).alias("part", "line"))
+            .filter(F.trim("line") != ""))
+
+
+def holds(notice: str) -> Column:
+    """Share of a notice's words that a line holds; for whole paragraphs, which have many words, of its words and pairs."""
+    known = re.sub(r"[^a-z0-9.-]+|\.(?![a-z0-9])", " ", notice.lower()).split()
+    pairs = [" ".join(pair) for pair in zip(known, known[1:])]
+
+    def share(items: list[str]) -> Column:
+        return F.size(F.array_intersect("grams", F.array(*map(F.lit, items)))) / len(set(items))
+    return F.when(F.col("part") == 0, share(known + pairs)).otherwise(share(known))
 
 
 class LicenceModel:
@@ -77,9 +99,10 @@ class LicenceModel:
 
 
 def train_licence_model(documents: DataFrame) -> LicenceModel:
-    """Fit on the notices, alone and inside other text, against at most ``SAMPLE_PARAGRAPHS`` corpus lines without a term.
+    """Fit on the notices, alone and inside other text, against at most ``SAMPLE_PARAGRAPHS`` corpus paragraphs and lines
+    without a term or a notice.
 
-    The lines are those of least hash. One row in four is left out to calibrate the temperature.
+    They are those of least hash. One row in four is left out to calibrate the temperature.
     """
     spark: SparkSession = documents.sparkSession
     notices = spark.range(1).select(F.explode(F.array(*[
@@ -87,7 +110,9 @@ def train_licence_model(documents: DataFrame) -> LicenceModel:
         for family, texts in NOTICES.items() for notice in texts])).alias("n")).select("n.*")
     short = documents.filter("text IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit("licence sample"))).limit(SAMPLE_PARAGRAPHS)
     other = (paragraphs(short.select("doc_id", F.substring("text", 1, 2000).alias("text"))).filter(~F.col("line").rlike(TERMS))
-             .filter("line <> ''").orderBy(F.xxhash64("doc_id", "paragraph")).limit(SAMPLE_PARAGRAPHS).select("line"))
+             .orderBy(F.xxhash64("doc_id", "paragraph", "part")).limit(SAMPLE_PARAGRAPHS)
+             .withColumn("grams", grams(F.col("line")))
+             .filter(F.greatest(*[holds(notice) for texts in NOTICES.values() for notice in texts]) < MIN_OVERLAP).select("line"))
     around = notices.select("label", F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in (
         ("", ""), ("copyright 2020 the authors ", ""), ("", " see the file for details"), ("this project is ", " thanks"))])).alias("c"), "line") \
         .select("label", F.concat("c.a", "line", "c.b").alias("line"))
@@ -110,22 +135,27 @@ def train_licence_model(documents: DataFrame) -> LicenceModel:
 
 
 def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
-    """Every line with a licensing term: doc_id, paragraph, line, family, confidence, confirmed.
+    """Every licence statement: doc_id, paragraph, part, line, family, confidence, confirmed.
 
-    ``confirmed`` says that the line holds four fifths of the words of a notice of its family. Null texts have no lines.
+    A statement is a line that has a licensing term or that the classifier gives a family. A whole paragraph is one
+    instead of its lines if only together they hold a notice, or if none of them is a statement by itself.
+    ``confirmed`` says that it holds four fifths of a notice of its family. Null texts have no statements.
     """
-    lines = paragraphs(documents.filter(F.col("text").rlike(TERMS))).filter(F.col("line").rlike(TERMS))
-    scored = model.predict(lines.withColumn("grams", grams(F.col("line"))))
+    scored = model.predict(paragraphs(documents).withColumn("grams", grams(F.col("line"))))
     best = F.array_max("probabilities")
     family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.array_position("probabilities", best).cast("int"))
-
-    def overlap(notice: str) -> Column:
-        known = words(F.lit(notice))
-        return F.size(F.array_intersect("grams", known)) / F.size(F.array_distinct(known))
-
-    likeness = reduce(lambda rest, item: F.when(F.col("family") == item[0], F.greatest(F.lit(0.0), *map(overlap, item[1]))).otherwise(rest),
+    likeness = reduce(lambda rest, item: F.when(F.col("family") == item[0], F.greatest(F.lit(0.0), *map(holds, item[1]))).otherwise(rest),
                       NOTICES.items(), F.lit(0.0))
-    named = scored.withColumn("confidence", best).withColumn("family", family)
-    return named.withColumn("confirmed", likeness >= MIN_OVERLAP).withColumn(
-        "family", F.when((F.col("confidence") < MIN_CONFIDENCE) | (F.col("family") == NONE), UNKNOWN).otherwise(F.col("family"))) \
-        .select("doc_id", "paragraph", "line", "family", "confidence", "confirmed")
+    named = scored.withColumn("confidence", best).withColumn("family", family).filter(
+        (F.col("part") > 0) & F.col("line").rlike(TERMS) | (F.col("family") != NONE) & (F.col("confidence") >= MIN_CONFIDENCE))
+    judged = named.withColumn("confirmed", likeness >= MIN_OVERLAP).withColumn(
+        "family", F.when((F.col("confidence") < MIN_CONFIDENCE) | (F.col("family") == NONE), UNKNOWN).otherwise(F.col("family")))
+    together = Window.partitionBy("doc_id", "paragraph", "place")
+    is_whole, sure = F.col("part") == 0, F.col("confirmed")
+    by_lines = F.collect_set(F.when(~is_whole & sure, F.col("family"))).over(together)
+    by_whole = F.max(F.when(is_whole & sure, F.col("family"))).over(together)
+    return (judged.select("doc_id", "paragraph", "place", "part", "line", "family", "confidence", "confirmed")
+            .withColumns({"by_lines": by_lines, "by_whole": by_whole, "last": F.max("part").over(together)})
+            .withColumn("joint", F.coalesce(~F.array_contains("by_lines", F.col("by_whole")), F.lit(False)))
+            .filter(F.when(is_whole, F.col("joint") | (F.col("last") == 0)).otherwise(sure | ~F.col("joint")))
+            .select("doc_id", "paragraph", "part", "line", "family", "confidence", "confirmed"))
