@@ -151,7 +151,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
             codes = _hash_rows(unit_rows(matrix, np.array(norms), padded), tables, axes, probes)
             codes = codes * tables + np.arange(tables)[None, :, None]
             return pa.array(list(codes.reshape(len(codes), -1)), pa.list_(pa.int64()))
-        return rows.withColumn("code", F.explode(F.arrow_udf(buckets, "array<long>")("vector", norm)))
+        return rows.withColumn("code", F.explode_outer(F.arrow_udf(buckets, "array<long>")("vector", norm)))
 
     def compared(stored: DataFrame, asked: DataFrame, name: str) -> DataFrame:
         """The ``k + 1`` best ids for each query among the vectors that share a bucket with it."""
