@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from feedlens.llm import host_rules, licences, lm_score, mixing, near_duplicates, neighbours, packing, quality, repeats, secrets
+from feedlens.llm import (centroid_clusters, host_rules, licences, lm_score, mixing, near_duplicates, neighbours, packing, quality,
+                          repeats, secrets, token_alignment, warc)
 from feedlens.session import fresh_dir
 
 
@@ -118,3 +119,26 @@ def document_licences(spark: SparkSession, store_dir: str) -> DataFrame:
         F.count("*").alias("n_statements"), F.sort_array(F.collect_set("family")).alias("families"),
         F.sort_array(F.collect_set(F.when(F.col("confirmed"), F.col("family")))).alias("confirmed_families"))
     return documents.select("doc_id").join(per_document, "doc_id", "left").na.fill(0, ["n_statements"])
+
+
+def archived_pages(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every page as its record in web archives written from the table, read back."""
+    path = fresh_dir(spark, "archives")
+    warc.write_pages(read_table(spark, store_dir, "pages"), path)
+    return warc.read_pages(spark, path).filter("damage IS NULL").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_clusters(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every embedding of 64 components with its nearest of 16 centroids, after three rounds."""
+    assigned, clusters = centroid_clusters.cluster_vectors(read_table(spark, store_dir, "embeddings").select("vec_id", "embedding"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return (assigned.join(F.broadcast(clusters.select("cluster", "cluster_inertia", "inertia", digest)), "cluster")  # 16 rows
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(read_table(spark, store_dir, "documents").select("doc_id", "text"), tokenizer_file(),
+                                        os.path.join(folder, "piece_bpe_32k.model"))
