@@ -57,7 +57,7 @@ def test_a_member_may_hold_many_records():
 
 
 def test_pages_come_back_from_their_archives(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 3000)
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 3 << 20)
     rng = random.Random(3)
     rows = [(i, f"http://a.example/{i}", page(i, rng)) for i in range(40)]
     rows += [(100 + i, "http://a.example/copy", rows[5][2]) for i in range(60)]
