@@ -20,7 +20,7 @@ from hashlib import sha1
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-#: Bytes of payload for each archive file that is written; a longer page makes a longer file.
+#: Payload for each archive file that is written: as many records as have so many bytes on average.
 ARCHIVE_BYTES = 32 << 20
 #: Parts into which the pages of one payload are dealt when they look up its first page.
 LOOKUP_PARTS = 32
@@ -157,7 +157,7 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None
     first = (keyed.filter("key IS NOT NULL").groupBy("key").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
              .select("key", "first", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LOOKUP_PARTS - 1).cast("long"))).alias("part")))
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
-    size = rows.agg(F.sum(F.length("payload"))).first()[0] or 0
+    average = rows.agg(F.avg(F.length("payload"))).first()[0] or 0
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,8 +170,8 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None
 
     # a member ends in its length, whose last byte is zero below 16 MB: that byte is the separator that Spark writes after rows
     (keyed.join(first, ["key", "part"], "left").select("page_id", "url", "payload", refers_to.alias("refers_to"))
-     .repartition(-(-size // ARCHIVE_BYTES) or 1).mapInArrow(pack, "record binary")
-     .select(F.col("record").cast("string")).write.option("lineSep", "\0").text(path))
+     .mapInArrow(pack, "record binary").select(F.col("record").cast("string"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", int(ARCHIVE_BYTES / max(average, 1)) + 1).text(path))
 
 
 READ = ("archive string, start long, end long, damage string, record_type string, page_id long, url string, refers_to long, "
