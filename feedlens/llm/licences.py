@@ -11,17 +11,23 @@ from __future__ import annotations
 import re
 from functools import reduce
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from feedlens.session import fresh_dir
 
+#: Whatever matches ``TERMS`` holds one of ``TERM_PARTS`` in lower case.
+TERM_PARTS = ["licen", "copyright", "rights", "public domain", "permission", "cc by"]
 TERMS = r"(?i)licen[cs]e|copyright|all rights reserved|public domain|permission is hereby granted|\bcc by\b"
 MIN_CONFIDENCE = 0.6
 MIN_OVERLAP = 0.8
 SAMPLE_PARAGRAPHS = 2_000
+#: Share of sampled paragraphs in which a word or pair is common.
+COMMON = 0.02
+TEMPERATURES = (0.5, 1.0, 2.0, 4.0)
 NONE, UNKNOWN = "none", "unknown"
 
 # Usual short notices of each licence family.
@@ -47,6 +53,16 @@ NOTICES = {
 FAMILIES = [NONE, *NOTICES]
 
 
+def notice_grams(notice: str) -> list[str]:
+    """Words and word pairs of a notice, as ``grams`` finds them."""
+    known = re.sub(r"[^a-z0-9.-]+|\.(?![a-z0-9])", " ", notice.lower()).split()
+    return known + [" ".join(pair) for pair in zip(known, known[1:])]
+
+
+#: All words and word pairs of the notices. The classifier looks at those that are rare in the corpus.
+VOCABULARY = sorted({gram for notices in NOTICES.values() for notice in notices for gram in notice_grams(notice)})
+
+
 def words(text: Column) -> Column:
     """Lower-case words of letters, digits, dots and hyphens, without dots at their ends."""
     return F.filter(F.split(F.regexp_replace(F.lower(text), r"[^a-z0-9.-]+|\.(?![a-z0-9])", " "), " +"), lambda w: w != "")
@@ -74,43 +90,62 @@ def paragraphs(documents: DataFrame) -> DataFrame:
 
 def holds(notice: str) -> Column:
     """Share of a notice's words that a line holds; for whole paragraphs, which have many words, of its words and pairs."""
-    known = re.sub(r"[^a-z0-9.-]+|\.(?![a-z0-9])", " ", notice.lower()).split()
-    pairs = [" ".join(pair) for pair in zip(known, known[1:])]
+    known = notice_grams(notice)
 
     def share(items: list[str]) -> Column:
         return F.size(F.array_intersect("grams", F.array(*map(F.lit, items)))) / len(set(items))
-    return F.when(F.col("part") == 0, share(known + pairs)).otherwise(share(known))
+    return F.when(F.col("part") == 0, share(known)).otherwise(share([gram for gram in known if " " not in gram]))
+
+
+def _features(lines: DataFrame, vocabulary: list[str]) -> DataFrame:
+    return CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features").setBinary(True).transform(lines)
 
 
 class LicenceModel:
     """Vocabulary, classifier and the temperature that makes its confidence match its accuracy."""
 
-    def __init__(self, vocabulary: CountVectorizerModel, classifier: LogisticRegressionModel, temperature: float = 1.0):
+    def __init__(self, vocabulary: list[str], classifier: LogisticRegressionModel, temperature: float = 1.0):
         self.vocabulary, self.classifier, self.temperature = vocabulary, classifier, temperature
 
-    def predict(self, lines: DataFrame) -> DataFrame:
-        """Add ``probabilities`` in the order of ``FAMILIES`` to rows with ``grams``."""
-        raw = vector_to_array(F.col("rawPrediction"))
-        scored = self.classifier.transform(self.vocabulary.transform(lines)).withColumn(
-            "raised", F.transform(raw, lambda x: F.exp((x - F.array_max(raw)) / self.temperature)))
-        total = F.aggregate("raised", F.lit(0.0), lambda a, x: a + x)
-        return scored.withColumn("probabilities", F.transform("raised", lambda x: x / total)).drop(
-            "rawPrediction", "probability", "prediction", "features", "raised")
+    def decisive_words(self) -> list[str]:
+        """Words of which text must hold one to get a family: all others together cannot outweigh the start of ``none``."""
+        weights, start = self.classifier.coefficientMatrix.toArray(), self.classifier.interceptVector.toArray()
+        raised = np.maximum(weights[1:] - weights[0], 0)
+        order = np.argsort(raised.max(axis=0), kind="stable")
+        enough = (np.cumsum(raised[:, order], axis=1) >= (start[0] - start[1:])[:, None]).any(axis=0)
+        decisive = [self.vocabulary[i] for i in order[enough]]
+        found = {gram for gram in decisive if " " not in gram}
+        rare = lambda gram: set(gram.split()) & set(self.vocabulary)
+        return sorted(found | {max(rare(gram), key=len) for gram in decisive if not found & rare(gram)})
+
+    def score(self, lines: DataFrame) -> DataFrame:
+        """Add ``scores`` in the order of ``FAMILIES`` to rows with ``grams``."""
+        scored = self.classifier.transform(_features(lines, self.vocabulary))
+        return scored.withColumn("scores", vector_to_array("rawPrediction")).drop("rawPrediction", "probability", "prediction", "features")
+
+    def name(self, lines: DataFrame) -> DataFrame:
+        """Add ``family``, the likeliest one, and its calibrated ``confidence`` to rows with ``grams``.
+
+        The columns come out of a generator, so that later filters stay behind it and the classifier runs once per line.
+        """
+        best = F.array_max("scores")
+        others = F.aggregate("scores", F.lit(0.0), lambda total, x: total + F.exp((x - best) / self.temperature))
+        family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.array_position("scores", best).cast("int"))
+        named = F.inline_outer(F.array(F.struct(family.alias("family"), (1 / others).alias("confidence"))))
+        return self.score(lines).select(*lines.columns, named)
 
 
 def train_licence_model(documents: DataFrame) -> LicenceModel:
-    """Fit on the notices, alone and inside other text, against at most ``SAMPLE_PARAGRAPHS`` corpus paragraphs and lines
-    without a term or a notice.
+    """Fit on the notices, alone and inside other text, against corpus paragraphs and lines without a term or a notice.
 
-    They are those of least hash. One row in four is left out to calibrate the temperature.
+    These are at most ``SAMPLE_PARAGRAPHS``, those of least hash from all texts. One row in four is left out to calibrate the temperature.
     """
     spark: SparkSession = documents.sparkSession
     notices = spark.range(1).select(F.explode(F.array(*[
         F.struct(F.lit(float(FAMILIES.index(family))).alias("label"), F.lit(notice).alias("line"))
         for family, texts in NOTICES.items() for notice in texts])).alias("n")).select("n.*")
-    short = documents.filter("text IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit("licence sample"))).limit(SAMPLE_PARAGRAPHS)
-    other = (paragraphs(short.select("doc_id", F.substring("text", 1, 2000).alias("text"))).filter(~F.col("line").rlike(TERMS))
-             .orderBy(F.xxhash64("doc_id", "paragraph", "part")).limit(SAMPLE_PARAGRAPHS)
+    text = paragraphs(documents)
+    other = (text.orderBy(F.xxhash64("doc_id", "paragraph", "part"), "line").limit(SAMPLE_PARAGRAPHS).filter(~F.col("line").rlike(TERMS))
              .withColumn("grams", grams(F.col("line")))
              .filter(F.greatest(*[holds(notice) for texts in NOTICES.values() for notice in texts]) < MIN_OVERLAP).select("line"))
     around = notices.select("label", F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in (
@@ -120,17 +155,22 @@ def train_licence_model(documents: DataFrame) -> LicenceModel:
     path = fresh_dir(spark, "licence-lines")
     rows.withColumn("held", F.pmod(F.xxhash64("line"), F.lit(4)) == 0).coalesce(1).write.parquet(path)
     rows = spark.read.schema("label double, line string, grams array<string>, held boolean").parquet(path)
-    vocabulary = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=20_000, binary=True).fit(rows)
-    fit = LogisticRegression(family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=60)
+    plain = rows.filter("label = 0").select("grams", F.count("*").over(Window.partitionBy()).alias("n"))
+    common = {r.gram for r in plain.select("n", F.explode(F.array_intersect("grams", F.array(*map(F.lit, VOCABULARY)))).alias("gram"))
+              .groupBy("gram").agg((F.count("*") / F.max("n")).alias("share")).filter(F.col("share") >= COMMON).collect()}
+    vocabulary = [gram for gram in VOCABULARY if not common.issuperset(gram.split())]
+    fit = LogisticRegression(family="multinomial", regParam=2e-3, elasticNetParam=1.0, maxIter=40)
     # every family must be known to the classifier, so whole notices are always learned
-    classifier = fit.fit(vocabulary.transform(rows.filter(~F.col("held") | F.col("line").isin([n for t in NOTICES.values() for n in t]))))
+    classifier = fit.fit(_features(rows.filter(~F.col("held") | F.col("line").isin([notice for notices in NOTICES.values() for notice in notices])), vocabulary))
     model = LicenceModel(vocabulary, classifier)
-    losses = []
-    for temperature in (0.5, 1.0, 2.0, 4.0):
-        model.temperature = temperature
-        chance = F.element_at("probabilities", F.col("label").cast("int") + 1)
-        losses.append((model.predict(rows.filter("held")).agg(F.avg(-F.log(F.greatest(chance, F.lit(1e-12))))).first()[0] or 0.0, temperature))
-    model.temperature = min(losses)[1]
+    of_label = F.element_at("scores", F.col("label").cast("int") + 1)
+
+    def loss(temperature: float) -> Column:
+        total = F.aggregate("scores", F.lit(0.0), lambda a, x: a + F.exp((x - of_label) / temperature))
+        return F.coalesce(F.avg(F.log(total)), F.lit(0.0))
+    held = model.score(rows.filter("held")).select("label", "scores")
+    losses = held.agg(*[loss(t) for t in TEMPERATURES]).first()
+    model.temperature = min(zip(losses, TEMPERATURES))[1]
     return model
 
 
@@ -141,12 +181,17 @@ def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     instead of its lines if only together they hold a notice, or if none of them is a statement by itself.
     ``confirmed`` says that it holds four fifths of a notice of its family. Null texts have no statements.
     """
-    scored = model.predict(paragraphs(documents).withColumn("grams", grams(F.col("line"))))
-    best = F.array_max("probabilities")
-    family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.array_position("probabilities", best).cast("int"))
+    decisive = model.decisive_words()
+
+    def telling(text: str) -> Column:
+        """Whether there can be a statement; a search for parts of words spares most texts the slower tests."""
+        parts = F.exists(F.array(F.lower(text)), lambda low: reduce(Column.__or__, [low.contains(part) for part in TERM_PARTS + decisive]))
+        return parts & (F.col(text).rlike(TERMS) | F.arrays_overlap(words(F.col(text)), F.array(*map(F.lit, decisive))))
+    lines = paragraphs(documents.filter(telling("text"))).filter(telling("line"))
+    scored = model.name(lines.withColumn("grams", grams(F.col("line"))))
     likeness = reduce(lambda rest, item: F.when(F.col("family") == item[0], F.greatest(F.lit(0.0), *map(holds, item[1]))).otherwise(rest),
                       NOTICES.items(), F.lit(0.0))
-    named = scored.withColumn("confidence", best).withColumn("family", family).filter(
+    named = scored.filter(
         (F.col("part") > 0) & F.col("line").rlike(TERMS) | (F.col("family") != NONE) & (F.col("confidence") >= MIN_CONFIDENCE))
     judged = named.withColumn("confirmed", likeness >= MIN_OVERLAP).withColumn(
         "family", F.when((F.col("confidence") < MIN_CONFIDENCE) | (F.col("family") == NONE), UNKNOWN).otherwise(F.col("family")))

@@ -112,13 +112,18 @@ def language_model_scores(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Licence statements of every document: how many, their families, and those confirmed by a known notice."""
+    """Licence statements of every document: how many, their families, and those confirmed by a known notice.
+
+    A document without a statement has none: 0 and two empty lists.
+    """
     documents = read_table(spark, store_dir, "documents").select("doc_id", "text")
     found = licences.scan_licences(documents, licences.train_licence_model(documents))
-    per_document = found.groupBy("doc_id").agg(
-        F.count("*").alias("n_statements"), F.sort_array(F.collect_set("family")).alias("families"),
-        F.sort_array(F.collect_set(F.when(F.col("confirmed"), F.col("family")))).alias("confirmed_families"))
-    return documents.select("doc_id").join(per_document, "doc_id", "left").na.fill(0, ["n_statements"])
+    families = lambda of: F.sort_array(F.collect_set(of))
+    per_document = found.groupBy("doc_id").agg(F.count("*").alias("n_statements"), families("family").alias("families"),
+                                               families(F.when(F.col("confirmed"), F.col("family"))).alias("confirmed_families"))
+    or_none = lambda name: F.coalesce(name, F.array().cast("array<string>")).alias(name)
+    return documents.select("doc_id").join(per_document, "doc_id", "left").select(
+        "doc_id", F.coalesce("n_statements", F.lit(0)).alias("n_statements"), or_none("families"), or_none("confirmed_families"))
 
 
 def archived_pages(spark: SparkSession, store_dir: str) -> DataFrame:
