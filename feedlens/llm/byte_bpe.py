@@ -12,7 +12,8 @@ from struct import pack
 
 #: How byte-level BPE files cut text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 1_000_000
+#: Words that a worker remembers, and the longest of them: some 50 MB.
+REMEMBERED, LONGEST = 200_000, 40
 _encoders: dict[int, "_Encoder"] = {}
 
 
@@ -58,7 +59,7 @@ class _Words(dict):
             raise ValueError("white space that is not one blank or line feed between words")
         ids = self.encode(word if word[:1] == "\n" else " " + word)
         packed = pack(f"<{len(ids)}I", *ids)
-        if len(self) < REMEMBERED:
+        if len(self) < REMEMBERED and len(word) <= LONGEST:
             self[word] = packed
         return packed
 

@@ -8,6 +8,7 @@ close to using everything once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +26,8 @@ STEPS = 100
 GROW_EVERY = 8
 
 
-def pair_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Share of each hashed pair of neighbouring bytes in a text (square root), and its word count."""
-    shares, words = [np.zeros((0, FEATURES))], [np.zeros(0, np.int64)]
+def pair_shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Share of each hashed pair of neighbouring bytes in a text (square root), and its word count, a block of texts at a time."""
     for block in text_blocks(texts):
         block = block.lower()
         data = block.data.astype(np.int64)
@@ -36,9 +36,7 @@ def pair_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         same = owner[:-1] == owner[1:]
         counts = np.bincount(owner[:-1][same] * FEATURES + pair[same], minlength=block.n * FEATURES)
         counts = counts.reshape(block.n, FEATURES)
-        shares.append(np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)))
-        words.append(np.bincount(block.words()[2], minlength=block.n))
-    return np.concatenate(shares), np.concatenate(words)
+        yield np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)), np.bincount(block.words()[2], minlength=block.n)
 
 
 @dataclass
@@ -62,7 +60,7 @@ def train_domain_model(labelled: DataFrame, domains: list[str], sample_rows: int
     """
     order = F.xxhash64("doc_id", F.lit("domain sample"))
     picked = (labelled.filter(F.col("domain").isin(domains)).select("doc_id", "domain").orderBy(order).limit(sample_rows))
-    features = F.arrow_udf(lambda t: pa.array(list(pair_shares(t)[0].astype(np.float32)), pa.list_(pa.float32())), "array<float>")
+    features = F.arrow_udf(lambda t: pa.array([row for shares, _ in pair_shares(t) for row in shares.astype(np.float32)], pa.list_(pa.float32())), "array<float>")
     rows = (labelled.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
             .select("domain", features("text").alias("features")).toPandas())
     weights, bias = np.zeros((FEATURES, len(domains))), np.zeros(len(domains))
@@ -85,9 +83,11 @@ def domain_memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
     Null and empty texts have no tokens and the membership of an empty text. Other columns stay.
     """
     def members(texts: pa.Array) -> pa.Array:
-        shares, words = pair_shares(texts)
-        steps = np.rint(model.posterior(shares) * STEPS).astype(np.int32)
-        return pa.StructArray.from_arrays([pa.array(words, pa.int64()), pa.array(list(steps), pa.list_(pa.int32()))],
+        words, steps = [], []
+        for shares, counts in pair_shares(texts):
+            words += counts.tolist()
+            steps += list(np.rint(model.posterior(shares) * STEPS).astype(np.int32))
+        return pa.StructArray.from_arrays([pa.array(words, pa.int64()), pa.array(steps, pa.list_(pa.int32()))],
                                           ["n_tokens", "membership"])
 
     udf = F.arrow_udf(members, "n_tokens long, membership array<int>")

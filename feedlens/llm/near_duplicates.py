@@ -246,6 +246,13 @@ def _pack(shingles: np.ndarray) -> bytes:
     return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
 
 
+def _packed_sets(texts: pa.Array) -> pa.Array:
+    """Key and packed set of each text."""
+    sets = list(shingle_sets(texts))
+    return pa.StructArray.from_arrays([pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
+                                       pa.array([_pack(s) for s in sets], pa.binary())], ["own_key", "packed"])
+
+
 def _unpack(packed: pa.Scalar) -> np.ndarray:
     short = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 6)
     return np.pad(short, ((0, 0), (0, 2))).view("<u8").ravel()
@@ -283,7 +290,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     Documents link when their shingle sets have a Jaccard similarity of ``percent`` or more;
     groups are what can be reached over links. Letters A-Z compare in lower case. Null and
-    empty texts have no shingles and stand alone. Repeated rows of a document stay repeated.
+    empty texts have no shingles and stand alone. Repeated rows of a document stay repeated. Rows may share an id or have none; a group
+    without any id has a null ``component_id``.
 
     Equal sets become one before anything is paired. Large groups are never paired in full:
     first each set is compared with the first holder of a combination;
@@ -317,12 +325,13 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
         return store(pairs.join(side("a"), "a").join(side("b"), "b").filter(check("sa", "sb", "na", "nb")).select("a", "b"), name)
 
     def whole_sets(keys: DataFrame, name: str) -> DataFrame:
-        """The packed sets behind ``keys``, rebuilt from one text each."""
+        """The packed sets behind ``keys``, rebuilt from one text each; texts of one id are told apart by their keys."""
         one_text = (described.filter("set_key IS NOT NULL").join(keys.distinct(), "set_key", "left_semi")
                     .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
-        pack = F.arrow_udf(lambda t: pa.array([_pack(s) for s in shingle_sets(t)], pa.binary()), "binary")
-        return store(texts.join(one_text, "doc_id").dropDuplicates(["set_key"])
-                     .select("set_key", pack("text").alias("packed")), name)
+        pack = F.arrow_udf(_packed_sets, "own_key long, packed binary")
+        return store(texts.join(one_text.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")))
+                     .select("set_key", F.inline_outer(F.array(pack("text")))).filter("set_key = own_key")
+                     .dropDuplicates(["set_key"]).select("set_key", "packed"), name)
 
     def similar(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
         check = F.arrow_udf(lambda a, b: _similar(a, b, percent), "boolean")

@@ -56,3 +56,11 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
     assert repeats.remove_repeats(empty).count() == 0
+
+
+def test_repeated_and_missing_ids_lose_no_links(spark):
+    text = lambda name, changed=0: " ".join([f"{name}{i}" for i in range(40)] + [f"x{name}{i}" for i in range(changed)])
+    rows = [(1, text("a")), (1, text("b")), (3, text("b", 2)), (None, text("c")), (7, text("c", 1)), (None, text("d")), (None, text("d", 1))]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found) == [
+        (0, 36, 0), (0, 36, 7), (0, 37, 0), (1, 36, 1), (1, 36, 1), (3, 38, 1), (7, 37, 7)]
