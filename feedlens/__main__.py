@@ -17,7 +17,8 @@ import sys
 
 from feedlens.settings import now
 
-PLAN_MODULES = ["daily", "slices", "reports", "first_seen", "alerts", "ingest", "outbox", "streams"]
+PLAN_MODULES = ["daily", "slices", "reports", "first_seen", "alerts", "ingest", "outbox", "streams",
+                "scheduled", "audience", "alert_review"]
 
 
 def jobs() -> dict:
@@ -59,8 +60,7 @@ def main(argv: list[str] | None = None) -> int:
              if k in ("reportAsOf", "alertAsOf", "logStart", "ingestEnd", "tables") and v}
     spark = build_session(args.master, app=f"feedlens {args.job}", extra=extra)
     result = available[args.job](spark, args.store)
-    if not args.tables:
-        print(f"tables of this run, if any, are under {shared_dir(spark)}/feedlens-runs", file=sys.stderr)
+    print(f"tables of this run, if any, are under {args.tables or shared_dir(spark) + '/feedlens-runs'}", file=sys.stderr)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import schemas
+from feedlens.functions import instant
 from feedlens.operators import anomaly, intraday, text
-from feedlens.operators.filters import filter_closed_buckets
+from feedlens.operators.filters import closed_bucket_range, filter_closed_buckets
 from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import VALID_MESSAGES_SQL as _M
 from feedlens.plans.common import settings, valid_feed, valid_messages
@@ -135,22 +136,29 @@ ALERTS_SCHEMA = ("metric string, display_name string, bucket timestamp, value do
 def publish_alerts(spark: SparkSession, source_dir: str, outbox: str, as_of: datetime) -> DataFrame:
     """Run the alert check and publish one outbox row per flagged metric; none when nothing is flagged.
 
-    An alert that an earlier run published for a bucket judged again, and no longer flagged, is
-    withdrawn.
+    An alert that an earlier run published for the latest bucket or a later one, and that is not flagged now, is withdrawn.
     """
-    return publish_verdicts(spark, judged_buckets(spark, source_dir, as_of), outbox)
+    return publish_verdicts(spark, judged_buckets(spark, source_dir, as_of), outbox, closed_bucket_range(as_of)[1])
 
 
-def publish_verdicts(spark: SparkSession, judged: DataFrame, outbox: str) -> DataFrame:
-    """Store judged buckets, so the check runs once, publish the flagged ones and withdraw those flagged no longer."""
+def publish_verdicts(spark: SparkSession, judged: DataFrame, outbox: str, end: datetime, start: datetime | None = None) -> DataFrame:
+    """Store judged buckets, so the check runs once, publish the flagged ones and withdraw earlier alerts not flagged now.
+
+    Alerts before ``end`` are withdrawn from ``start`` on, or without it from each metric's first judged bucket, also those
+    of buckets that have no rows any more.
+    """
     table = fresh_dir(spark, "verdicts")
     judged.write.parquet(table)
     judged = spark.read.schema(ALERTS_SCHEMA + ", is_anomaly boolean").parquet(table)
     written = judged.where(F.col("is_anomaly")).drop("is_anomaly")
-    calm = judged.where(~F.coalesce("is_anomaly", F.lit(False))).select("metric", F.col("bucket").alias("period"))
-    published = tables.read_outbox(spark, outbox).where(F.col("kind") == "alert")
-    withdrawn = published.join(calm, ["metric", "period"], "left_semi").select(
-        "kind", "period", "metric", F.lit(None).cast("string").alias("text"))
+    published = tables.read_outbox(spark, outbox).where((F.col("kind") == "alert") & (F.col("period") < instant(end)))
+    if start is not None:
+        published = published.where(F.col("period") >= instant(start))
+    else:
+        since = judged.groupBy("metric").agg(F.min("bucket").alias("since"))
+        published = published.join(since, "metric").where(F.col("period") >= F.col("since"))
+    gone = published.join(written.select("metric", F.col("bucket").alias("period")), ["metric", "period"], "left_anti")
+    withdrawn = gone.select("kind", "period", "metric", F.lit(None).cast("string").alias("text"))
     withdrawn = spark.createDataFrame(withdrawn.collect(), schemas.OUTBOX)  # only alerts that changed their verdict
     tables.write_outbox(alerts_to_outbox(written).unionByName(withdrawn), outbox)
     return written
@@ -158,10 +166,11 @@ def publish_verdicts(spark: SparkSession, judged: DataFrame, outbox: str) -> Dat
 
 def run_alert_backfill_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
     """The outbox after the causal verdicts of seven days were published, and published again twice."""
-    out = fresh_dir(spark, "alert_backfill_outbox")
+    out, as_of = fresh_dir(spark, "alert_backfill_outbox"), settings(spark).alert_as_of
+    start, end = closed_bucket_range(as_of, days=7)
     for _ in range(3):
-        bands = anomaly_bands(spark, source_dir, settings(spark).alert_as_of, days=7, causal=True)
-        publish_verdicts(spark, with_alert_text(spark, source_dir, bands), f"{out}/outbox")
+        bands = anomaly_bands(spark, source_dir, as_of, days=7, causal=True)
+        publish_verdicts(spark, with_alert_text(spark, source_dir, bands), f"{out}/outbox", end, start)
     return tables.read_outbox(spark, f"{out}/outbox")
 
 
@@ -232,17 +241,17 @@ def _series_sql(start: str, by: str = "", where: str | None = None) -> str:
             f"FROM ({' UNION ALL '.join(parts)}) s JOIN metric_registry r ON r.metric = s.metric")
 
 
-def bands_sql(start: str, causal: bool, by: str = "", where: str | None = None) -> str:
+def bands_sql(start: str, causal: bool, by: str = "", where: str | None = None, width: float = 5.0, window: int = 5) -> str:
     part = "metric" + (f", {by}" if by else "")
-    frame = "ROWS BETWEEN 4 PRECEDING AND CURRENT ROW" if causal else "ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING"
+    frame = f"ROWS BETWEEN {window - 1} PRECEDING AND CURRENT ROW" if causal else "ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING"
     return f"""
 WITH s AS ({_series_sql(start, by, where)}),
 q AS (SELECT {part}, bucket, value, LAG(value) OVER w AS prev,
-             CASE WHEN COUNT(value) OVER w5 = 5 THEN quantile_cont(value, 0.25) OVER w5 END AS q25,
-             CASE WHEN COUNT(value) OVER w5 = 5 THEN quantile_cont(value, 0.75) OVER w5 END AS q75
+             CASE WHEN COUNT(value) OVER w5 = {window} THEN quantile_cont(value, 0.25) OVER w5 END AS q25,
+             CASE WHEN COUNT(value) OVER w5 = {window} THEN quantile_cont(value, 0.75) OVER w5 END AS q75
       FROM s WINDOW w AS (PARTITION BY {part} ORDER BY bucket),
-                    w5 AS (PARTITION BY {part} ORDER BY bucket ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)),
-r AS (SELECT *, q25 - 5.0 * (q75 - q25) AS raw_lower, q75 + 5.0 * (q75 - q25) AS raw_upper FROM q),
+                    w5 AS (PARTITION BY {part} ORDER BY bucket ROWS BETWEEN {window} PRECEDING AND 1 PRECEDING)),
+r AS (SELECT *, q25 - {width} * (q75 - q25) AS raw_lower, q75 + {width} * (q75 - q25) AS raw_upper FROM q),
 b AS (SELECT *, round_even(AVG(raw_lower) OVER c * 1000000.0, 0) / 1000000.0 AS lower,
                 round_even(AVG(raw_upper) OVER c * 1000000.0, 0) / 1000000.0 AS upper
       FROM r WINDOW c AS (PARTITION BY {part} ORDER BY bucket {frame}))

@@ -31,10 +31,6 @@ def message_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return filter_history(valid_messages(spark, source_dir), settings(spark).report_as_of)
 
 
-# Days one backfill job covers unless the caller says otherwise, whatever the size of the logs.
-BACKFILL_DAYS = 7
-
-
 # Check SQL (DuckDB dialect) for the valid rows of each log, with their UTC date ``d``.
 # The job modules build their checking queries from these.
 VALID_FEED_SQL = """

@@ -6,6 +6,7 @@ Change tables only need the 30 days before their 31 output dates, so their scans
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +66,11 @@ def new_users_until(spark: SparkSession, source_dir: str, last: date) -> DataFra
     return daily.daily_new_users(daily.first_seen(feed, messages))
 
 
-def new_user_changes(spark: SparkSession, source_dir: str, last: date, days: int = REPORT_DAYS) -> DataFrame:
-    new = new_users_until(spark, source_dir, last).where(F.col("event_date").isin(days_needed(last, days)))
+def new_user_changes(spark: SparkSession, source_dir: str, last: date, days: int = REPORT_DAYS,
+                     new_users_on: Callable[[list[date]], DataFrame] | None = None) -> DataFrame:
+    """New users with their changes; ``new_users_on`` gives the daily table for a list of days, without it all logs are read."""
+    needed = days_needed(last, days)
+    new = new_users_on(needed) if new_users_on else new_users_until(spark, source_dir, last).where(F.col("event_date").isin(needed))
     return compare.changes_report(new, NEW_USER_METRICS, last, days)
 
 
@@ -158,7 +162,7 @@ def latest_feed_day(spark: SparkSession, source_dir: str, last: date) -> date |
 
 
 def app_report(spark: SparkSession, source_dir: str, day: date, days: int = REPORT_DAYS,
-               how: str = "left") -> DataFrame:
+               how: str = "left", new_users_on: Callable[[list[date]], DataFrame] | None = None) -> DataFrame:
     """The app report table: feed, active-user, new-user and messenger metrics with their changes.
 
     The logs are read once, for only the dates the output and its comparisons need, and
@@ -173,7 +177,7 @@ def app_report(spark: SparkSession, source_dir: str, day: date, days: int = REPO
     present = F.col("feed_users").isNotNull()
     if how == "inner":
         present = present & F.col("senders").isNotNull()
-    joined = combined.where(present).join(new_user_changes(spark, source_dir, day, days), "event_date", how)
+    joined = combined.where(present).join(new_user_changes(spark, source_dir, day, days, new_users_on), "event_date", how)
     order = ["event_date"]
     for metrics in (FEED_METRICS, DAU_METRICS, NEW_USER_METRICS, MESSAGE_METRICS):
         order += metrics + [f"{m}_change_{k}d" for m in metrics for k in compare.OFFSETS]
@@ -185,12 +189,13 @@ def run_app_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return sort_rows(app_report(spark, source_dir, settings(spark).report_day, how="inner"), ["event_date"])
 
 
-def app_report_text(spark: SparkSession, source_dir: str, last: date) -> DataFrame:
+def app_report_text(spark: SparkSession, source_dir: str, last: date,
+                    new_users_on: Callable[[list[date]], DataFrame] | None = None) -> DataFrame:
     """The app report text for the latest feed day up to ``last``."""
     day = latest_feed_day(spark, source_dir, last)
     if day is None:
         return spark.createDataFrame([], "event_date date, report_text string")
-    return text.app_report_text(app_report(spark, source_dir, day, days=1))
+    return text.app_report_text(app_report(spark, source_dir, day, days=1, new_users_on=new_users_on))
 
 
 def publish_app_report(spark: SparkSession, source_dir: str, table: str, outbox: str, last: date) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import schemas
@@ -15,7 +16,7 @@ from feedlens.operators.filters import filter_days
 from feedlens.plans.common import REPORT_DAY_SQL as _D
 from feedlens.plans.common import VALID_FEED_SQL as _F
 from feedlens.plans.common import VALID_MESSAGES_SQL as _M
-from feedlens.plans.common import BACKFILL_DAYS, settings, valid_feed, valid_messages
+from feedlens.plans.common import settings, valid_feed, valid_messages
 from feedlens.session import fresh_dir, tables_dir
 from feedlens.settings import report_day
 from feedlens.sources import tables
@@ -74,6 +75,34 @@ def run_slice_archive_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     return slices.slice_archive_repeats(read_slice_archive(spark, source_dir))
 
 
+def reconcile_slices(archive: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Archived slices against recomputed ones, slice by slice: status, number of alike archive rows, and differences.
+
+    Alike archive rows become one; loads of a slice that disagree are compared each by itself. A slice is ``same``,
+    ``different``, ``missing`` from the archive, or ``extra`` in it.
+    """
+    key, measures = ["event_date", "dimension", "dimension_value"], schemas.SLICE_MEASURES
+    old = archive.groupBy(*key, *measures).agg(F.count("*").alias("archive_rows"))
+    new = recomputed.select(*key, *[F.col(m).alias(f"new_{m}") for m in measures])
+    both = old.join(new, key, "full")
+    differences = [(F.col(f"new_{m}") - F.col(m)).cast("long").alias(f"{m}_diff") for m in measures]
+    equal = reduce(Column.__and__, [F.col(f"new_{m}") == F.col(m) for m in measures])
+    status = (F.when(F.col("archive_rows").isNull(), "missing").when(F.col("new_views").isNull(), "extra")
+              .when(equal, "same").otherwise("different"))
+    return both.select(*key, status.alias("status"), F.coalesce("archive_rows", F.lit(0)).alias("archive_rows"), *differences)
+
+
+def run_slice_archive_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The archived slice table against slices recomputed from the logs, on the dates that both can have."""
+    run = settings(spark)
+    archive = read_slice_archive(spark, source_dir).where(F.col("event_date").between(F.lit(run.log_start.date()), F.lit(run.report_day)))
+    first, last = archive.agg(F.min("event_date"), F.max("event_date")).first()
+    if first is None:
+        first = last = run.report_day  # no archived date: every recomputed slice is left out below
+    slices_now = slice_report(read_feed(spark, source_dir), read_messages(spark, source_dir), first, last)
+    return reconcile_slices(archive, slices_now.join(archive.select("event_date").distinct(), "event_date", "left_semi"))
+
+
 def slice_report(feed: DataFrame, messages: DataFrame, first: date, last: date,
                  dims: Sequence[str] = slices.DIMENSIONS) -> DataFrame:
     """Slices of the days ``first..last`` from valid rows; each day uses only its own rows."""
@@ -123,13 +152,13 @@ def existing_days(spark: SparkSession, table: str) -> set[date]:
 
 
 def backfill_slices(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str,
-                    first: date, last: date, chunk_days: int = BACKFILL_DAYS, redo: bool = True) -> list[date]:
-    """Write the slices of ``first..last`` into ``table``, one run of consecutive days per job.
+                    first: date, last: date, chunk_days: int | None = None, redo: bool = True) -> list[date]:
+    """Write the slices of ``first..last`` into ``table``, in one job unless ``chunk_days`` asks for smaller ones.
 
     Each job replaces exactly its days' partitions, so a stopped backfill is finished by
     running it again: with ``redo=False`` days already present are skipped, and with the
-    default every requested day is rewritten, also one that has no log rows any more. A job
-    covers ``chunk_days`` days. Returns the days that were computed.
+    default every requested day is rewritten, also one that has no log rows any more. Each job
+    covers consecutive days. Returns the days that were computed.
     """
     tables.ensure_slice_table(spark, table)
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
@@ -140,7 +169,7 @@ def backfill_slices(spark: SparkSession, feed: DataFrame, messages: DataFrame, t
         return days
     runs: list[list[date]] = []
     for d in days:
-        if runs and (d - runs[-1][0]).days < chunk_days and (d - runs[-1][-1]).days == 1:
+        if runs and (chunk_days is None or (d - runs[-1][0]).days < chunk_days) and (d - runs[-1][-1]).days == 1:
             runs[-1].append(d)
         else:
             runs.append([d])
@@ -150,7 +179,7 @@ def backfill_slices(spark: SparkSession, feed: DataFrame, messages: DataFrame, t
 
 
 def run_slice_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The slice table from the first logged day of the log span to the report day, written a week at a time."""
+    """The slice table from the first logged day of the log span to the report day."""
     run = settings(spark)
     table = tables_dir(spark, "slice_backfill") + "/slices"
     feed, messages, last = read_feed(spark, source_dir), read_messages(spark, source_dir), run.report_day
@@ -280,3 +309,17 @@ FROM slice_archive GROUP BY event_date, dimension, dimension_value HAVING COUNT(
 
 SLICE_TABLE_RERUN_SQL = f"""
 SELECT * FROM ({SLICE_BACKFILL_SQL}) WHERE event_date BETWEEN {_D} - 1 AND {_D}"""
+
+
+SLICE_ARCHIVE_RECONCILIATION_SQL = f"""
+WITH a AS (SELECT *, COUNT(*) AS archive_rows FROM slice_archive WHERE event_date BETWEEN DATE '2026-08-24' AND {_D} GROUP BY ALL),
+     n AS (SELECT * FROM ({SLICE_BACKFILL_SQL}) WHERE event_date IN (SELECT event_date FROM a))
+SELECT a.event_date, a.dimension, a.dimension_value,
+       CASE WHEN n.views IS NULL THEN 'extra'
+            WHEN (n.views, n.likes, n.messages_received, n.messages_sent, n.users_received, n.users_sent)
+               = (a.views, a.likes, a.messages_received, a.messages_sent, a.users_received, a.users_sent) THEN 'same' ELSE 'different' END AS status,
+       a.archive_rows, {', '.join(f'n.{m} - a.{m} AS {m}_diff' for m in schemas.SLICE_MEASURES)}
+FROM a LEFT JOIN n USING (event_date, dimension, dimension_value)
+UNION ALL
+SELECT event_date, dimension, dimension_value, 'missing', 0, NULL, NULL, NULL, NULL, NULL, NULL
+FROM n ANTI JOIN a USING (event_date, dimension, dimension_value)"""

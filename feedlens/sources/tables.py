@@ -14,7 +14,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from feedlens import schemas
 from feedlens.functions import utc_minute_label
-from feedlens.session import fresh_dir
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -65,22 +64,18 @@ def write_slices(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def replace_slice_days(df: DataFrame, path: str, days: list[date]) -> None:
     """Replace every one of ``days``, also those without a row in ``df``.
 
-    A partition can only be overwritten by rows, so a day that had slices and has none now is left
-    with one row of nulls, which ``read_slices`` hides.
+    A partition can only be overwritten by rows, so a day that had slices and has none now keeps its old files at
+    first; it is then left with one row of nulls, which ``read_slices`` and the catalog's view hide.
     """
     spark = df.sparkSession
-    staged = fresh_dir(spark, "slice-days")
-    df.select(*schemas.SLICES.fieldNames()).write.parquet(staged)
-    rows = spark.read.schema(schemas.SLICES).parquet(staged)
-    stale = set(partition_values(spark, path, "event_date")) & {str(d) for d in days}
+    before = partition_files(spark, path, "event_date", {str(d) for d in days})
+    write_slices(df, path)
+    after = partition_files(spark, path, "event_date", set(before))
+    stale = sorted(day for day, files in before.items() if files and after.get(day) == files)
     if stale:
-        stale -= {str(r.event_date) for r in rows.select("event_date").distinct().collect()}
-    if stale:
-        empty = [tuple(date.fromisoformat(day) if name == "event_date" else None for name in schemas.SLICES.fieldNames())
-                 for day in sorted(stale)]
+        empty = [tuple(date.fromisoformat(day) if name == "event_date" else None for name in schemas.SLICES.fieldNames()) for day in stale]
         nullable = StructType([StructField(f.name, f.dataType, True) for f in schemas.SLICES.fields])
-        rows = rows.unionByName(spark.createDataFrame(empty, nullable))
-    write_slices(rows, path)
+        write_slices(spark.createDataFrame(empty, nullable), path)
 
 
 def read_slices(spark: SparkSession, path: str) -> DataFrame:
@@ -127,6 +122,14 @@ def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
     return sorted(values)
 
 
+def partition_files(spark: SparkSession, root: str, column: str, values: set[str]) -> dict[str, set[str]]:
+    """Names of the files in each ``column=value`` folder that exists."""
+    found = values & set(partition_values(spark, root, column))
+    path = lambda value: spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{column}={value}")
+    fs = path("").getFileSystem(spark._jsc.hadoopConfiguration())
+    return {value: {status.getPath().getName() for status in fs.listStatus(path(value))} for value in found}
+
+
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: list[str]) -> None:
     """Name a Parquet table folder in the session catalog (the metastore on a cluster).
 
@@ -142,5 +145,6 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
 
 
 def register_slice_table(spark: SparkSession, name: str, path: str) -> None:
-    """The slice table under a catalog name, ordered by date, dimension and value on write."""
-    register_table(spark, name, path, schemas.SLICES, ["event_date"])
+    """The slice table under a catalog name: a view of its days, without the marks of emptied ones."""
+    register_table(spark, f"{name}_days", path, schemas.SLICES, ["event_date"])
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {name}_days WHERE dimension IS NOT NULL")

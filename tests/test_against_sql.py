@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedlens.plans import alerts, daily, first_seen, ingest, outbox, reports, slices, streams
+from feedlens.plans import alert_review, alerts, audience, daily, first_seen, ingest, outbox, reports, scheduled, slices, streams
 from oracle_support import data_dir, diff, duck
 
 CASES = {
@@ -33,6 +33,12 @@ CASES = {
     "slice_table_rerun": (slices.run_slice_table_rerun, slices.SLICE_TABLE_RERUN_SQL),
     "slice_table_load": (slices.run_slice_table_load, slices.SLICE_TABLE_LOAD_SQL),
     "slice_archive_repeats": (slices.run_slice_archive_repeats, slices.SLICE_ARCHIVE_REPEATS_SQL),
+    "slice_archive_reconciliation": (slices.run_slice_archive_reconciliation, slices.SLICE_ARCHIVE_RECONCILIATION_SQL),
+    "scheduled_week_tables": (scheduled.run_scheduled_week_tables, scheduled.SCHEDULED_WEEK_TABLES_SQL),
+    "new_user_retention": (audience.run_new_user_retention, audience.NEW_USER_RETENTION_SQL),
+    "weekly_audience_changes": (audience.run_weekly_audience_changes, audience.WEEKLY_AUDIENCE_CHANGES_SQL),
+    "alert_breakdown": (alert_review.run_alert_breakdown, alert_review.ALERT_BREAKDOWN_SQL),
+    "alert_sensitivity": (alert_review.run_alert_sensitivity, alert_review.ALERT_SENSITIVITY_SQL),
     "dau_changes": (reports.run_dau_changes, reports.DAU_CHANGES_SQL),
     "new_user_changes": (reports.run_new_user_changes, reports.NEW_USER_CHANGES_SQL),
     "feed_changes": (reports.run_feed_changes, reports.FEED_CHANGES_SQL),
@@ -84,7 +90,8 @@ def test_job_matches_sql_on_odd_tables(spark, odd_tables, name):
     assert diff(job(spark, src), con, sql) is None
 
 
-@pytest.mark.parametrize("name", ["daily_slice_report", "anomaly_bands", "app_report_text", "dau_changes"])
+@pytest.mark.parametrize("name", ["daily_slice_report", "anomaly_bands", "app_report_text", "dau_changes", "new_user_retention",
+                                  "weekly_audience_changes", "alert_breakdown", "alert_sensitivity"])
 def test_job_matches_sql_on_smallest_store(spark, test_data, name):
     src = data_dir("sf0.001")
     job, sql = CASES[name]
