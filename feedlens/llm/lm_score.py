@@ -21,8 +21,6 @@ from feedlens.llm.text_blocks import mix, text_blocks
 from feedlens.session import fresh_dir
 
 CHUNK_DOCUMENTS = 6000
-#: One chunk in so many serves to learn the weights.
-HELD_SHARE = 8
 BUCKETS = 20
 _END = np.uint64(0x5851F42D4C957F2D)
 
@@ -151,8 +149,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
         cells, count = np.unique(np.stack([_bucket(context), *steps]), axis=1, return_counts=True)
         return pa.table({"bucket": cells[0], "pair": cells[1], "word": cells[2], "n": count})
 
-    held = F.col("chunk") % HELD_SHARE == 0
-    cells = (rows.filter(held).groupBy("chunk").cogroup(answers.filter(held).groupBy("chunk"))
+    cells = (rows.groupBy("chunk").cogroup(answers.groupBy("chunk"))
              .applyInArrow(histogram, "bucket long, pair long, word long, n long")
              .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas().to_numpy(np.float64).reshape(-1, 4))
     chance = lambda steps: np.where(steps == -999, 0.0, 2.0 ** (steps / 4))

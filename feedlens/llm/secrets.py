@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -60,6 +61,16 @@ def word_ranks(documents: DataFrame) -> dict[str, int]:
     return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in _WORD_RANK.items()}
 
 
+def _run_ends(start: int, end: int) -> Iterator[int]:
+    """Where a repeat or walk from ``start`` may stop: anywhere from three characters on, so that a word can begin within it.
+
+    Of a very long one only ends near its start and its end are tried; a word from further inside would not reach beyond it.
+    """
+    near = min(end, start + 2 * _LONGEST_WORD)
+    yield from range(start + 3, near + 1)
+    yield from range(max(near + 1, end - _LONGEST_WORD), end + 1)
+
+
 def guess_cost(value: str, ranks: dict[str, int] = _WORD_RANK) -> float:
     """Base-10 logarithm of the guesses that the cheapest way to build ``value`` takes.
 
@@ -90,14 +101,14 @@ def guess_cost(value: str, ranks: dict[str, int] = _WORD_RANK) -> float:
             repeat = i + 1
             while repeat < n and value[repeat] == value[i]:
                 repeat += 1
-            if repeat - i >= 3:
-                best[repeat] = min(best[repeat], here + math.log10(95 * (repeat - i)))
+        for j in _run_ends(i, repeat):
+            best[j] = min(best[j], here + math.log10(95 * (j - i)))
         if walk <= i + 1:
             walk = i + 1
             while walk < n and low[walk - 1:walk + 1] in _NEXT_KEYS:
                 walk += 1
-            if walk - i >= 3:
-                best[walk] = min(best[walk], here + math.log10(47 * (walk - i)))
+        for j in _run_ends(i, walk):
+            best[j] = min(best[j], here + math.log10(47 * (j - i)))
     return best[n]
 
 
