@@ -18,7 +18,7 @@ import sys
 from feedlens.settings import now
 
 PLAN_MODULES = ["daily", "slices", "reports", "first_seen", "alerts", "ingest", "outbox", "streams",
-                "scheduled", "audience", "alert_review"]
+                "scheduled", "audience", "alert_review", "rolling_users"]
 
 
 def jobs() -> dict:
