@@ -22,6 +22,8 @@ from feedlens.session import fresh_dir
 
 CHUNK_DOCUMENTS = 6000
 BUCKETS = 20
+#: Probabilities are rounded to quarter powers of two; there are fewer of them than this.
+_STEPS = 1000
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -146,8 +148,9 @@ def score_documents(documents: DataFrame) -> DataFrame:
         word, context, pair = (np.maximum(c[train] - 1, 0) for c in (counted.word, counted.context, counted.pair))
         shares = _shares(word, context, pair, n - 1, v)
         steps = np.where(shares[:2] > 0, np.rint(4 * np.log2(np.maximum(shares[:2], 1e-30))), -999).astype(np.int64)
-        cells, count = np.unique(np.stack([_bucket(context), *steps]), axis=1, return_counts=True)
-        return pa.table({"bucket": cells[0], "pair": cells[1], "word": cells[2], "n": count})
+        # one number for each cell, as sorting these takes a fraction of the memory of sorting triples
+        cells, count = np.unique((_bucket(context) * _STEPS - steps[0]) * _STEPS - steps[1], return_counts=True)
+        return pa.table({"bucket": cells // _STEPS ** 2, "pair": -(cells // _STEPS % _STEPS), "word": -(cells % _STEPS), "n": count})
 
     cells = (rows.groupBy("chunk").cogroup(answers.groupBy("chunk"))
              .applyInArrow(histogram, "bucket long, pair long, word long, n long")
