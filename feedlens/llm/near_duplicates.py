@@ -5,6 +5,10 @@ all sets list their shingles in one global order. Rare shingles come first and a
 signatures by themselves. Frequent shingles (common passages, large groups of copies) would
 pair up everything that holds them, so they come last, prefixes are extended by a few
 of them, and only combinations of two are signatures. Candidates are then verified on whole sets.
+
+Many sets may hold one combination. They are compared with one hub instead of with each other: what
+two of them have in common lies within the hub, which bounds their similarity, or they also share a shingle
+that the hub lacks, which few sets do.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from feedlens.llm.components import connected_components
 from feedlens.llm.text_blocks import mix, text_blocks, within_text, word_runs
@@ -30,8 +34,10 @@ FREQUENT_KEPT = 1 << 20
 COUNTED_SHARE = 0.35
 #: Rare shingles that two prefixes must have in common; prefixes are longer by as much. Chance meetings share fewer.
 SHARED_RARE = 3
-#: Turns in which sets under a frequent combination meet a few random partners before all groups are compared.
-CHAIN_TURNS = 2
+#: Up to this many sets under one signature are compared with each other, more with a hub.
+SMALL_GROUP = 8
+#: Turns in which large groups meet hubs; groups that are still large after them are compared in pairs.
+HUB_TURNS = 4
 _COUNTED = np.uint64(int(COUNTED_SHARE * 2 ** 64))
 
 
@@ -285,6 +291,56 @@ def _possible(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array, perc
     return pa.array(out, pa.bool_())
 
 
+def _against_hubs(sets: pa.Array, hubs: pa.Array, popular: pa.Array, percent: int) -> pa.Array:
+    """Size of each packed set, whether it is similar to its hub, and how it relates to all that its group has in common.
+
+    That is the hub and some popular shingles together. ``shared`` counts the set's shingles in there;
+    ``outside`` lists others as signatures. A similar set holds at least ``percent`` of this one's shingles,
+    so all but the number not accounted for, in hash order, suffice.
+    """
+    sizes, linked, shared, outside = [], [], [], []
+    for x, hub, more in zip(sets, hubs, popular):
+        x, hub = _unpack(x), _unpack(hub)
+        alike = _common(x, hub)
+        known = np.concatenate([hub, np.array(more.as_py(), np.uint64)])
+        rest = x[~np.isin(x, known)]
+        needed = max(1, -(-percent * len(x) // 100) - (len(x) - len(rest)))
+        sizes.append(len(x)), shared.append(len(x) - len(rest))
+        linked.append(100 * alike >= percent * (len(x) + len(hub) - alike))
+        outside.append(rest[:max(len(rest) - needed + 1, 0)].astype(np.int64))
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(linked, pa.bool_()), pa.array(shared, pa.int64()),
+                                       pa.array(outside, pa.list_(pa.int64()))], ["n", "linked", "shared", "outside"])
+
+
+def _better_hubs(met: DataFrame) -> DataFrame:
+    """Per hub: the set of its group closest to what most of the group holds, and the shingles the hub lacks of that."""
+    lists = met.select("hub", "set_key", F.explode("outside").alias("shingle"))
+    popular = (lists.groupBy("hub", "shingle").agg(F.count("*").alias("holders"))
+               .join(met.groupBy("hub").agg(F.count("*").alias("sets")), "hub").filter("2 * holders >= sets").select("hub", "shingle"))
+    gained = lists.join(popular, ["hub", "shingle"]).groupBy("hub", "set_key").agg(F.count("*").alias("gained"))
+    # a popular shingle counts for more than one that may be the hub's own
+    close = 2 * F.col("shared") + 3 * F.coalesce("gained", F.lit(0)) - F.col("n")
+    return (met.join(gained, ["hub", "set_key"], "left").groupBy("hub").agg(F.max(F.struct(close, "set_key"))["set_key"].alias("centre"))
+            .join(popular.groupBy("hub").agg(F.collect_list("shingle").alias("popular")), "hub", "left")
+            .withColumn("popular", F.coalesce("popular", F.array().cast("array<long>"))))
+
+
+def _within_hubs(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one hub's sets that may be similar by their shares of the hub alone: columns a, b.
+
+    One of the two is not similar to the hub itself, else both are linked already.
+    Sizes are matched in steps of 2%, so no set meets all others.
+    """
+    step = lambda n: F.floor(F.log(n) / np.log(1.02)).cast("int")
+    lowest, highest = F.col("n") * percent / 100, F.col("shared") * (100 + percent) / percent - F.col("n")
+    far = (met.filter(~F.col("linked") & (highest >= lowest))
+           .select("hub", F.col("set_key").alias("a"), F.col("n").alias("na"), F.col("shared").alias("sa"),
+                   F.explode(F.sequence(step(lowest) - 1, step(highest) + 1)).alias("step")))
+    near = met.select("hub", F.col("set_key").alias("b"), F.col("n").alias("nb"), F.col("shared").alias("sb"), step(F.col("n")).alias("step"))
+    return far.join(near, ["hub", "step"]).filter(
+        (F.col("a") != F.col("b")) & ((100 + percent) * F.least("sa", "sb") >= percent * (F.col("na") + F.col("nb")))).select("a", "b")
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest document it is linked to.
 
@@ -293,10 +349,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     empty texts have no shingles and stand alone. Repeated rows of a document stay repeated. Rows may share an id or have none; a group
     without any id has a null ``component_id``.
 
-    Equal sets become one before anything is paired. Large groups are never paired in full:
-    first each set is compared with the first holder of a combination;
-    then with random other holders, which joins nearly all that belong together. Only sets still in
-    different groups that share a combination are compared exhaustively.
+    Equal sets become one before anything is paired. Each set is first compared with the first holder of a
+    combination. Where the holders of one are still in different groups, they meet a hub: first the set that shares
+    most combinations with others, then the one closest to what most of them hold. After that, only those sets meet
+    that share a shingle outside the hub, or enough of it.
     """
     spark = documents.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
@@ -344,31 +400,51 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     links = similar(left, whole_sets(keys, "sets-of-pairs"), "links")
     groups = connected_components(links)
 
-    def across() -> DataFrame:
-        """Holders of the combinations that more than one group still holds, with their groups."""
+    def across(members: DataFrame) -> DataFrame:
+        """Holders of the signatures that more than one group still holds, with their groups and number."""
         held = members.distinct().join(groups.withColumnRenamed("node", "set_key"), "set_key", "left") \
             .withColumn("component", F.coalesce("component", "set_key"))
-        split = held.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-        return held.join(split.select("signature"), "signature", "left_semi")
-
-    members = store(across().select("signature", "set_key"), "members")
-    if not members.isEmpty():
-        sets = whole_sets(members.select("set_key"), "sets-of-members")
-        for turn in range(CHAIN_TURNS + 1):
-            held = store(across(), f"across-{turn}")
-            if turn < CHAIN_TURNS:
-                # neighbours in an order of each combination's own: a few random partners for every set
-                order = Window.partitionBy("signature").orderBy(F.xxhash64("set_key", "signature", F.lit(turn)), "set_key")
-                met = held.select("component", F.lag("component").over(order).alias("other"), F.col("set_key").alias("a"),
-                                  F.lag("set_key").over(order).alias("b")).filter("component <> other")
-            else:
-                other = held.select("signature", F.col("set_key").alias("b"), F.col("component").alias("other"))
-                met = held.withColumnRenamed("set_key", "a").join(other, "signature").filter("component < other")
-            met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            more = similar(possible(met, f"possible-{turn}"), sets, f"links-{turn}")
-            if not more.isEmpty():
-                links = links.unionByName(more)
-                groups = connected_components(links)
+        split = held.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("holders"))
+        return held.join(split.filter("x < y").select("signature", "holders"), "signature")
+
+    sets = None
+    for turn in range(HUB_TURNS + 1):
+        held = store(across(members), f"held-{turn}")
+        if held.isEmpty():
+            break
+        if sets is None:  # later turns hold no other sets
+            sets = whole_sets(held.select("set_key"), "sets-of-members")
+        few = held.filter(F.col("holders") <= SMALL_GROUP) if turn < HUB_TURNS else held
+        other = few.select("signature", F.col("set_key").alias("b"), F.col("component").alias("other"))
+        paired = (few.withColumnRenamed("set_key", "a").join(other, "signature").filter("component < other")
+                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        links = links.unionByName(similar(possible(paired, f"possible-{turn}"), sets, f"links-{turn}"))
+        many = held.filter(F.col("holders") > SMALL_GROUP)
+        if turn == HUB_TURNS or many.isEmpty():
+            groups = connected_components(links)
+            break
+        weight = many.groupBy("set_key").agg(F.sum("holders").alias("weight"))
+        hubs = many.join(weight, "set_key").groupBy("signature").agg(F.max(F.struct("weight", "set_key"))["set_key"].alias("hub"))
+        compare = F.arrow_udf(lambda x, hub, popular: _against_hubs(x, hub, popular, percent),
+                              "n long, linked boolean, shared long, outside array<long>")
+
+        def meet(pairs: DataFrame, hubs: DataFrame, name: str) -> DataFrame:
+            """Every set against what is known of its hub's group."""
+            return store(pairs.join(sets, "set_key").join(hubs, "hub").select(
+                "hub", "set_key", "centre", compare("packed", "centre_set", "popular").alias("m"))
+                .select("hub", "set_key", "centre", "m.*"), name)
+
+        packed = lambda key: sets.select(F.col("set_key").alias(key), F.col("packed").alias(f"{key}_set"))
+        pairs = many.join(hubs, "signature").select("set_key", "hub").distinct()
+        first = meet(pairs, packed("centre").withColumn("hub", F.col("centre"))
+                     .withColumn("popular", F.array().cast("array<long>")), f"first-{turn}")
+        met = meet(first.select("hub", "set_key"), _better_hubs(first).join(packed("centre"), "centre"), f"met-{turn}")
+        links = links.unionByName(first.unionByName(met).filter("linked AND centre <> set_key")
+                                  .select(F.col("centre").alias("a"), F.col("set_key").alias("b")))
+        groups = connected_components(links)
+        within = _within_hubs(met, percent).select(F.xxhash64("a", "b").alias("signature"), F.explode(F.array("a", "b")).alias("set_key"))
+        members = (met.select("hub", "set_key", F.explode("outside").alias("shingle"))
+                   .select(F.xxhash64("hub", "shingle").alias("signature"), "set_key").unionByName(within))
     labelled = described.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left") \
         .withColumn("component", F.coalesce("component", "set_key"))
     smallest = labelled.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
