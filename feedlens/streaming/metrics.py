@@ -48,9 +48,10 @@ def bucket_metrics(users: DataFrame, log: str) -> DataFrame:
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch_id``; a replay overwrites them.
 
-    The rows are per-bucket aggregates (a few per metric and batch), so one file is written.
+    The rows are per-bucket aggregates (a few per metric and batch), so one file is written. They are gathered after
+    their aggregation: with ``coalesce`` one task would aggregate all partitions and hold the memory of each until it ends.
     """
-    df.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    df.repartition(1).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from feedlens import schemas
@@ -160,3 +161,30 @@ def test_live_stream_accepts_rows_later_than_its_start(spark):
     rows = spark.range(3).select("id", (start + F.expr("make_interval(0, 0, 0, 0, 0, 0, 0.001)")).alias("time")) \
         .where("id = 0").unionByName(spark.range(1).select("id", (F.current_timestamp() + F.expr("INTERVAL 1 DAY")).alias("time")))
     assert accepted_rows(rows, run).count() == 1
+
+
+def start_memory_case(spark, case, feed, messages, root):
+    registry = spark.createDataFrame([("feed_views", "Feed: views", "feed")], schemas.METRIC_REGISTRY)
+    if case == "alerts":
+        return alerts.start_alert_stream(spark, feed, "feed", registry, root, f"{root}/outbox", RUN)
+    path, log = (feed, "feed") if case == "feed" else (messages, "mssg")
+    return metrics.stream_metrics_15m(spark, path, log, f"{root}/buckets", f"{root}/checkpoint", RUN)
+
+
+@pytest.mark.parametrize("case", ["alerts"])
+def test_memory_of_a_stream_task_does_not_grow_with_partitions(spark, tmp_path, task_memory, case):
+    feed, messages, peaks = str(tmp_path / "feed"), str(tmp_path / "messages"), []
+    write_files(feed, CHUNKS)
+    write_files(messages, CHUNKS)
+    for path in (tmp_path / "messages").iterdir():
+        rows = pq.read_table(path)
+        pq.write_table(rows.rename_columns(["reciever_id" if c == "post_id" else c for c in rows.column_names]), path)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (2, 16):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            peaks.append(task_memory(lambda: start_memory_case(
+                spark, case, feed, messages, str(tmp_path / f"out{partitions}")).awaitTermination()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert 0 < peaks[1] <= 1.5 * peaks[0]
