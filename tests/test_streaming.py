@@ -171,7 +171,7 @@ def start_memory_case(spark, case, feed, messages, root):
     return metrics.stream_metrics_15m(spark, path, log, f"{root}/buckets", f"{root}/checkpoint", RUN)
 
 
-@pytest.mark.parametrize("case", ["alerts", "feed"])
+@pytest.mark.parametrize("case", ["alerts", "feed", "messages"])
 def test_memory_of_a_stream_task_does_not_grow_with_partitions(spark, tmp_path, task_memory, case):
     feed, messages, peaks = str(tmp_path / "feed"), str(tmp_path / "messages"), []
     write_files(feed, CHUNKS)
