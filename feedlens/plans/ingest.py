@@ -1,8 +1,7 @@
 """Batch ingest of the logs: typed rows split into a clean table and a quarantine.
 
-One scan writes both tables: rows are written partitioned by ``status`` (``clean`` or
-``quarantine``), so ``<root>/status=clean`` and ``<root>/status=quarantine`` are the two
-tables. The write replaces the folder, so a rerun never appends.
+``<root>/status=clean`` and ``<root>/status=quarantine`` are the two tables, so both can be read
+at once from ``<root>``. Each write replaces its table, so a rerun never appends.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from feedlens.functions import event_date
 from feedlens.plans.common import settings
 from feedlens.session import fresh_dir
 from feedlens.settings import RunSettings
-from feedlens.sources.logs import read_feed, read_messages, tag_rows
+from feedlens.sources.logs import read_feed, read_messages, tag_rows, write_split
 
 LOG_SCHEMAS = {"feed": schemas.FEED_ACTIONS, "mssg": schemas.MESSAGE_ACTIONS}
 
@@ -31,9 +30,7 @@ def quarantine_path(root: str) -> str:
 
 def ingest(df: DataFrame, root: str, run: RunSettings) -> None:
     """Write the clean rows and the quarantined rows (with their reason) of one log."""
-    tagged = tag_rows(df, run).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-    tagged.write.mode("overwrite").partitionBy("status").parquet(root)
+    write_split(df, root, run)
 
 
 def read_ingested(spark: SparkSession, root: str, log: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens import schemas
 from feedlens.operators import intraday
+from feedlens.plans import ingest as batch_ingest
 from feedlens.settings import RunSettings
 from feedlens.sources import tables
 from feedlens.streaming import alerts, ingest, metrics
@@ -163,6 +164,14 @@ def test_live_stream_accepts_rows_later_than_its_start(spark):
     assert accepted_rows(rows, run).count() == 1
 
 
+def test_ingest_sorts_no_rows(spark, tmp_path, task_memory):
+    folder, root = str(tmp_path / "feed"), str(tmp_path / "ingest")
+    write_files(folder, CHUNKS)
+    feed = spark.read.schema(schemas.FEED_ACTIONS).parquet(folder)
+    assert task_memory(lambda: batch_ingest.ingest(feed, f"{root}/batch", RUN)) == 0
+    assert batch_ingest.read_ingested(spark, f"{root}/batch", "feed").count() == sum(len(c) for c in CHUNKS)
+
+
 def start_memory_case(spark, case, feed, messages, root):
     registry = spark.createDataFrame([("feed_views", "Feed: views", "feed")], schemas.METRIC_REGISTRY)
     if case == "alerts":
