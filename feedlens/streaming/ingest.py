@@ -1,8 +1,7 @@
 """Streaming ingest: the batch ingest's rules applied to each micro-batch.
 
-A micro-batch is tagged once and written once, partitioned by ``status``, under its own
-``batch_id``: ``status=clean`` rows form the clean table and ``status=quarantine`` rows
-(with their reason) the quarantine.
+A micro-batch is written under its own ``batch_id``: ``status=clean`` rows form the clean table
+and ``status=quarantine`` rows (with their reason) the quarantine.
 """
 
 from __future__ import annotations
@@ -13,16 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from feedlens.settings import RunSettings
-from feedlens.sources.logs import tag_rows
+from feedlens.sources.logs import write_split
 from feedlens.streaming.sources import LOGS, log_stream
 
 
 def start_ingest_stream(spark: SparkSession, path: str, log: str, root: str, checkpoint: str,
                         run: RunSettings, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = tag_rows(batch, run).withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-        tagged.write.mode("overwrite").partitionBy("status").parquet(f"{root}/batch_id={batch_id}")
+        write_split(batch, f"{root}/batch_id={batch_id}", run)
 
     writer = (log_stream(spark, path, log, max_files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(handle))

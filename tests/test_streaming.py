@@ -169,6 +169,7 @@ def test_ingest_sorts_no_rows(spark, tmp_path, task_memory):
     write_files(folder, CHUNKS)
     feed = spark.read.schema(schemas.FEED_ACTIONS).parquet(folder)
     assert task_memory(lambda: batch_ingest.ingest(feed, f"{root}/batch", RUN)) == 0
+    assert task_memory(lambda: ingest.start_ingest_stream(spark, folder, "feed", f"{root}/rows", f"{root}/ck", RUN).awaitTermination()) == 0
     assert batch_ingest.read_ingested(spark, f"{root}/batch", "feed").count() == sum(len(c) for c in CHUNKS)
 
 
