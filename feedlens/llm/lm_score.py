@@ -22,6 +22,8 @@ from feedlens.session import fresh_dir
 
 CHUNK_DOCUMENTS = 6000
 BUCKETS = 20
+#: Probabilities are computed for so many tokens of a chunk at a time.
+PART_TOKENS = 1 << 19
 #: Probabilities are rounded to quarter powers of two; there are fewer of them than this.
 _STEPS = 1000
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -48,10 +50,17 @@ def _keys(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _distinct(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys of a chunk, and where its tokens and pairs stand among them."""
+    """Sorted distinct keys of a chunk, and where its tokens and pairs stand among them.
+
+    Tokens and pairs are sorted apart, which takes half the memory; a key stands behind the smaller ones of both kinds.
+    """
     single, pair = _keys(tokens)
-    keys, at = np.unique(np.concatenate([single, pair]), return_inverse=True)
-    return keys, at[:len(tokens)], at[len(tokens):]
+    words, word_at = np.unique(single, return_inverse=True)
+    del single
+    pairs, pair_at = np.unique(pair, return_inverse=True)
+    del pair
+    return (np.sort(np.concatenate([words, pairs])), (np.arange(len(words)) + np.searchsorted(pairs, words))[word_at],
+            (np.arange(len(pairs)) + np.searchsorted(words, pairs))[pair_at])
 
 
 def _ask(table: pa.Table, ranges: int) -> pa.Table:
@@ -59,7 +68,7 @@ def _ask(table: pa.Table, ranges: int) -> pa.Table:
     tokens, owner = _tokens(table.column("text").combine_chunks())
     keys, single, pair = _distinct(tokens)
     train = table.column("train").to_numpy()[owner]
-    counts = np.bincount(np.concatenate([single[train], pair[train]]), minlength=len(keys)).astype("<u4")
+    counts = sum(np.bincount(at[train], minlength=len(keys)) for at in (single, pair)).astype("<u4")
     cuts = np.searchsorted(keys, np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges))
     rows = [(i, k.tobytes(), c.tobytes()) for i, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))) if len(k)]
     chunk = table.column("chunk")[0].as_py()
@@ -94,11 +103,17 @@ class _Counted:
         _, single, pair = _distinct(tokens)
         order = np.argsort(answers.column("range").to_numpy())
         blobs = answers.column("totals").to_pylist()
-        totals = np.concatenate([np.frombuffer(blobs[i], "<u4") for i in order]).astype(np.int64)
+        totals = np.concatenate([np.frombuffer(blobs[i], "<u4") for i in order])
         self.word, self.pair = totals[single], totals[pair]
         ends = self.word[-1]  # every text ends once, and begins after an end
         self.context = np.concatenate([[ends], self.word[:-1]])
 
+    def parts(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """The tokens part by part: where the part stands, and its counts of tokens, contexts and pairs."""
+        for first in range(0, len(self.word), PART_TOKENS):
+            at = slice(first, first + PART_TOKENS)
+            yield at, *(counts[at].astype(np.int64) for counts in (self.word, self.context, self.pair))
+
 
 def _bucket(context: np.ndarray) -> np.ndarray:
     return np.minimum(np.ceil(np.log2(context + 1)).astype(np.int64), BUCKETS - 1)
@@ -144,12 +159,15 @@ def score_documents(documents: DataFrame) -> DataFrame:
     def histogram(table: pa.Table, totals: pa.Table) -> pa.Table:
         """Occurrences in training texts by context bucket and rounded probabilities, each without itself."""
         counted = _Counted(table, totals)
-        train = table.column("train").to_numpy()[counted.owner]
-        word, context, pair = (np.maximum(c[train] - 1, 0) for c in (counted.word, counted.context, counted.pair))
-        shares = _shares(word, context, pair, n - 1, v)
-        steps = np.where(shares[:2] > 0, np.rint(4 * np.log2(np.maximum(shares[:2], 1e-30))), -999).astype(np.int64)
-        # one number for each cell, as sorting these takes a fraction of the memory of sorting triples
-        cells, count = np.unique((_bucket(context) * _STEPS - steps[0]) * _STEPS - steps[1], return_counts=True)
+        train, found = table.column("train").to_numpy(), []
+        for at, *counts in counted.parts():
+            known = train[counted.owner[at]]
+            word, context, pair = (np.maximum(c[known] - 1, 0) for c in counts)
+            shares = _shares(word, context, pair, n - 1, v)
+            steps = np.where(shares[:2] > 0, np.rint(4 * np.log2(np.maximum(shares[:2], 1e-30))), -999).astype(np.int64)
+            # one number for each cell, as sorting these takes a fraction of the memory of sorting triples
+            found.append(np.unique((_bucket(context) * _STEPS - steps[0]) * _STEPS - steps[1], return_counts=True))
+        cells, count = (np.concatenate(x) for x in zip(*found))
         return pa.table({"bucket": cells // _STEPS ** 2, "pair": -(cells // _STEPS % _STEPS), "word": -(cells % _STEPS), "n": count})
 
     cells = (rows.groupBy("chunk").cogroup(answers.groupBy("chunk"))
@@ -162,12 +180,14 @@ def score_documents(documents: DataFrame) -> DataFrame:
     def score(table: pa.Table, totals: pa.Table) -> pa.Table:
         counted = _Counted(table, totals)
         size = table.num_rows
-        mixed = (_shares(counted.word, counted.context, counted.pair, n, v) * weights[_bucket(counted.context)].T).sum(axis=0)
-        base = np.log10((counted.word + 0.5) / (n + 0.5 * (v + 1)))
+        base, mixed = np.empty(len(counted.word)), np.empty(len(counted.word))
+        for at, word, context, pair in counted.parts():
+            mixed[at] = np.log10((_shares(word, context, pair, n, v) * weights[_bucket(context)].T).sum(axis=0))
+            base[at] = np.log10((word + 0.5) / (n + 0.5 * (v + 1)))
         per_text = lambda values=None: np.bincount(counted.owner, values, minlength=size)
         return pa.table({"doc_id": table.column("doc_id"), "n_tokens": per_text().astype(np.int64),
                          "n_known": per_text(counted.word > 0).astype(np.int64), "train_tokens": np.full(size, n, np.int64),
-                         "base_score": per_text(base), "score": per_text(np.log10(mixed))})
+                         "base_score": per_text(base), "score": per_text(mixed)})
 
     return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
