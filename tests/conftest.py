@@ -30,7 +30,7 @@ def spark():
 def task_memory(spark):
     """A function that calls ``run`` and returns the most memory, in MB, that any one task took for sorts and aggregations."""
     def lines():
-        folder = spark.conf.get("spark.eventLog.dir").removeprefix("file://")
+        folder = spark.sparkContext.getConf().get("spark.eventLog.dir").removeprefix("file://")
         for path in sorted(glob.glob(f"{folder}/**/events_*", recursive=True)):
             with open(path) as log:
                 yield from (line for line in log if line.endswith("\n"))
