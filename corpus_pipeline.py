@@ -39,9 +39,9 @@ def take_out_secrets(spark: SparkSession, docs: DataFrame, store_dir: str) -> Da
 def mix_languages(spark: SparkSession, docs: DataFrame, store_dir: str) -> DataFrame:
     """Repeat documents of languages that are short of their share of the mix; none is dropped."""
     model = mixing.train_domain_model(docs.select("doc_id", "text", F.col("lang").alias("domain")), list(LANGUAGE_TARGETS))
-    plan = mixing.fit_rates(mixing.domain_memberships(docs.select("text"), model), LANGUAGE_TARGETS)
-    rated = mixing.apply_rates(mixing.domain_memberships(docs, model), plan)
-    return rated.filter("copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    members = stored(spark, mixing.domain_memberships(docs, model), "memberships")
+    rated = mixing.apply_rates(members, mixing.fit_rates(members, LANGUAGE_TARGETS))
+    return rated.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, store_dir: str) -> DataFrame:
