@@ -36,7 +36,8 @@ COUNTED_SHARE = 0.35
 SHARED_RARE = 3
 #: Up to this many sets under one signature are compared with each other, more with a hub.
 SMALL_GROUP = 8
-#: Turns in which large groups meet hubs; groups that are still large after them are compared in pairs.
+#: Most turns in which large groups meet hubs. They end early when a turn leaves more than half of the rows in large groups;
+#: groups that are still large then are compared in pairs.
 HUB_TURNS = 4
 _COUNTED = np.uint64(int(COUNTED_SHARE * 2 ** 64))
 
@@ -407,20 +408,22 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
         split = held.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("holders"))
         return held.join(split.filter("x < y").select("signature", "holders"), "signature")
 
-    sets = None
+    sets, large = None, float("inf")
     for turn in range(HUB_TURNS + 1):
         held = store(across(members), f"held-{turn}")
         if held.isEmpty():
             break
         if sets is None:  # later turns hold no other sets
             sets = whole_sets(held.select("set_key"), "sets-of-members")
-        few = held.filter(F.col("holders") <= SMALL_GROUP) if turn < HUB_TURNS else held
+        many = held.filter(F.col("holders") > SMALL_GROUP)
+        before, large = large, many.count()
+        last = turn == HUB_TURNS or not large or 2 * large > before  # hubs have told apart what they can
+        few = held if last else held.filter(F.col("holders") <= SMALL_GROUP)
         other = few.select("signature", F.col("set_key").alias("b"), F.col("component").alias("other"))
         paired = (few.withColumnRenamed("set_key", "a").join(other, "signature").filter("component < other")
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         links = links.unionByName(similar(possible(paired, f"possible-{turn}"), sets, f"links-{turn}"))
-        many = held.filter(F.col("holders") > SMALL_GROUP)
-        if turn == HUB_TURNS or many.isEmpty():
+        if last:
             groups = connected_components(links)
             break
         weight = many.groupBy("set_key").agg(F.sum("holders").alias("weight"))

@@ -37,6 +37,19 @@ def test_groups_equal_brute_force(spark, monkeypatch, frequent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force.near_duplicate_groups(docs)
 
 
+def test_hub_turns_end_when_large_groups_stay(spark, monkeypatch):
+    rng, docs, passes, group = random.Random(1), [], [], near_duplicates.connected_components
+    for i in range(150):  # made-up near copies of one text, most of them just not similar enough
+        words = [f"w{j}" for j in range(100)]
+        for j in rng.sample(range(100), 3):
+            words[j] += "ab"[rng.randrange(2)]
+        docs.append((i, " ".join(words)))
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda links: (passes.append(1), group(links))[1])
+    rows = near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force.near_duplicate_groups(docs)
+    assert len(passes) < near_duplicates.HUB_TURNS + 2
+
+
 def test_removed_repeats_equal_brute_force(spark):
     rng = random.Random(4)
     text = lambda n: "".join(rng.choices("abcdefgh é\n", k=n))
