@@ -1,8 +1,8 @@
-"""Connected components of a table of links, computed with joins and aggregations only."""
+"""Connected components of a table of links, computed with windows and aggregations only."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from feedlens.session import fresh_dir
 
@@ -29,15 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     # a > b throughout: b is the candidate for a's component
     edges = store(links.filter("a IS NOT NULL AND b IS NOT NULL AND a <> b")
                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "start")
-    state, rounds = checksum(edges), 0
+    state, rounds, node = checksum(edges), 0, Window.partitionBy("a")
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("m"))
-        large = (both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(low, "a")
-        small = (small.filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .unionByName(low.select("a", F.col("m").alias("b")))).distinct()
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).withColumn("m", F.min("b").over(node))
+        large = (both.filter("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+                 .withColumn("m", F.min("b").over(node)))
+        # every node and its neighbours go to the smallest of them
+        small = large.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).filter("a <> b").distinct()
         rounds += 1
         edges = store(small, f"round-{rounds}")
         before, state = state, checksum(edges)

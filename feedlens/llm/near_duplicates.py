@@ -8,7 +8,8 @@ of them, and only combinations of two are signatures. Candidates are then verifi
 
 Many sets may hold one combination. They are compared with one hub instead of with each other: what
 two of them have in common lies within the hub, which bounds their similarity, or they also share a shingle
-that the hub lacks, which few sets do.
+that the hub lacks, which few sets do. Combinations whose heaviest holders are linked already have one hub, so a
+large group of near copies meets one text and not hundreds.
 """
 
 from __future__ import annotations
@@ -34,10 +35,9 @@ FREQUENT_KEPT = 1 << 20
 COUNTED_SHARE = 0.35
 #: Rare shingles that two prefixes must have in common; prefixes are longer by as much. Chance meetings share fewer.
 SHARED_RARE = 3
-#: Up to this many sets under one signature are compared with each other, more with a hub.
-SMALL_GROUP = 8
-#: Most turns in which large groups meet hubs. They end early when a turn leaves more than half of the rows in large groups;
-#: groups that are still large then are compared in pairs.
+#: Sets that share a signature are compared in pairs as soon as this makes no more pairs for each document; before that, they meet hubs.
+PAIRS_PER_DOCUMENT = 8
+#: Most turns in which sets meet hubs. They end early when a turn leaves more than half of the pairs; what is left is then compared in pairs.
 HUB_TURNS = 4
 _COUNTED = np.uint64(int(COUNTED_SHARE * 2 ** 64))
 
@@ -69,17 +69,23 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
-def describe_sets(texts: pa.Array) -> pa.Array:
-    """Size, key and sketch of each text's shingle set; the key of an empty set is null.
+def sketch(shingles: np.ndarray) -> bytes:
+    """Whether each of 2 to 4 buckets per shingle (64 or more) holds an odd number of them, as bits.
 
-    The sketch holds the upper 32 bits of the hashes in the lower half of their range.
+    A shingle that only one of two sets holds changes one bit, so sets differ in as many shingles as their sketches in bits, or more.
     """
+    buckets = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def describe_sets(texts: pa.Array) -> pa.Array:
+    """Size, key and sketch of each text's shingle set; the key of an empty set is null."""
     sizes, keys, sketches = [], [], []
     for shingles in shingle_sets(texts):
         sizes.append(len(shingles))
         keys.append(set_key(shingles) if len(shingles) else None)
-        half = shingles[:np.searchsorted(shingles, np.uint64(1 << 63))]
-        sketches.append((half >> np.uint64(32)).astype("<u4").tobytes())
+        sketches.append(sketch(shingles))
     return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary())],
                                       ["n_shingles", "set_key", "sketch"])
 
@@ -282,13 +288,13 @@ def _similar(a: pa.Array, b: pa.Array, percent: int) -> pa.Array:
 
 
 def _possible(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array, percent: int) -> pa.Array:
-    """False where the sketches of two sets already differ in more hashes than similar sets of these sizes can."""
+    """False where the sketches of two sets already differ in more bits than similar sets of these sizes in shingles."""
     out = []
     for x, y, m, n in zip(a, b, size_a.to_pylist(), size_b.to_pylist()):
-        x, y = np.frombuffer(x.as_buffer(), "<u4"), np.frombuffer(y.as_buffer(), "<u4")
-        x, y = np.unique(x), np.unique(y)
-        differ = len(x) + len(y) - 2 * _common(x, y)
-        out.append((100 + percent) * differ <= (100 - percent) * (m + n))
+        x, y = sorted((np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)), key=len)
+        while len(x) < len(y):  # the same set with half as many buckets
+            y = y[:len(y) // 2] ^ y[len(y) // 2:]
+        out.append((100 + percent) * int(np.bitwise_count(x ^ y).sum()) <= (100 - percent) * (m + n))
     return pa.array(out, pa.bool_())
 
 
@@ -351,7 +357,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     without any id has a null ``component_id``.
 
     Equal sets become one before anything is paired. Each set is first compared with the first holder of a
-    combination. Where the holders of one are still in different groups, they meet a hub: first the set that shares
+    combination. Where the holders of one are still in different groups, they meet a hub: first the set of a group that shares
     most combinations with others, then the one closest to what most of them hold. After that, only those sets meet
     that share a shingle outside the hub, or enough of it.
     """
@@ -397,57 +403,60 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
                      .filter(check("pa", "pb")).select("a", "b"), name)
 
     left = possible(pairs, "possible")
-    keys = left.select(F.col("a").alias("set_key")).unionByName(left.select(F.col("b").alias("set_key")))
-    links = similar(left, whole_sets(keys, "sets-of-pairs"), "links")
+    keys = left.select(F.explode(F.array("a", "b")).alias("set_key")).unionByName(members.select("set_key"))
+    sets = whole_sets(keys, "whole-sets")
+    links = similar(left, sets, "links")
     groups = connected_components(links)
 
     def across(members: DataFrame) -> DataFrame:
         """Holders of the signatures that more than one group still holds, with their groups and number."""
-        held = members.distinct().join(groups.withColumnRenamed("node", "set_key"), "set_key", "left") \
+        held = members.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left") \
             .withColumn("component", F.coalesce("component", "set_key"))
         split = held.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("holders"))
         return held.join(split.filter("x < y").select("signature", "holders"), "signature")
 
-    sets, large = None, float("inf")
+    # of a set that met a hub: its size and how much of it lies in what the hub's group has in common
+    members = members.distinct().withColumns({"n": F.lit(None).cast("long"), "shared": F.lit(None).cast("long")})
+    few, n_pairs = PAIRS_PER_DOCUMENT * described.count(), float("inf")
     for turn in range(HUB_TURNS + 1):
         held = store(across(members), f"held-{turn}")
-        if held.isEmpty():
+        before, n_pairs = n_pairs, held.agg(F.sum(F.col("holders") - 1) / 2).first()[0]
+        if n_pairs is None:
             break
-        if sets is None:  # later turns hold no other sets
-            sets = whole_sets(held.select("set_key"), "sets-of-members")
-        many = held.filter(F.col("holders") > SMALL_GROUP)
-        before, large = large, many.count()
-        last = turn == HUB_TURNS or not large or 2 * large > before  # hubs have told apart what they can
-        few = held if last else held.filter(F.col("holders") <= SMALL_GROUP)
-        other = few.select("signature", F.col("set_key").alias("b"), F.col("component").alias("other"))
-        paired = (few.withColumnRenamed("set_key", "a").join(other, "signature").filter("component < other")
-                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        links = links.unionByName(similar(possible(paired, f"possible-{turn}"), sets, f"links-{turn}"))
-        if last:
-            groups = connected_components(links)
+        if turn == HUB_TURNS or n_pairs <= few or 2 * n_pairs > before:  # hubs have told apart what they can
+            side = lambda c: held.select("signature", F.col("set_key").alias(c), F.col("component").alias(f"c{c}"),
+                                         F.col("n").alias(f"n{c}"), F.col("shared").alias(f"s{c}"))
+            most = F.least("sa", "sb") + F.least(F.col("na") - F.col("sa"), F.col("nb") - F.col("sb"))
+            enough = (100 + percent) * most >= percent * (F.col("na") + F.col("nb"))
+            paired = (side("a").join(side("b"), "signature").filter((F.col("ca") < F.col("cb")) & F.coalesce(enough, F.lit(True)))
+                      .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            groups = connected_components(links.unionByName(similar(possible(paired, "possible-last"), sets, "links-last")))
             break
-        weight = many.groupBy("set_key").agg(F.sum("holders").alias("weight"))
-        hubs = many.join(weight, "set_key").groupBy("signature").agg(F.max(F.struct("weight", "set_key"))["set_key"].alias("hub"))
+        weight = held.groupBy("set_key", "component").agg(F.sum("holders").alias("weight"))
+        heaviest = lambda by, of: F.max(F.struct("weight", "set_key", "component"))[of].alias(by)
+        hubs = held.join(weight, ["set_key", "component"]).groupBy("signature").agg(heaviest("hub", "component"))
+        centres = weight.groupBy(F.col("component").alias("hub")).agg(heaviest("centre", "set_key"))
         compare = F.arrow_udf(lambda x, hub, popular: _against_hubs(x, hub, popular, percent),
                               "n long, linked boolean, shared long, outside array<long>")
 
-        def meet(pairs: DataFrame, hubs: DataFrame, name: str) -> DataFrame:
+        def meet(pairs: DataFrame, centres: DataFrame, name: str) -> DataFrame:
             """Every set against what is known of its hub's group."""
-            return store(pairs.join(sets, "set_key").join(hubs, "hub").select(
+            centre_sets = sets.select(F.col("set_key").alias("centre"), F.col("packed").alias("centre_set"))
+            return store(pairs.join(sets, "set_key").join(centres.join(centre_sets, "centre"), "hub").select(
                 "hub", "set_key", "centre", compare("packed", "centre_set", "popular").alias("m"))
                 .select("hub", "set_key", "centre", "m.*"), name)
 
-        packed = lambda key: sets.select(F.col("set_key").alias(key), F.col("packed").alias(f"{key}_set"))
-        pairs = many.join(hubs, "signature").select("set_key", "hub").distinct()
-        first = meet(pairs, packed("centre").withColumn("hub", F.col("centre"))
-                     .withColumn("popular", F.array().cast("array<long>")), f"first-{turn}")
-        met = meet(first.select("hub", "set_key"), _better_hubs(first).join(packed("centre"), "centre"), f"met-{turn}")
+        pairs = held.join(hubs, "signature").select("set_key", "hub").distinct()
+        first = meet(pairs, centres.withColumn("popular", F.array().cast("array<long>")), f"first-{turn}")
+        met = meet(first.select("hub", "set_key"), _better_hubs(first), f"met-{turn}")
         links = links.unionByName(first.unionByName(met).filter("linked AND centre <> set_key")
                                   .select(F.col("centre").alias("a"), F.col("set_key").alias("b")))
         groups = connected_components(links)
-        within = _within_hubs(met, percent).select(F.xxhash64("a", "b").alias("signature"), F.explode(F.array("a", "b")).alias("set_key"))
-        members = (met.select("hub", "set_key", F.explode("outside").alias("shingle"))
-                   .select(F.xxhash64("hub", "shingle").alias("signature"), "set_key").unionByName(within))
+        unknown = F.lit(None).cast("long")
+        within = _within_hubs(met, percent).select(F.xxhash64(F.least("a", "b"), F.greatest("a", "b")).alias("signature"),
+                                                   F.explode(F.array("a", "b")).alias("set_key"), unknown.alias("n"), unknown.alias("shared"))
+        members = (met.select("hub", "set_key", "n", "shared", F.explode("outside").alias("shingle"))
+                   .select(F.xxhash64("hub", "shingle").alias("signature"), "set_key", "n", "shared").unionByName(within).distinct())
     labelled = described.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left") \
         .withColumn("component", F.coalesce("component", "set_key"))
     smallest = labelled.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))

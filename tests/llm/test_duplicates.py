@@ -2,6 +2,7 @@ import os
 import random
 import sys
 
+import pyarrow as pa
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
@@ -50,6 +51,12 @@ def test_hub_turns_end_when_large_groups_stay(spark, monkeypatch):
     assert len(passes) < near_duplicates.HUB_TURNS + 2
 
 
+def test_sketches_take_less_than_a_byte_per_shingle():
+    text = " ".join(f"w{i}" for i in range(1004))
+    described = near_duplicates.describe_sets(pa.array([text])).to_pylist()[0]
+    assert described["n_shingles"] == 1000 and len(described["sketch"]) < 1000
+
+
 def test_removed_repeats_equal_brute_force(spark):
     rng = random.Random(4)
     text = lambda n: "".join(rng.choices("abcdefgh é\n", k=n))
